@@ -7,7 +7,7 @@ without leaving the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import SIGNED_DIGITS
@@ -35,12 +35,48 @@ def snake_case(name: str) -> str:
     return "".join("_" + c.lower() if c.isupper() else c for c in name)
 
 
-def _field(doc: Column, name: str, kind: str) -> tuple[Column, Column]:
-    """(value, ok) for one field: ok is false when the field is present with a wrong type."""
-    path = f"$.{name}"
-    json_type = F.schema_of_variant(F.variant_get(doc, path, "variant"))
+def decode_payments(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Adds ``_payment`` (struct with snake-case fields) and ``_reject`` to ``messages``.
+
+    The message must be one JSON object. Strings and dates may be absent or
+    null (giving null); numbers may be absent or null (giving 0), a JSON
+    integer, or a string holding one. Dates read 'MMM d, yyyy h:mm:ss a'.
+    Anything else makes the whole message 'bad_json' (``_reject``), with
+    ``_payment`` null.
+
+    The parsed document, and later the decoded result, each come out of a
+    one-element ``explode``. Filters cannot be pushed below a generator, so
+    the optimizer never copies the parse or the field checks into a filter:
+    every message is parsed and checked once, in code-generated projections.
+    """
+    names = [name for name, _ in PAYMENT_FIELDS]
+    parsed = messages.select("*", F.explode(F.array(F.try_parse_json(F.col(value)))).alias("_doc"))
+    extracted = parsed.select(
+        "*",
+        F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False)).alias("_ok_object"),
+        *[F.variant_get(F.col("_doc"), f"$.{name}", "variant").alias(f"_v_{name}") for name in names],
+    ).drop("_doc")
+    typed = extracted.select("*", *[F.schema_of_variant(F.col(f"_v_{name}")).alias(f"_t_{name}") for name in names])
+    checks, values = [], []
+    for name, kind in PAYMENT_FIELDS:
+        value_, ok = _field(F.col(f"_v_{name}"), F.col(f"_t_{name}"), kind)
+        values.append(value_.alias(f"_x_{name}"))
+        checks.append(F.coalesce(ok, F.lit(False)).alias(f"_ok_{name}"))
+    checked = typed.select("*", *values, *checks)
+    good = F.col("_ok_object")
+    for name in names:
+        good = good & F.col(f"_ok_{name}")
+    payment = F.when(good, F.struct(*[F.col(f"_x_{name}").alias(snake_case(name)) for name in names]))
+    outcome = F.struct(payment.alias("payment"), F.when(~good, F.lit("bad_json")).alias("reject"))
+    kept = list(messages.columns)
+    decided = checked.select(*kept, F.explode(F.array(outcome)).alias("_decoded"))
+    return decided.select(*kept, F.col("_decoded.payment").alias("_payment"), F.col("_decoded.reject").alias("_reject"))
+
+
+def _field(v: Column, json_type: Column, kind: str) -> tuple[Column, Column]:
+    """(value, ok) for one extracted field: ok is false when it is present with a wrong type."""
     absent = json_type.isNull() | (json_type == F.lit("VOID"))
-    text = F.variant_get(doc, path, "string")
+    text = F.variant_get(v, "$", "string")
     if kind == "string":
         value = F.when(json_type == "STRING", text)
         ok = absent | (json_type == "STRING")
@@ -48,40 +84,14 @@ def _field(doc: Column, name: str, kind: str) -> tuple[Column, Column]:
         value = F.when(json_type == "STRING", us_timestamp(text))
         ok = absent | value.isNotNull()
     else:
-        from_number = F.try_variant_get(doc, path, kind)
+        from_number = F.try_variant_get(v, "$", kind)
         from_text = F.when(text.rlike(SIGNED_DIGITS), text.try_cast(kind))
-        parsed = (
-            F.when(json_type == "BIGINT", from_number)
-            .when(json_type == "STRING", from_text)
-        )
+        parsed = F.when(json_type == "BIGINT", from_number).when(json_type == "STRING", from_text)
         value = F.when(absent, F.lit(0).cast(kind)).otherwise(parsed)
         ok = value.isNotNull()
     return value, ok
 
 
-def decode_payment(value: Column) -> tuple[Column, Column]:
-    """(payment struct with snake-case fields, reject reason) for a JSON message.
-
-    The message must be one JSON object. Strings and dates may be absent or
-    null (giving null); numbers may be absent or null (giving 0), a JSON
-    integer, or a string holding one. Dates read 'MMM d, yyyy h:mm:ss a'.
-    Anything else makes the whole message 'bad_json', with every field null.
-    """
-    doc = F.try_parse_json(value)
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    values, oks = [], [is_object]
-    for name, kind in PAYMENT_FIELDS:
-        v, ok = _field(doc, name, kind)
-        values.append(v.alias(snake_case(name)))
-        oks.append(F.coalesce(ok, F.lit(False)))
-    good = oks[0]
-    for ok in oks[1:]:
-        good = good & ok
-    payment = F.when(good, F.struct(*values))
-    reason = F.when(~good, F.lit("bad_json"))
-    return payment, reason
-
-
 # JSON escapes that a strict HTML-safe writer uses but Spark's writer does not:
 # the five HTML-sensitive characters, and lower-case hex for control characters.
 _HTML_ESCAPES = [("<", "\\\\u003c"), (">", "\\\\u003e"), ("&", "\\\\u0026"), ("=", "\\\\u003d"), ("'", "\\\\u0027")]

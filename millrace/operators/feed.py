@@ -15,11 +15,14 @@ from millrace.operators.ranking import rank_within_groups, top_k
 
 POST_COLUMNS = ["post_id", "author_id", "ts", "text"]
 TIMELINE_COLUMNS = ["user_id", "rank", "author_id", "post_id", "ts"]
-# Newest first: time, then post id, then author id, all descending.
-NEWEST_FIRST = [F.col("ts").desc(), F.col("post_id").desc(), F.col("author_id").desc()]
 DEFAULT_K = 1000
 
 
+def newest_first() -> list:
+    """Timeline order: time, then post id, then author id, all descending."""
+    return [F.col("ts").desc(), F.col("post_id").desc(), F.col("author_id").desc()]
+
+
 def latest_posts(posts: DataFrame) -> DataFrame:
     """One row per (author_id, post_id): the latest ``ts``, then the greatest text (null lowest)."""
     newest = F.max(F.struct(F.col("ts"), F.col("text")))
@@ -67,9 +70,9 @@ def own_posts(posts: DataFrame) -> DataFrame:
 
 def home_timeline(posts: DataFrame, follows: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """``[user_id, rank, author_id, post_id, ts]``: the newest k posts of each user's followees."""
-    per_author = top_k(posts.select("author_id", "post_id", "ts"), ["author_id"], NEWEST_FIRST, k, "_a").drop("_a")
+    per_author = top_k(posts.select("author_id", "post_id", "ts"), ["author_id"], newest_first(), k, "_a").drop("_a")
     candidates = follows.select("user_id", F.col("followee_id").alias("author_id")).join(per_author, "author_id")
-    return top_k(candidates, ["user_id"], NEWEST_FIRST, k).select(*TIMELINE_COLUMNS)
+    return top_k(candidates, ["user_id"], newest_first(), k).select(*TIMELINE_COLUMNS)
 
 
 def update_inbox(inbox: DataFrame, new_posts: DataFrame, follows: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -81,8 +84,8 @@ def update_inbox(inbox: DataFrame, new_posts: DataFrame, follows: DataFrame, k:
     changes nothing.
     """
     current = follows.select("user_id", F.col("followee_id").alias("author_id"))
-    per_author = top_k(new_posts.select("author_id", "post_id", "ts"), ["author_id"], NEWEST_FIRST, k, "_a").drop("_a")
+    per_author = top_k(new_posts.select("author_id", "post_id", "ts"), ["author_id"], newest_first(), k, "_a").drop("_a")
     arrived = current.join(per_author, "author_id").select("user_id", "author_id", "post_id", "ts")
     kept = inbox.select("user_id", "author_id", "post_id", "ts").join(current, ["user_id", "author_id"], "left_semi")
     merged = kept.unionByName(arrived).groupBy("user_id", "author_id", "post_id").agg(F.max("ts").alias("ts"))
-    return top_k(merged, ["user_id"], NEWEST_FIRST, k).select(*TIMELINE_COLUMNS)
+    return top_k(merged, ["user_id"], newest_first(), k).select(*TIMELINE_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import strict_int, strict_long
-from millrace.functions.payments import PAYMENT_FIELDS, decode_payment, snake_case
+from millrace.functions.payments import PAYMENT_FIELDS, decode_payments, snake_case
 from millrace.functions.time import padded_timestamp
 
 # Characters removed when trimming a line: U+0000 to U+0020.
@@ -148,10 +148,14 @@ def ingest_payments(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame
     Works on a batch or a streaming DataFrame with ``partition``, ``offset``
     and ``value`` columns.
     """
-    payment, reason = decode_payment(F.col("value"))
-    return messages.select(
-        "partition", "offset", *carry, payment.alias("_p"), reason.alias("reject_reason")
-    ).select("partition", "offset", *carry, *[F.col(f"_p.{c}").alias(c) for c in PAYMENT_COLUMNS], "reject_reason")
+    decoded = decode_payments(messages.select("partition", "offset", "value", *[c for c in carry if c != "value"]))
+    return decoded.select(
+        "partition",
+        "offset",
+        *carry,
+        *[F.col(f"_payment.{c}").alias(c) for c in PAYMENT_COLUMNS],
+        F.col("_reject").alias("reject_reason"),
+    )
 
 
 def accepted(ingested: DataFrame) -> DataFrame:

@@ -11,11 +11,14 @@ from millrace.session import fresh_folder, use_utc
 from millrace.sources.lines import read_table
 from millrace.sources.sinks import write_grouped
 
-# Hottest first; equal temperatures by earliest time, then by input position.
-HOTTEST_FIRST = [F.col("temperature").desc(), F.col("ts").asc(), F.col("file_name").asc(), F.col("line_no").asc()]
 TOP_DAYS = 10
 
 
+def hottest_first() -> list:
+    """Hottest first; equal temperatures by earliest time, then by input position."""
+    return [F.col("temperature").desc(), F.col("ts").asc(), F.col("file_name").asc(), F.col("line_no").asc()]
+
+
 def reading_lines(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, base, "reading_lines")
@@ -30,8 +33,8 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rank_readings(accepted_readings: DataFrame) -> DataFrame:
-    """Adds ``rank`` within each year, hottest first (see :data:`HOTTEST_FIRST`)."""
-    return rank_within_groups(accepted_readings, ["year"], HOTTEST_FIRST)
+    """Adds ``rank`` within each year, hottest first (see :func:`hottest_first`)."""
+    return rank_within_groups(accepted_readings, ["year"], hottest_first())
 
 
 def yearly_ranking(spark: SparkSession, base: str) -> DataFrame:

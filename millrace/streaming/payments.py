@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.payments import decode_payment
+from millrace.functions.payments import decode_payments
 from millrace.functions.time import on_day
 from millrace.sources.counters import snapshot_writer
 
@@ -20,9 +20,9 @@ def on_sale_day(messages: DataFrame, day: str) -> DataFrame:
 
     The order's own creation time decides, however late the message arrives.
     """
-    payment, reason = decode_payment(F.col("value"))
-    keep = reason.isNull() & F.coalesce(on_day(payment["create_order_time"], day), F.lit(False))
-    return messages.where(keep).select("partition", "offset", "value")
+    decoded = decode_payments(messages.select("partition", "offset", "value"))
+    keep = F.col("_reject").isNull() & F.coalesce(on_day(F.col("_payment.create_order_time"), day), F.lit(False))
+    return decoded.where(keep).select("partition", "offset", "value")
 
 
 def sale_day_totals(messages: DataFrame, day: str) -> DataFrame:
@@ -32,14 +32,16 @@ def sale_day_totals(messages: DataFrame, day: str) -> DataFrame:
     not deduplicated, so replays count again; the user counter equals the
     order counter. A global aggregation: its state is one row.
     """
-    payment, reason = decode_payment(F.col("value"))
-    kept = reason.isNull() & F.coalesce(on_day(payment["create_order_time"], day), F.lit(False))
+    decoded = decode_payments(messages.select("value"))
+    kept = F.col("_reject").isNull() & F.coalesce(on_day(F.col("_payment.create_order_time"), day), F.lit(False))
+    flagged = decoded.select(kept.alias("_kept"), F.col("_payment"), F.col("_reject"))
 
     def total(field: str):
-        return F.coalesce(F.sum(F.when(kept, payment[field])), F.lit(0)).cast("bigint")
+        return F.coalesce(F.sum(F.when(F.col("_kept"), F.col(f"_payment.{field}"))), F.lit(0)).cast("bigint")
 
-    orders = F.count(F.when(kept, 1)).cast("bigint")
-    return messages.agg(
+    orders = F.count(F.when(F.col("_kept"), 1)).cast("bigint")
+    reason = F.col("_reject")
+    return flagged.agg(
         orders.alias("orderTotalNum"),
         total("product_price").alias("orderTotalPrice"),
         total("promotion_price").alias("orderPromotionPrice"),
