@@ -1,16 +1,19 @@
 """Column expressions that split text into characters, words and terms.
 
 Everything here is a built-in Spark expression (Java regular expressions run
-inside whole-stage code generation); nothing leaves the JVM.
+inside whole-stage code generation), except segmentation against a very large
+user dictionary, which uses an Arrow-batched helper.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 # A term is a maximal run of Unicode letters (category L) and numbers (category N).
 TERM_PATTERN = r"[\p{L}\p{N}]+"
@@ -124,12 +127,9 @@ def dictionary_terms(text: Column, dictionary: Iterable[str]) -> Column:
 
 def _large_dictionary_terms(term_array: Column, words_: list[str]) -> Column:
     """Arrow-batched helper for dictionaries too large for one regular expression."""
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
     vocabulary = frozenset(words_)
     longest = max(len(w) for w in words_)
-    han_run = regex.compile(r"[\p{Han}&&\p{L}]+|[^\p{Han}]+", flags=regex.V1)
+    han_run = regex.compile(r"[\p{Han}&&[\p{L}\p{N}]]+|[^\p{Han}]+", flags=regex.V1)
 
     def cut(term: str) -> list[str]:
         out: list[str] = []
