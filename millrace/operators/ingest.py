@@ -20,21 +20,42 @@ from millrace.functions.payments import PAYMENT_FIELDS, decode_payments, snake_c
 from millrace.functions.time import padded_timestamp
 
 # Characters removed when trimming a line: U+0000 to U+0020.
-_TRIM = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+_TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
 
 def trim_controls(text: Column) -> Column:
-    """``text`` without leading and trailing characters U+0000-U+0020."""
-    return F.regexp_replace(text, F.lit(_TRIM), F.lit(""))
+    """``text`` without leading and trailing characters U+0000-U+0020.
+
+    Spark's native trim with an explicit character set only looks at the
+    ends of the string, unlike a regular expression that scans all of it.
+    """
+    return F.btrim(text, F.lit(_TRIM_CHARS))
 
 
 def _nonempty(c: Column) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
-def _typed(reason: Column, **columns: Column) -> list[Column]:
-    """The typed columns, nulled on rejected rows, then the reason."""
-    return [F.when(reason.isNull(), c).alias(name) for name, c in columns.items()] + [reason.alias("reject_reason")]
+def _emit(lines: DataFrame, carry: Sequence[str], reason: Column, **columns: Column) -> DataFrame:
+    """``file_name``, ``line_no``, the carried columns, the typed columns (null on
+    rejected rows) and ``reject_reason``.
+
+    The values are computed in one projection (where shared parts such as
+    the split line are evaluated once) and then passed through a one-element
+    generator. The optimizer cannot push a later filter (on ``ts``, or on
+    the reason) below a generator, so a line is parsed once instead of once
+    more inside every pushed-down filter.
+    """
+    names = [*columns, "reject_reason"]
+    computed = lines.select(
+        "file_name",
+        "line_no",
+        *carry,
+        *[F.when(reason.isNull(), c).alias(f"_p_{name}") for name, c in columns.items()],
+        reason.alias("_p_reject_reason"),
+    )
+    packed = F.struct(*[F.col(f"_p_{name}").alias(name) for name in names])
+    return computed.select("file_name", "line_no", *carry, F.inline(F.array(packed)))
 
 
 def ingest_posts(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +69,7 @@ def ingest_posts(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     doc_id = trim_controls(F.get(fields, 0))
     text = trim_controls(F.get(fields, 1))
     reason = F.when(~(_nonempty(doc_id) & _nonempty(text)), F.lit("missing_field"))
-    return lines.select("file_name", "line_no", *carry, *_typed(reason, doc_id=doc_id, text=text))
+    return _emit(lines, carry, reason, doc_id=doc_id, text=text)
 
 
 def ingest_readings(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -67,9 +88,7 @@ def ingest_readings(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         .when(ts.isNull(), F.lit("bad_time"))
         .when(temperature.isNull(), F.lit("bad_number"))
     )
-    return lines.select(
-        "file_name", "line_no", *carry, *_typed(reason, ts=ts, year=F.year(ts), temperature=temperature)
-    )
+    return _emit(lines, carry, reason, ts=ts, year=F.year(ts), temperature=temperature)
 
 
 # Field positions of a traffic session line.
@@ -94,7 +113,7 @@ def ingest_traffic(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         F.when((F.size(fields) < 10) | ~_nonempty(phone), F.lit("missing_field"))
         .when(any_bad, F.lit("bad_number"))
     )
-    return lines.select("file_name", "line_no", *carry, *_typed(reason, phone=phone, **counters))
+    return _emit(lines, carry, reason, phone=phone, **counters)
 
 
 # Sighting feeds by file-name prefix: positions of (imsi, location, time).
@@ -123,7 +142,7 @@ def ingest_sightings(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         F.when(~(_nonempty(imsi) & _nonempty(location) & _nonempty(raw_ts)), F.lit("missing_field"))
         .when(ts.isNull(), F.lit("bad_time"))
     )
-    return lines.select("file_name", "line_no", *carry, *_typed(reason, imsi=imsi, location=location, ts=ts))
+    return _emit(lines, carry, reason, imsi=imsi, location=location, ts=ts)
 
 
 def ingest_edges(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -136,7 +155,7 @@ def ingest_edges(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     fields = F.split(F.col("value"), " ", -1)
     src, dst = F.get(fields, 0), F.get(fields, 1)
     reason = F.when(~(_nonempty(src) & _nonempty(dst)), F.lit("missing_field"))
-    return lines.select("file_name", "line_no", *carry, *_typed(reason, src=src, dst=dst))
+    return _emit(lines, carry, reason, src=src, dst=dst)
 
 
 PAYMENT_COLUMNS = [snake_case(name) for name, _ in PAYMENT_FIELDS]
