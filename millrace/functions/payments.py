@@ -94,7 +94,7 @@ def _field(v: Column, json_type: Column, kind: str) -> tuple[Column, Column]:
 
 # JSON escapes that a strict HTML-safe writer uses but Spark's writer does not:
 # the five HTML-sensitive characters, and lower-case hex for control characters.
-_HTML_ESCAPES = [("<", "\\\\u003c"), (">", "\\\\u003e"), ("&", "\\\\u0026"), ("=", "\\\\u003d"), ("'", "\\\\u0027")]
+_HTML_ESCAPES = [("<", "\\u003c"), (">", "\\u003e"), ("&", "\\u0026"), ("=", "\\u003d"), ("'", "\\u0027")]
 _UPPER_HEX_CONTROLS = ["000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E", "001F"]
 
 
@@ -102,7 +102,9 @@ def encode_payment(payment_columns: dict[str, Column]) -> Column:
     """One JSON object per payment, fields in message order, no spaces.
 
     Null strings and dates are left out; numbers are always written. Dates
-    use 'MMM d, yyyy h:mm:ss a' in English.
+    use 'MMM d, yyyy h:mm:ss a' in English. The HTML-sensitive characters are
+    swapped by plain string replacement; only the rare text holding a
+    control-character escape goes through the regular expressions.
     """
     struct = F.struct(*[payment_columns[snake_case(name)].alias(name) for name, _ in PAYMENT_FIELDS])
     text = F.to_json(
@@ -110,10 +112,11 @@ def encode_payment(payment_columns: dict[str, Column]) -> Column:
         {"timestampFormat": US_FORMAT, "timeZone": "UTC", "ignoreNullFields": "true"},
     )
     for char, escape in _HTML_ESCAPES:
-        text = F.regexp_replace(text, F.lit(char), F.lit(escape))
+        text = F.replace(text, F.lit(char), F.lit(escape))
+    lowered = text
     for code in _UPPER_HEX_CONTROLS:
         # Only an escape that is not itself an escaped backslash followed by text.
-        text = F.regexp_replace(
-            text, F.lit(r"(?<!\\)((?:\\\\)*)\\u" + code), F.lit("$1\\\\u" + code.lower())
+        lowered = F.regexp_replace(
+            lowered, F.lit(r"(?<!\\)((?:\\\\)*)\\u" + code), F.lit("$1\\\\u" + code.lower())
         )
-    return text
+    return F.when(text.contains("\\u00"), lowered).otherwise(text)

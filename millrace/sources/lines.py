@@ -25,6 +25,18 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` stored in ``folder`` as ``name.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """The Parquet table ``name`` stored in ``folder`` as ``name.parquet``.
+
+    With ``spread``, a table whose scan yields fewer splits than the session
+    has cores (a small table, or a file written as one unsplittable row
+    group) is redistributed round-robin over all cores, so per-row parsing
+    and tokenizing run in parallel. A large table stored in many splits is
+    read as it is, with no extra shuffle.
+    """
+    table = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if table.rdd.getNumPartitions() < cores:
+            table = table.repartition(cores)
+    return table
