@@ -30,9 +30,9 @@ def payment_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """The stored topic ``name`` of ``base`` as a stream."""
+    """The stored topic ``name`` of ``base`` as a stream, spread over the session's cores."""
     use_utc(spark)
-    return messages.topic_stream(spark, base, f"{name}.parquet")
+    return messages.topic_stream(spark, base, f"{name}.parquet", spread=spark.sparkContext.defaultParallelism)
 
 
 def _run(query) -> None:

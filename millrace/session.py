@@ -16,29 +16,17 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Taken from the SparkContext or the ``spark.checkpoint.dir`` setting. Only
-    when neither is set (a local session, as in tests) is a fresh local folder
-    created and registered.
+    Taken from the SparkContext, else from the ``spark.checkpoint.dir``
+    setting. Only when neither is set (a local session, as in tests) is a
+    fresh local folder created and registered.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
-        return root.rstrip("/").rsplit("/", 1)[0] if _is_generated(root) else root
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="millrace-")
+        return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="millrace-")
     sc.setCheckpointDir(root)
-    return root
-
-
-def _is_generated(path: str) -> bool:
-    # SparkContext.setCheckpointDir appends a random UUID folder to the root.
-    last = path.rstrip("/").rsplit("/", 1)[-1]
-    try:
-        uuid.UUID(last)
-    except ValueError:
-        return False
-    return True
+    return sc.getCheckpointDir() or root
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:

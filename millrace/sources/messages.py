@@ -20,14 +20,20 @@ def topic_stream(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    spread: int | None = None,
 ) -> DataFrame:
-    """A streaming topic from Parquet files in ``folder`` (optionally only names matching ``file_glob``)."""
+    """A streaming topic from Parquet files in ``folder`` (optionally only names matching ``file_glob``).
+
+    With ``spread``, each micro-batch is redistributed round-robin over that
+    many tasks before any decoding, for topics stored as a few large files.
+    """
     reader = spark.readStream.format("parquet").schema(MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    stream = reader.load(folder)
+    return stream.repartition(spread) if spread else stream
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
