@@ -233,3 +233,32 @@ SELECT doc_id, list(struct_pack(term := term, weight := round_even(weight, 5)) O
 FROM ({TF_IDF_SQL})
 GROUP BY doc_id
 """
+
+# Weight text as the job writes it: five fraction digits half-even, grouped
+# thousands, trailing fraction zeros and a bare point dropped.
+_WEIGHT_TEXT = (
+    "regexp_replace(regexp_replace(format('{:,.5f}', weight), '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')"
+)
+
+TFIDF_JOB_SQL = f"""
+SELECT doc_id, string_agg(term || ':' || {_WEIGHT_TEXT}, chr(9) ORDER BY term) AS vector
+FROM ({TF_IDF_SQL}) GROUP BY doc_id
+"""
+
+
+def _dictionary_sql_pattern(words: list[str]) -> str:
+    """RE2 form of the longest-match pattern: dictionary words longest first,
+    then one Han letter or number, then a run of other letters and numbers."""
+    ordered = sorted(set(words), key=lambda w: (-len(w), w))
+    han = r"[^\P{Han}\P{L}]|[^\P{Han}\P{N}]"
+    other = r"(?:[^\P{L}\p{Han}]|[^\P{N}\p{Han}])+"
+    return "|".join([*ordered, han, other])
+
+
+SEGMENT_WITH_DICTIONARY_SQL = f"""
+SELECT file_name, line_no, doc_id,
+       list_transform(regexp_extract_all(text, '{_dictionary_sql_pattern(USER_DICTIONARY)}'),
+                      lambda t: lower(replace(regexp_replace(t, '{_FINAL_SIGMA_RE2}', '\\1ς\\2\\3', 'g'), 'İ', 'i' || chr(775))))
+         AS terms
+FROM {_ACCEPTED_POSTS_SQL}
+"""

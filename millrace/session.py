@@ -32,3 +32,17 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared root for one run's output."""
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+# State store that keeps streaming state in RocksDB on local disk instead of
+# executor memory; suited to state that grows with a vocabulary.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Makes streaming queries started from now on keep their state in RocksDB.
+
+    The provider is recorded in each query's checkpoint when it first
+    starts, so set this before the first run of a query.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)

@@ -94,3 +94,21 @@ def test_split_words_stream(spark, dirs):
     assert got == sorted(
         [(0, "red"), (0, "fox"), (0, "red"), (1, "fox"), (1, "fox."), (4, "οδος"), (4, "σ"), (4, "end"), (5, "i̇stanbul"), (5, "red")]
     )
+
+
+def test_word_counts_in_rocksdb_state(spark, dirs):
+    from millrace.session import use_rocksdb_state
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    use_rocksdb_state(spark)
+    try:
+        write_part(spark, dirs["topic"], SENTENCES[:3], 0)
+        run(word_stream.run_running_word_count(messages.topic_stream(spark, dirs["topic"]), dirs["out"], dirs["checkpoint"]))
+        write_part(spark, dirs["topic"], SENTENCES[3:], 3)
+        run(word_stream.run_running_word_count(messages.topic_stream(spark, dirs["topic"]), dirs["out"], dirs["checkpoint"]))
+    finally:
+        spark.conf.set(key, before)
+    got = {r.word: r.n for r in counters.read_latest_rows(spark, dirs["out"], ["word"]).collect()}
+    want = {r.word: r.n for r in word_stream.running_word_count(spark.read.parquet(dirs["topic"])).collect()}
+    assert got == want
