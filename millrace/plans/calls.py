@@ -72,7 +72,7 @@ def retain_versions(spark: SparkSession, base: str) -> DataFrame:
     return records.retain_versions(records.call_cells(call_log(spark, base)), KEEP_VERSIONS)
 
 
-# Reference SQL (DuckDB) over views named like the input tables.
+# Expected results as DuckDB SQL over views named like the input tables.
 
 CALL_STORE_LOAD_SQL = """
 WITH c AS (

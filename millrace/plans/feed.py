@@ -66,7 +66,7 @@ def update_inbox(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB) over views named like the input tables.
+# Expected results as DuckDB SQL over views named like the input tables.
 
 PUBLISH_POSTS_SQL = """
 SELECT post_id, author_id, ts, text FROM (

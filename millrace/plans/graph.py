@@ -66,7 +66,7 @@ def second_degree_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named like the input tables.
+# Expected results as DuckDB SQL over views named like the input tables.
 
 INGEST_EDGES_SQL = """
 WITH s AS (SELECT file_name, line_no, string_split(value, ' ') AS f FROM edge_lines),

@@ -112,7 +112,7 @@ def running_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     return counters.read_latest_rows(spark, output, ["word"])
 
 
-# Reference SQL (DuckDB) over views named like the input tables.
+# Expected results as DuckDB SQL over views named like the input tables.
 
 _US_DATE = "[A-Za-z]{3} [0-9]{1,2}, [0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AaPp][Mm]"
 

@@ -46,7 +46,7 @@ def reject_counts(spark: SparkSession, base: str) -> DataFrame:
     return aggregates.reject_counts(rejected_rows(spark, base))
 
 
-# Reference SQL (DuckDB), built from each ingest's own SQL.
+# Expected results as DuckDB SQL, built from each ingest's own SQL.
 
 
 def _sources_sql() -> str:

@@ -99,7 +99,7 @@ def dwell_time_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named like the input tables.
+# Expected results as DuckDB SQL over views named like the input tables.
 
 _PADDED = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 

@@ -96,7 +96,7 @@ def yearly_temperature_job(spark: SparkSession, base: str) -> DataFrame:
     return read_yearly_output(spark, output)
 
 
-# Reference SQL (DuckDB) over views named like the input tables.
+# Expected results as DuckDB SQL over views named like the input tables.
 
 _INGEST_READINGS = """
 WITH s AS (SELECT file_name, line_no, value, string_split(value, chr(9)) AS f FROM reading_lines),

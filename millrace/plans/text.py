@@ -131,7 +131,7 @@ def tfidf_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB). Tables are views named like the input tables.
+# Expected results as DuckDB SQL over views named like the input tables.
 # ---------------------------------------------------------------------------
 
 # Lower-case terms of a text column: runs of letters and numbers, each

@@ -50,7 +50,7 @@ def traffic_totals_job(spark: SparkSession, base: str) -> DataFrame:
     ).option("ignoreTrailingWhiteSpace", "false").csv(output)
 
 
-# Reference SQL (DuckDB) over views named like the input tables.
+# Expected results as DuckDB SQL over views named like the input tables.
 
 _DIGITS = "[+-]?[0-9]+"
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions over the stored tables."""
+"""Jobs checked against plain-Python versions over the stored tables."""
 
 from __future__ import annotations
 
