@@ -58,12 +58,15 @@ def follower_counts(follows: DataFrame) -> DataFrame:
     return follows.groupBy(F.col("followee_id").alias("user_id")).agg(F.count(F.lit(1)).alias("followers"))
 
 
-def own_posts(posts: DataFrame) -> DataFrame:
-    """``[author_id, rank, post_id, ts]``: every author's posts, newest first.
+def own_posts(posts: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """``[author_id, rank, post_id, ts]``: authors' posts, newest first.
 
+    All authors, or only those listed in ``users`` (an ``author_id`` column).
     A full ranking per author, computed without sending a prolific author's
     posts to a single task.
     """
+    if users is not None:
+        posts = posts.join(users.select("author_id"), "author_id", "left_semi")
     ranked = rank_within_groups(posts, ["author_id"], [F.col("ts").desc(), F.col("post_id").desc()])
     return ranked.select("author_id", "rank", "post_id", "ts")
 

@@ -78,3 +78,15 @@ def peak_per_group(df: DataFrame, group: Sequence[str], best: Sequence[str | Col
     """
     chosen = F.min(F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(_cols(best))], *[F.col(c) for c in keep]))
     return df.groupBy(*group).agg(chosen.alias("_best")).select(*group, *[F.col(f"_best.{c}").alias(c) for c in keep])
+
+
+def top_days(df: DataFrame, ts: str, value: str, k: int = 10, group: str = "year") -> DataFrame:
+    """``[<group>, rank, day, max_<value>]``: per group, the k calendar days with the highest daily maximum.
+
+    Days are first reduced to their maximum (partial aggregation), then
+    ranked by that maximum descending and the earlier day first.
+    """
+    best = f"max_{value}"
+    daily = df.groupBy(group, F.to_date(F.col(ts)).alias("day")).agg(F.max(value).alias(best))
+    ranked = top_k(daily, [group], [F.col(best).desc(), F.col("day").asc()], k)
+    return ranked.select(group, "rank", "day", best)

@@ -83,12 +83,18 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
     return resolve_cells(spark.read.parquet(path))
 
 
-def latest_values(cells: DataFrame, qualifiers: Sequence[str] = CALL_QUALIFIERS) -> DataFrame:
+def latest_values(
+    cells: DataFrame, qualifiers: Sequence[str] = CALL_QUALIFIERS, keys: DataFrame | None = None
+) -> DataFrame:
     """``[row_key, *qualifiers]``: each column's value at its own highest version.
 
     One aggregation per row key: for each listed qualifier the value with the
-    greatest (version, value) among that qualifier's cells, or null.
+    greatest (version, value) among that qualifier's cells, or null. With
+    ``keys`` (a frame with a ``row_key`` column) only those rows are fetched,
+    through a left-semi join before the aggregation.
     """
+    if keys is not None:
+        cells = cells.join(keys.select("row_key"), "row_key", "left_semi")
     picks = []
     for q in qualifiers:
         mine = F.col("qualifier") == F.lit(q)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import ingest
-from millrace.operators.ranking import peak_per_group, rank_within_groups, top_k
+from millrace.operators.ranking import peak_per_group, rank_within_groups, top_days as top_days_per_group
 from millrace.session import fresh_folder, use_utc
 from millrace.sources.lines import read_table
 from millrace.sources.sinks import write_grouped
@@ -49,11 +49,7 @@ def yearly_peak(spark: SparkSession, base: str) -> DataFrame:
 
 def hottest_days(accepted_readings: DataFrame, k: int = TOP_DAYS) -> DataFrame:
     """``[year, rank, day, max_temperature]``: each year's k days with the highest daily maximum."""
-    daily = accepted_readings.groupBy("year", F.to_date("ts").alias("day")).agg(
-        F.max("temperature").alias("max_temperature")
-    )
-    ranked = top_k(daily, ["year"], [F.col("max_temperature").desc(), F.col("day").asc()], k)
-    return ranked.select("year", "rank", "day", "max_temperature")
+    return top_days_per_group(accepted_readings, "ts", "temperature", k)
 
 
 def top_days(spark: SparkSession, base: str) -> DataFrame:

@@ -46,3 +46,18 @@ def read_latest_rows(spark: SparkSession, path: str, key: Sequence[str]) -> Data
     values = [c for c in changes.columns if c not in (*key, "batch_id")]
     newest = F.max_by(F.struct(*values), F.col("batch_id"))
     return changes.groupBy(*key).agg(newest.alias("_v")).select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def write_counters(totals: DataFrame, path: str, checkpoint: str, names: Sequence[str] | None = None):
+    """A streaming writer keeping the one-row running ``totals`` as named counters.
+
+    Complete mode; after every batch all counters are written as a
+    ``[name, value]`` snapshot under ``path`` (see :func:`read_counters`).
+    Give it a trigger and start it.
+    """
+    names = list(names or totals.columns)
+    return (
+        totals.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(snapshot_writer(path, names))
+    )

@@ -84,3 +84,32 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     messages.select("value").write.format("kafka").option("kafka.bootstrap.servers", servers).option(
         "topic", topic
     ).save()
+
+
+def read_messages(spark: SparkSession, format: str, options: dict[str, str]) -> DataFrame:
+    """A topic as a stream of ``[partition, offset, ingest_ts, value]`` strings.
+
+    ``format`` 'kafka' needs ``servers`` and ``topic`` options (other options
+    pass through to the Kafka source); 'parquet' needs ``path`` and accepts
+    ``glob``, ``max_files_per_trigger`` and ``spread``.
+    """
+    opts = dict(options)
+    if format == "kafka":
+        return kafka_stream(spark, opts.pop("servers"), opts.pop("topic"), **opts)
+    if format == "parquet":
+        files = opts.get("max_files_per_trigger")
+        spread = opts.get("spread")
+        return topic_stream(
+            spark, opts["path"], opts.get("glob"), int(files) if files else None, int(spread) if spread else None
+        )
+    raise ValueError(f"unsupported topic format: {format}")
+
+
+def write_messages(stream: DataFrame, format: str, options: dict[str, str]) -> DataStreamWriter:
+    """A writer publishing a stream's messages: 'kafka' (``servers``, ``topic``, ``checkpoint``)
+    or 'parquet' (``path``, ``checkpoint``)."""
+    if format == "kafka":
+        return to_kafka(stream, options["servers"], options["topic"], options["checkpoint"])
+    if format == "parquet":
+        return to_folder(stream, options["path"], options["checkpoint"])
+    raise ValueError(f"unsupported topic format: {format}")

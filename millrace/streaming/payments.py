@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.payments import decode_payments
 from millrace.functions.time import on_day
-from millrace.sources.counters import snapshot_writer
+from millrace.sources.counters import write_counters
 
 # Counter names and what they total over the sale day's decoded payments.
 SALE_COUNTERS = ["orderTotalNum", "orderTotalPrice", "orderPromotionPrice", "orderTotalRealPay", "userNum"]
@@ -55,10 +55,5 @@ def run_sale_day_totals(
     messages: DataFrame, day: str, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Starts the counters in complete mode, writing all counters as a snapshot after each batch."""
-    writer = (
-        sale_day_totals(messages, day)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(snapshot_writer(output, [*SALE_COUNTERS, REJECT_COUNTER]))
-    )
+    writer = write_counters(sale_day_totals(messages, day), output, checkpoint, [*SALE_COUNTERS, REJECT_COUNTER])
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -356,3 +356,29 @@ def test_publish_posts_newest_wins(spark):
     merged = feed.publish_posts(stored, new)
     assert {r.post_id: r.text for r in merged.collect()} == {1: "new", 2: "b"}
     assert sorted(map(tuple, feed.publish_posts(merged, new).collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_selected_keys_and_authors(spark):
+    cells = spark.createDataFrame(
+        [("7_100", "cf1", "dest", 1, "a"), ("7_200", "cf1", "dest", 1, "b")],
+        "row_key string, family string, qualifier string, version bigint, value string",
+    )
+    keys = spark.createDataFrame([("7_200",), ("7_999",)], "row_key string")
+    assert [tuple(r) for r in records.latest_values(cells, keys=keys).collect()] == [("7_200", "b", None, None)]
+    posts = spark.createDataFrame(
+        [(1, 1, dt.datetime(2017, 1, 1), "x"), (2, 2, dt.datetime(2017, 1, 2), "y"), (3, 1, dt.datetime(2017, 1, 3), "z")],
+        "post_id bigint, author_id bigint, ts timestamp, text string",
+    )
+    users = spark.createDataFrame([(1,)], "author_id bigint")
+    assert [(r.post_id, r.rank) for r in feed.own_posts(posts, users).orderBy("rank").collect()] == [(3, 1), (1, 2)]
+
+
+def test_read_messages_from_folder(spark, tmp_path):
+    from millrace.sources.messages import read_messages
+
+    folder = str(tmp_path / "topic")
+    messages(spark, PAYMENTS).write.parquet(folder)
+    stream = read_messages(spark, "parquet", {"path": folder, "spread": "4"})
+    assert stream.isStreaming and stream.columns == ["partition", "offset", "ingest_ts", "value"]
+    with pytest.raises(ValueError):
+        read_messages(spark, "socket", {})
