@@ -130,3 +130,22 @@ def _type(column: str) -> str:
     if column.endswith("price"):
         return "bigint"
     return "string"
+
+
+def test_file_inventory_matches_directory_walk(spark, tmp_path):
+    from millrace.sources.inventory import file_inventory
+
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    (tmp_path / "top.txt").write_text("x" * 10)
+    (tmp_path / "a" / "mid.bin").write_bytes(b"\0" * 300)
+    (tmp_path / "a" / "b" / "deep.txt").write_text("hello")
+    (tmp_path / "a" / "_hidden.txt").write_text("not listed")
+    (tmp_path / "a" / ".dot.txt").write_text("not listed")
+    want = {}
+    for root, _, files in os.walk(tmp_path):
+        for name in files:
+            if not name.startswith(("_", ".")):
+                path = os.path.join(root, name)
+                want[os.path.realpath(path)] = os.path.getsize(path)
+    got = {os.path.realpath(r.path.removeprefix("file:")): r.length for r in file_inventory(spark, str(tmp_path)).collect()}
+    assert got == want
