@@ -72,8 +72,17 @@ def put_cells(cells: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def append_cells(spark: SparkSession, cells: DataFrame, path: str) -> None:
-    """Appends only the cells the table does not hold yet, so a repeated batch adds nothing."""
-    stored = spark.read.parquet(path)
+    """Appends only the cells the table does not hold yet, so a repeated batch adds nothing.
+
+    Versions are log times, so a batch covers a narrow version range. The
+    stored table is compared only within that range, given as literal bounds
+    that Parquet row-group statistics use to skip older files; an append does
+    not rescan the whole store.
+    """
+    bounds = cells.agg(F.min("version").alias("low"), F.max("version").alias("high")).first()
+    if bounds is None or bounds.low is None:
+        return
+    stored = spark.read.parquet(path).where(F.col("version").between(bounds.low, bounds.high))
     fresh = cells.join(stored, CELL_COLUMNS, "left_anti")
     put_cells(fresh, path, "append")
 

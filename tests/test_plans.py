@@ -21,7 +21,8 @@ def folder(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def test_ranking_with_one_hot_group(spark):
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_ranking_with_one_hot_group(spark, coalesce):
     # One group holds 90% of the rows; ties inside it are broken by a unique id.
     rows = spark.range(0, 20000).select(
         F.when(F.col("id") % 10 == 0, (F.col("id") % 7).cast("string")).otherwise(F.lit("hot")).alias("g"),
@@ -29,6 +30,7 @@ def test_ranking_with_one_hot_group(spark):
         F.col("id"),
     )
     spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
     try:
         order = [F.col("score").desc(), F.col("id").asc()]
         ranked = rank_within_groups(rows, ["g"], order)
@@ -39,8 +41,12 @@ def test_ranking_with_one_hot_group(spark):
         plan = plan_text(ranked)
         assert "rangepartitioning(g#" in plan
         assert "hashpartitioning(_part#" in plan
+        if coalesce == "false":
+            spread = rows.orderBy("g", *order).select(F.spark_partition_id().alias("p"), "g").where("g = 'hot'")
+            assert spread.select("p").distinct().count() > 8
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_key_range_reaches_parquet(spark, tmp_path, folder):
