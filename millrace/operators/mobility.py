@@ -1,19 +1,22 @@
 """Where subscribers were and for how long: day filters, time slots, dwell time.
 
-Sightings are bucketed into (day, slot); every later step works inside one
-subscriber's (day, slot) group. Deduplication, gaps and dwell sums all use
-the same hash partitioning on (imsi, day, slot), so the whole chain needs a
-single shuffle of the sightings.
+Sightings are bucketed into (day, slot); gaps are measured inside one
+subscriber's (day, slot) group. One subscriber may hold a large share of all
+sightings, so no step routes a whole group to one task: deduplication is an
+aggregation on (imsi, second), the next sighting is found by a range-sorted
+lead (:func:`millrace.operators.ranking.lead_within_groups`), and dwell sums
+are partial-then-final aggregations.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.time import on_day
+from millrace.operators.ranking import lead_within_groups
 
 # Upper bounds, in hours, of the default time slots 00-09, 09-17 and 17-24.
 DEFAULT_BOUNDS = (9, 17, 24)
@@ -69,20 +72,13 @@ def stay_intervals(df: DataFrame, bounds: Sequence[int] = DEFAULT_BOUNDS) -> Dat
 
     Sightings are deduplicated per (imsi, second) keeping the greatest
     location, then each gap runs to the next sighting in the same
-    (imsi, day, slot), and the last one to the slot end. Both windows share
-    one partitioning and one sort.
+    (imsi, day, slot), and the last one to the slot end.
     """
-    slotted = time_slot(df.withColumn("ts", F.date_trunc("SECOND", F.col("ts"))), bounds)
-    group = ["imsi", "day", "slot"]
-    by_location = Window.partitionBy(*group).orderBy(F.col("ts"), F.col("location").desc())
-    first_in_second = F.lag("ts").over(by_location)
-    deduped = slotted.withColumn("_prev", first_in_second).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("ts"))
-    )
-    by_time = Window.partitionBy(*group).orderBy(F.col("ts"))
-    following = F.coalesce(F.lead("ts").over(by_time), F.col("slot_end"))
+    slotted = time_slot(dedupe_sightings(df), bounds)
+    stepped = lead_within_groups(slotted, ["imsi", "day", "slot"], "ts", "ts", "_next")
+    following = F.coalesce(F.col("_next"), F.col("slot_end"))
     gap = F.unix_seconds(following) - F.unix_seconds(F.col("ts"))
-    return deduped.select("imsi", "ts", "location", "day", "slot", gap.alias("gap_seconds"))
+    return stepped.select("imsi", "ts", "location", "day", "slot", gap.alias("gap_seconds"))
 
 
 def dwell_time(intervals: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:

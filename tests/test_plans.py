@@ -72,6 +72,29 @@ def test_no_python_evaluation(spark, folder, job):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
-def test_dwell_chain_shuffles_once(spark, folder):
-    plan = plan_text(sightings.dwell_time(spark, folder))
-    assert plan.count("Exchange hashpartitioning") == 1
+def test_gaps_never_route_a_subscriber_group_to_one_task(spark, folder):
+    plan = plan_text(sightings.stay_intervals(spark, folder))
+    assert "rangepartitioning(imsi#" in plan
+    assert "hashpartitioning(_part#" in plan
+
+
+def test_lead_across_partitions(spark):
+    from millrace.operators.ranking import lead_within_groups
+
+    # One group holds 90% of the rows; the order column is unique within a group.
+    rows = spark.range(0, 20000).select(
+        F.when(F.col("id") % 10 == 0, (F.col("id") % 7).cast("string")).otherwise(F.lit("hot")).alias("g"),
+        ((F.col("id") * 7919) % 1000003).alias("t"),
+        F.col("id"),
+    )
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = lead_within_groups(rows, ["g"], "t", "id", "next_id")
+        want = rows.withColumn("expected", F.lead("id").over(Window.partitionBy("g").orderBy("t")))
+        joined = got.join(want, ["g", "id"])
+        assert joined.count() == 20000
+        assert joined.where(~F.col("next_id").eqNullSafe(F.col("expected"))).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
