@@ -5,7 +5,8 @@ whole group to one task; with few groups (years) or one hot group (a popular
 author) that task holds a large share of the data. :func:`rank_within_groups`
 instead sorts globally, so range partitioning splits large groups over many
 tasks, and then adds to each row the count of its group's rows that landed
-in earlier partitions.
+in earlier partitions. :func:`lead_within_groups` finds each row's successor
+within its group the same way.
 """
 
 from __future__ import annotations
@@ -20,6 +21,17 @@ def _cols(items: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
+def _join_segments(rows: DataFrame, table: DataFrame, group: list[str], values: list[str]) -> DataFrame:
+    """Left-joins a small per-(partition, group) table, broadcast, matching null groups too."""
+    renamed = table.select(
+        F.col("_part").alias("_t_part"), *[F.col(g).alias(f"_t_{g}") for g in group], *values
+    )
+    cond = F.col("_part") == F.col("_t_part")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_t_{g}"))
+    return rows.join(F.broadcast(renamed), cond, "left").drop("_t_part", *[f"_t_{g}" for g in group])
+
+
 def rank_within_groups(
     df: DataFrame, group: Sequence[str], order: Sequence[str | Column], rank: str = "rank"
 ) -> DataFrame:
@@ -53,7 +65,7 @@ def rank_within_groups(
     )
     local = Window.partitionBy("_part", *group_cols).orderBy("_pos")
     ranked = tagged.withColumn("_local", F.row_number().over(local))
-    joined = ranked.join(F.broadcast(offsets), ["_part", *group_cols], "left")
+    joined = _join_segments(ranked, offsets, group_cols, ["_offset"])
     return joined.withColumn(rank, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")).drop(
         "_part", "_pos", "_local", "_offset"
     )
@@ -121,7 +133,7 @@ def lead_within_groups(df: DataFrame, group: Sequence[str], order: str, value: s
     stepped = tagged.withColumn(out, F.lead(value).over(local)).withColumn(
         "_last", F.lead("_pos").over(local).isNull()
     )
-    joined = stepped.join(F.broadcast(carried), ["_part", *group_cols], "left")
+    joined = _join_segments(stepped, carried, group_cols, ["_carried"])
     return joined.withColumn(out, F.when(F.col("_last"), F.col("_carried")).otherwise(F.col(out))).drop(
         "_part", "_pos", "_last", "_carried"
     )

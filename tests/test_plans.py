@@ -78,12 +78,13 @@ def test_gaps_never_route_a_subscriber_group_to_one_task(spark, folder):
     assert "hashpartitioning(_part#" in plan
 
 
-def test_lead_across_partitions(spark):
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_lead_across_partitions(spark, hot):
     from millrace.operators.ranking import lead_within_groups
 
-    # One group holds 90% of the rows; the order column is unique within a group.
+    # One group (possibly the null group) holds 90% of the rows; the order column is unique within a group.
     rows = spark.range(0, 20000).select(
-        F.when(F.col("id") % 10 == 0, (F.col("id") % 7).cast("string")).otherwise(F.lit("hot")).alias("g"),
+        F.when(F.col("id") % 10 == 0, (F.col("id") % 7).cast("string")).otherwise(F.lit(hot).cast("string")).alias("g"),
         ((F.col("id") * 7919) % 1000003).alias("t"),
         F.col("id"),
     )
@@ -92,7 +93,7 @@ def test_lead_across_partitions(spark):
     try:
         got = lead_within_groups(rows, ["g"], "t", "id", "next_id")
         want = rows.withColumn("expected", F.lead("id").over(Window.partitionBy("g").orderBy("t")))
-        joined = got.join(want, ["g", "id"])
+        joined = got.alias("x").join(want.alias("y"), F.col("x.g").eqNullSafe(F.col("y.g")) & (F.col("x.id") == F.col("y.id")))
         assert joined.count() == 20000
         assert joined.where(~F.col("next_id").eqNullSafe(F.col("expected"))).count() == 0
     finally:
