@@ -18,6 +18,7 @@ KEEP_VERSIONS = 1
 
 
 def call_log(spark: SparkSession, base: str) -> DataFrame:
+    """The stored call log table."""
     use_utc(spark)
     return read_table(spark, base, "call_log")
 
@@ -40,6 +41,7 @@ def load_calls(calls: DataFrame, path: str, mode: str = "errorifexists") -> int:
 
 
 def call_store_load(spark: SparkSession, base: str) -> DataFrame:
+    """Loads all call records into a new cell store and returns its cells."""
     path = fresh_folder(spark, "call-store")
     load_calls(call_log(spark, base), path)
     return records.read_cells(spark, path)
@@ -56,6 +58,7 @@ def call_store_append(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_call_records(spark: SparkSession, base: str) -> DataFrame:
+    """Each call record's newest value per column."""
     return records.latest_values(records.call_cells(call_log(spark, base)))
 
 
@@ -69,6 +72,7 @@ def scan_call_range(spark: SparkSession, base: str) -> DataFrame:
 
 
 def retain_versions(spark: SparkSession, base: str) -> DataFrame:
+    """The cell table trimmed to the newest version of each cell."""
     return records.retain_versions(records.call_cells(call_log(spark, base)), KEEP_VERSIONS)
 
 

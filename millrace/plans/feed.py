@@ -25,26 +25,32 @@ def follow_actions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def publish_posts(spark: SparkSession, base: str) -> DataFrame:
+    """The stored post table: newest version of each (author, post)."""
     return feed.publish_posts(None, feed_posts(spark, base))
 
 
 def following(spark: SparkSession, base: str) -> DataFrame:
+    """Current follows after all follow and unfollow actions."""
     return feed.following(follow_actions(spark, base))
 
 
 def followers(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's current followers."""
     return feed.followers(feed.following(follow_actions(spark, base)))
 
 
 def follower_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Number of current followers of every followed user."""
     return feed.follower_counts(feed.following(follow_actions(spark, base)))
 
 
 def own_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Every author's posts ranked newest first."""
     return feed.own_posts(publish_posts(spark, base))
 
 
 def home_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's 1,000 newest posts of the accounts they follow."""
     return feed.home_timeline(publish_posts(spark, base), following(spark, base), K)
 
 

@@ -18,6 +18,7 @@ def edge_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_edges(spark: SparkSession, base: str) -> DataFrame:
+    """Every friendship line parsed into source and destination names, or tagged as rejected."""
     return ingest.ingest_edges(edge_lines(spark, base))
 
 
@@ -26,18 +27,22 @@ def neighbour_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """Undirected friend lists: each accepted edge in both directions, duplicates removed."""
     return neighbour_pairs(spark, base)
 
 
 def node_degrees(spark: SparkSession, base: str) -> DataFrame:
+    """Number of distinct friends of every node."""
     return graphops.node_degrees(neighbour_pairs(spark, base))
 
 
 def second_degree(spark: SparkSession, base: str) -> DataFrame:
+    """Every ordered pair of different friends of each node, with the node linking them."""
     return graphops.second_degree(neighbour_pairs(spark, base))
 
 
 def mutual_friend_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Non-adjacent pairs (a < b) with the number of friends they share."""
     return graphops.mutual_friend_counts(neighbour_pairs(spark, base))
 
 
@@ -58,6 +63,7 @@ def run_second_degree_job(lines: DataFrame, output: str) -> dict[str, int]:
 
 
 def second_degree_job(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the whole second-degree job into a new folder and returns the written (a, b) pairs."""
     output = fresh_folder(spark, "second-degree")
     run_second_degree_job(edge_lines(spark, base), output)
     lines = spark.read.option("lineSep", "\n").text(output)

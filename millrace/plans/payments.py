@@ -42,10 +42,12 @@ def _run(query) -> None:
 
 
 def ingest_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Every payment message decoded into thirteen typed columns, or tagged 'bad_json'."""
     return ingest.ingest_payments(payment_messages(spark, base))
 
 
 def decoded_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Payments that decoded."""
     return ingest.accepted(ingest.ingest_payments(payment_messages(spark, base)))
 
 
@@ -60,11 +62,13 @@ def sale_totals(payments: DataFrame, key: list) -> DataFrame:
 
 
 def sales_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and price totals per order day."""
     totals = sale_totals(decoded_payments(spark, base), [F.to_date("create_order_time").alias("day")])
     return totals.withColumn("users", F.col("orders"))
 
 
 def sales_by_shop(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and price totals per shop on the sale day."""
     payments = decoded_payments(spark, base).where(on_day(F.col("create_order_time"), SALE_DAY))
     return sale_totals(payments, ["shop_id"])
 
@@ -87,6 +91,7 @@ def consume_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_payments_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Streams the payment messages of the sale day into a new topic folder and returns it."""
     output, checkpoint = fresh_folder(spark, "sale-day"), fresh_folder(spark, "sale-day-checkpoint")
     stream = pay_stream.on_sale_day(topic(spark, base, "payment_messages"), SALE_DAY)
     _run(messages.to_folder(stream, output, checkpoint).trigger(availableNow=True).start())
@@ -94,12 +99,14 @@ def filter_payments_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sale_day_totals_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Streams the running sale-day counters and returns the newest snapshot."""
     output, checkpoint = fresh_folder(spark, "sale-totals"), fresh_folder(spark, "sale-totals-checkpoint")
     _run(pay_stream.run_sale_day_totals(topic(spark, base, "payment_messages"), SALE_DAY, output, checkpoint))
     return counters.read_counters(spark, output).where(F.col("name").isin(*pay_stream.SALE_COUNTERS))
 
 
 def split_words_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Streams the sentence topic into one row per lower-case word and returns the sink."""
     output, checkpoint = fresh_folder(spark, "words"), fresh_folder(spark, "words-checkpoint")
     stream = word_stream.split_words(topic(spark, base, "sentence_messages"))
     _run(messages.to_folder(stream, output, checkpoint).trigger(availableNow=True).start())
@@ -107,6 +114,7 @@ def split_words_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Streams running word counts over the sentence topic and returns the latest counts."""
     output, checkpoint = fresh_folder(spark, "word-counts"), fresh_folder(spark, "word-counts-checkpoint")
     _run(word_stream.run_running_word_count(topic(spark, base, "sentence_messages"), output, checkpoint))
     return counters.read_latest_rows(spark, output, ["word"])

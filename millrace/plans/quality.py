@@ -43,6 +43,7 @@ def quarantine_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reject_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected input rows counted by source table and reason."""
     return aggregates.reject_counts(rejected_rows(spark, base))
 
 

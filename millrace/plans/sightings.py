@@ -24,39 +24,48 @@ def sighting_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_sightings(spark: SparkSession, base: str) -> DataFrame:
+    """Both sighting feeds parsed into subscriber, cell and time, or tagged with their reject reason."""
     return ingest.ingest_sightings(sighting_lines(spark, base))
 
 
 def sightings(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted sightings of both feeds."""
     return ingest.accepted(ingest.ingest_sightings(sighting_lines(spark, base)))
 
 
 def sightings_on_day(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted sightings whose own time falls on the analysis day."""
     return mobility.keep_day(sightings(spark, base), ANALYSIS_DAY)
 
 
 def time_slots(spark: SparkSession, base: str) -> DataFrame:
+    """Every accepted sighting with its day, time slot and slot end."""
     return mobility.time_slot(sightings(spark, base), BOUNDS)
 
 
 def dedupe_sightings(spark: SparkSession, base: str) -> DataFrame:
+    """One sighting per subscriber and second, the greatest cell winning."""
     return mobility.dedupe_sightings(sightings(spark, base))
 
 
 def stay_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Seconds from each deduplicated sighting to the next in its (subscriber, day, slot)."""
     return mobility.stay_intervals(sightings(spark, base), BOUNDS)
 
 
 def dwell_time(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes per subscriber, day, slot and cell, gaps over an hour dropped."""
     return mobility.dwell_time(mobility.stay_intervals(sightings(spark, base), BOUNDS))
 
 
 def monthly_dwell_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Dwell minutes and days per subscriber, slot and cell over the month."""
     daily = mobility.dwell_time(mobility.stay_intervals(sightings(spark, base), BOUNDS))
     return mobility.period_totals(daily, MONTH_FIRST_DAY, MONTH_LAST_DAY)
 
 
 def sighting_reject_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Sightings skipped for the analysis day, by cause."""
     return mobility.day_rejects(ingest.ingest_sightings(sighting_lines(spark, base)), ANALYSIS_DAY)
 
 
@@ -87,6 +96,7 @@ def run_dwell_time_job(lines: DataFrame, output: str, day: str = ANALYSIS_DAY) -
 
 
 def dwell_time_job(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the one-day dwell job into a new folder and returns the written rows."""
     output = fresh_folder(spark, "dwell-time")
     run_dwell_time_job(sighting_lines(spark, base), output)
     lines = spark.read.option("lineSep", "\n").text(output)

@@ -25,6 +25,7 @@ def reading_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Every reading line parsed into time, year and temperature, or tagged with its reject reason."""
     return ingest.ingest_readings(reading_lines(spark, base))
 
 
@@ -38,6 +39,7 @@ def rank_readings(accepted_readings: DataFrame) -> DataFrame:
 
 
 def yearly_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """All accepted readings ranked within their year, hottest first."""
     return rank_readings(readings(spark, base)).select("year", "rank", "ts", "temperature", "file_name", "line_no")
 
 
@@ -53,6 +55,7 @@ def hottest_days(accepted_readings: DataFrame, k: int = TOP_DAYS) -> DataFrame:
 
 
 def top_days(spark: SparkSession, base: str) -> DataFrame:
+    """Each year's ten hottest days by daily maximum."""
     return hottest_days(readings(spark, base))
 
 
@@ -87,6 +90,7 @@ def read_yearly_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yearly_temperature_job(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the whole temperature job into a new folder and returns the written rows."""
     output = fresh_folder(spark, "yearly-temperature")
     run_yearly_temperature_job(reading_lines(spark, base), output)
     return read_yearly_output(spark, output)

@@ -32,59 +32,73 @@ def accepted_posts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def char_count(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of every character (code point) in the post lines, CR and LF excluded."""
     return textops.char_count(post_lines(spark, base))
 
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of every whitespace-separated word of the post lines, case and punctuation kept."""
     return textops.word_count(post_lines(spark, base))
 
 
 def term_count(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of every lower-case term (letter/number run) of the post lines."""
     return textops.term_count(post_lines(spark, base))
 
 
 def inverted_index(spark: SparkSession, base: str) -> DataFrame:
+    """Per term, the files containing it with the term's count in each, sorted by file name."""
     return textops.inverted_index(post_lines(spark, base))
 
 
 def inverted_index_flat(spark: SparkSession, base: str) -> DataFrame:
+    """The inverted index as flat (term, file_name, n) rows."""
     return textops.inverted_index_flat(post_lines(spark, base))
 
 
 def ingest_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Every post line parsed into doc id and text, or tagged with its reject reason."""
     return ingest.ingest_posts(post_lines(spark, base))
 
 
 def segment_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Each accepted post's lower-case terms in order of appearance."""
     return textops.segment(accepted_posts(spark, base)).select("file_name", "line_no", "doc_id", "terms")
 
 
 def segment_with_dictionary(spark: SparkSession, base: str) -> DataFrame:
+    """Each accepted post's terms, Han runs cut by longest match against the user dictionary."""
     posts = accepted_posts(spark, base)
     return textops.segment(posts, dictionary=USER_DICTIONARY).select("file_name", "line_no", "doc_id", "terms")
 
 
 def term_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Raw count of each term in each document (all lines of a doc id together)."""
     return textops.term_frequency(accepted_posts(spark, base))
 
 
 def corpus_size(spark: SparkSession, base: str) -> DataFrame:
+    """Number of accepted post lines, N in TF-IDF."""
     return textops.corpus_size(accepted_posts(spark, base))
 
 
 def document_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Number of documents containing each term."""
     return textops.document_frequency(textops.term_frequency(accepted_posts(spark, base)))
 
 
 def tf_idf(spark: SparkSession, base: str) -> DataFrame:
+    """TF-IDF weight tf * ln(N / df) of every term in every document."""
     return textops.tf_idf(accepted_posts(spark, base))
 
 
 def tf_idf_integer_ratio(spark: SparkSession, base: str) -> DataFrame:
+    """TF-IDF with the ratio N / df truncated to an integer before the logarithm."""
     return textops.tf_idf(accepted_posts(spark, base), integer_ratio=True)
 
 
 def document_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's (term, weight) pairs sorted by term, weights rounded half-even to 5 decimals."""
     return textops.document_vectors(textops.tf_idf(accepted_posts(spark, base)))
 
 
@@ -125,6 +139,7 @@ def read_tfidf_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tfidf_job(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the whole TF-IDF job into a new folder and returns the written doc_id/vector lines."""
     output = fresh_folder(spark, "tfidf")
     run_tfidf_job(post_lines(spark, base), output)
     return read_tfidf_output(spark, output)

@@ -17,10 +17,12 @@ def traffic_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_traffic(spark: SparkSession, base: str) -> DataFrame:
+    """Every session line parsed into phone and four 64-bit counters, or tagged with its reject reason."""
     return ingest.ingest_traffic(traffic_lines(spark, base))
 
 
 def traffic_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per-phone 64-bit totals of up and down packets and bytes."""
     return aggregates.traffic_totals(ingest.accepted(ingest.ingest_traffic(traffic_lines(spark, base))))
 
 
@@ -43,6 +45,7 @@ TRAFFIC_TOTALS_SCHEMA = "phone string, up_packets bigint, down_packets bigint, u
 
 
 def traffic_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the whole traffic job into a new folder and returns the written totals."""
     output = fresh_folder(spark, "traffic-totals")
     run_traffic_totals_job(traffic_lines(spark, base), output)
     return spark.read.schema(TRAFFIC_TOTALS_SCHEMA).option("sep", "\t").option("quote", "").option(
