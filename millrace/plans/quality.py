@@ -17,6 +17,8 @@ LINE_INGESTS = {
     "sighting_lines": ingest.ingest_sightings,
     "edge_lines": ingest.ingest_edges,
 }
+# Tables whose per-row parsing is expensive enough to spread over all cores.
+SPREAD_TABLES = {"post_lines", "sighting_lines"}
 LINE_POSITION = "concat(file_name, ':', CAST(line_no AS STRING))"
 MESSAGE_POSITION = "concat(CAST(`partition` AS STRING), ':', CAST(`offset` AS STRING))"
 
@@ -26,9 +28,9 @@ def rejected_rows(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     tagged = {}
     for name, parse in LINE_INGESTS.items():
-        lines = read_table(spark, base, name).withColumn("raw", F.col("value"))
+        lines = read_table(spark, base, name, spread=name in SPREAD_TABLES).withColumn("raw", F.col("value"))
         tagged[name] = aggregates.tag_source(parse(lines, carry=["raw"]), name, LINE_POSITION)
-    payments = read_table(spark, base, "payment_messages").withColumn("raw", F.col("value"))
+    payments = read_table(spark, base, "payment_messages", spread=True).withColumn("raw", F.col("value"))
     tagged["payment_messages"] = aggregates.tag_source(
         ingest.ingest_payments(payments, carry=["raw"]), "payment_messages", MESSAGE_POSITION
     )

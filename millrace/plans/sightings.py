@@ -20,7 +20,7 @@ BOUNDS = mobility.DEFAULT_BOUNDS
 
 def sighting_lines(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base, "sighting_lines")
+    return read_table(spark, base, "sighting_lines", spread=True)
 
 
 def ingest_sightings(spark: SparkSession, base: str) -> DataFrame:

@@ -23,7 +23,7 @@ USER_DICTIONARY = ["白云", "白云山", "山水", "山水画", "红花", "红
 
 def post_lines(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base, "post_lines")
+    return read_table(spark, base, "post_lines", spread=True)
 
 
 def accepted_posts(spark: SparkSession, base: str) -> DataFrame:

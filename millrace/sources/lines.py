@@ -25,14 +25,16 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """The Parquet table ``name`` stored in ``folder`` as ``name.parquet``.
 
     With ``spread``, a table whose scan yields fewer splits than the session
     has cores (a small table, or a file written as one unsplittable row
-    group) is redistributed round-robin over all cores, so per-row parsing
-    and tokenizing run in parallel. A large table stored in many splits is
-    read as it is, with no extra shuffle.
+    group) is redistributed round-robin over all cores, so expensive per-row
+    work (tokenizing long texts, decoding JSON) runs in parallel. A large
+    table stored in many splits is read as it is, with no extra shuffle.
+    Jobs whose per-row work is cheap leave it off: for them the shuffle
+    costs more than it saves.
     """
     table = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if spread:
