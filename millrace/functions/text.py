@@ -51,11 +51,6 @@ def lower_full(text: Column) -> Column:
     return F.lower(with_final_sigma(text))
 
 
-def raw_terms(text: Column) -> Column:
-    """Maximal letter-or-number runs of ``text`` in order, case kept."""
-    return F.regexp_extract_all(text, F.lit(f"({TERM_PATTERN})"), 1)
-
-
 def terms(text: Column) -> Column:
     """Lower-case terms of ``text`` in order of appearance, repeats kept.
 
