@@ -3,20 +3,20 @@
 Sightings are bucketed into (day, slot); gaps are measured inside one
 subscriber's (day, slot) group. One subscriber may hold a large share of all
 sightings, so no step routes a whole group to one task: deduplication is an
-aggregation on (imsi, second), the next sighting is found by a range-sorted
-lead (:func:`millrace.operators.ranking.lead_within_groups`), and dwell sums
-are partial-then-final aggregations.
+aggregation on (imsi, second) that collapses copies before the shuffle; the
+next sighting is looked up in windows of one subscriber-hour, which hold at
+most 3,600 deduplicated sightings; and dwell sums are partial-then-final
+aggregations.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.time import on_day
-from millrace.operators.ranking import lead_within_groups
 
 # Upper bounds, in hours, of the default time slots 00-09, 09-17 and 17-24.
 DEFAULT_BOUNDS = (9, 17, 24)
@@ -73,12 +73,22 @@ def stay_intervals(df: DataFrame, bounds: Sequence[int] = DEFAULT_BOUNDS) -> Dat
     Sightings are deduplicated per (imsi, second) keeping the greatest
     location, then each gap runs to the next sighting in the same
     (imsi, day, slot), and the last one to the slot end.
+
+    The next sighting is found inside the same subscriber-hour (a window of
+    at most 3,600 rows, since deduplicated sightings are whole seconds); the
+    last sighting of an hour takes the first sighting of the next non-empty
+    hour of the same slot, from a table of one row per subscriber-hour.
     """
-    slotted = time_slot(dedupe_sightings(df), bounds)
-    stepped = lead_within_groups(slotted, ["imsi", "day", "slot"], "ts", "ts", "_next")
-    following = F.coalesce(F.col("_next"), F.col("slot_end"))
+    slotted = time_slot(dedupe_sightings(df), bounds).withColumn("_hour", F.hour("ts"))
+    within_hour = Window.partitionBy("imsi", "day", "_hour").orderBy("ts")
+    stepped = slotted.withColumn("_next", F.lead("ts").over(within_hour))
+    firsts = slotted.groupBy("imsi", "day", "slot", "_hour").agg(F.min("ts").alias("_first"))
+    later_hours = Window.partitionBy("imsi", "day", "slot").orderBy("_hour")
+    carried = firsts.select("imsi", "day", "_hour", F.lead("_first").over(later_hours).alias("_carried"))
+    joined = stepped.join(carried, ["imsi", "day", "_hour"], "left")
+    following = F.coalesce(F.col("_next"), F.col("_carried"), F.col("slot_end"))
     gap = F.unix_seconds(following) - F.unix_seconds(F.col("ts"))
-    return stepped.select("imsi", "ts", "location", "day", "slot", gap.alias("gap_seconds"))
+    return joined.select("imsi", "ts", "location", "day", "slot", gap.alias("gap_seconds"))
 
 
 def dwell_time(intervals: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:

@@ -72,10 +72,11 @@ def test_no_python_evaluation(spark, folder, job):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
-def test_gaps_never_route_a_subscriber_group_to_one_task(spark, folder):
+def test_gaps_use_bounded_subscriber_hour_windows(spark, folder):
     plan = plan_text(sightings.stay_intervals(spark, folder))
-    assert "rangepartitioning(imsi#" in plan
-    assert "hashpartitioning(_part#" in plan
+    assert "Window [lead(ts" in plan
+    windows = [line for line in plan.splitlines() if "Window [lead(ts" in line]
+    assert windows and all("_hour" in line for line in windows)
 
 
 @pytest.mark.parametrize("hot", ["hot", None])
