@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.time import unpadded_timestamp
+from millrace.sources.sinks import check_mode
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "version", "value"]
 CALL_FAMILY = "cf1"
@@ -58,15 +59,16 @@ def resolve_cells(cells: DataFrame) -> DataFrame:
 def put_cells(cells: DataFrame, path: str, mode: str = "append") -> None:
     """Writes cells to the table at ``path``, sorted by row key.
 
-    ``mode`` is 'overwrite' to drop and recreate the table, 'errorifexists'
-    to create it, or 'append' to add cells next to the stored ones; no older
-    version is removed by an append.
+    ``mode`` is 'errorifexists' to create the table or 'append' to add cells
+    next to the stored ones; no older version is removed by an append. To
+    drop and recreate a table, load it into a new path: existing files are
+    never deleted here.
     """
     (
         cells.select(*CELL_COLUMNS)
         .repartitionByRange("row_key")
         .sortWithinPartitions("row_key", "family", "qualifier", "version")
-        .write.mode(mode)
+        .write.mode(check_mode(mode))
         .parquet(path)
     )
 

@@ -26,8 +26,9 @@ def call_log(spark: SparkSession, base: str) -> DataFrame:
 def load_calls(calls: DataFrame, path: str, mode: str = "errorifexists") -> int:
     """Writes the cells of ``calls`` to the store at ``path``; returns the number of rejected records.
 
-    ``mode`` 'errorifexists' creates the table, 'overwrite' drops and
-    recreates it, 'append' adds cells. Rejects are counted while writing.
+    ``mode`` 'errorifexists' creates the table and 'append' adds cells; a
+    table is recreated by loading into a new path. Rejects are counted while
+    writing.
     """
     observation = Observation("calls")
     observed = calls.observe(

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from millrace.sources.sinks import check_mode
+
 MESSAGE_SCHEMA = "partition int, offset bigint, ingest_ts timestamp, value string"
 
 
@@ -76,7 +78,7 @@ def to_kafka(stream: DataFrame, servers: str, topic: str, checkpoint: str) -> Da
 
 def publish_to_folder(messages: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Publishes a batch of ``[partition, offset, value]`` messages as Parquet files at ``path``."""
-    messages.select("partition", "offset", "value").write.mode(mode).parquet(path)
+    messages.select("partition", "offset", "value").write.mode(check_mode(mode)).parquet(path)
 
 
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:

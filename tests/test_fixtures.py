@@ -382,3 +382,13 @@ def test_read_messages_from_folder(spark, tmp_path):
     assert stream.isStreaming and stream.columns == ["partition", "offset", "ingest_ts", "value"]
     with pytest.raises(ValueError):
         read_messages(spark, "socket", {})
+
+
+def test_writers_never_delete_existing_output(spark, tmp_path):
+    from millrace.sources.sinks import write_delimited
+
+    df = spark.createDataFrame([("a", 1)], "k string, n bigint")
+    with pytest.raises(ValueError):
+        write_delimited(df, str(tmp_path / "out"), mode="overwrite")
+    with pytest.raises(ValueError):
+        records.put_cells(spark.createDataFrame([], "row_key string, family string, qualifier string, version bigint, value string"), str(tmp_path / "cells"), "overwrite")
