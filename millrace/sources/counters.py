@@ -40,12 +40,38 @@ def changes_writer(path: str):
     return write
 
 
-def read_latest_rows(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
-    """Per ``key``, the row from the newest batch that updated it (see :func:`changes_writer`)."""
+def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*key, "batch_id")]
+    newest = F.max_by(F.struct(*values, F.col("batch_id")), F.col("batch_id"))
+    return rows.groupBy(*key).agg(newest.alias("_v")).select(
+        *key, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v.batch_id").alias("batch_id")
+    )
+
+
+def read_latest_rows(spark: SparkSession, path: str, key: Sequence[str], compacted: str | None = None) -> DataFrame:
+    """Per ``key``, the row from the newest batch that updated it (see :func:`changes_writer`).
+
+    With ``compacted`` (a folder written by :func:`compact_latest_rows`), only
+    change batches newer than the compaction are read from ``path``, with
+    the batch filter pruning older ``batch_id`` folders.
+    """
     changes = spark.read.parquet(path)
-    values = [c for c in changes.columns if c not in (*key, "batch_id")]
-    newest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return changes.groupBy(*key).agg(newest.alias("_v")).select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
+    if compacted is not None:
+        base = spark.read.parquet(compacted)
+        since = base.agg(F.max("batch_id")).first()[0]
+        if since is not None:
+            changes = changes.where(F.col("batch_id") > F.lit(since))
+        changes = base.unionByName(changes.select(*base.columns))
+    return _latest(changes, key).drop("batch_id")
+
+
+def compact_latest_rows(spark: SparkSession, path: str, key: Sequence[str], output: str) -> None:
+    """Writes the current row per ``key`` of the change log at ``path`` to the new folder ``output``.
+
+    Later reads pass ``output`` as ``compacted`` and skip the batches it
+    covers, so reading current counts stops growing with the stream's age.
+    """
+    _latest(spark.read.parquet(path), key).write.mode("errorifexists").parquet(output)
 
 
 def write_counters(totals: DataFrame, path: str, checkpoint: str, names: Sequence[str] | None = None):

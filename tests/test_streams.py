@@ -112,3 +112,15 @@ def test_word_counts_in_rocksdb_state(spark, dirs):
     got = {r.word: r.n for r in counters.read_latest_rows(spark, dirs["out"], ["word"]).collect()}
     want = {r.word: r.n for r in word_stream.running_word_count(spark.read.parquet(dirs["topic"])).collect()}
     assert got == want
+
+
+def test_compacted_word_counts_read_the_same(spark, dirs, tmp_path):
+    write_part(spark, dirs["topic"], SENTENCES[:3], 0)
+    run(word_stream.run_running_word_count(messages.topic_stream(spark, dirs["topic"]), dirs["out"], dirs["checkpoint"]))
+    compacted = str(tmp_path / "compacted")
+    counters.compact_latest_rows(spark, dirs["out"], ["word"], compacted)
+    write_part(spark, dirs["topic"], SENTENCES[3:], 3)
+    run(word_stream.run_running_word_count(messages.topic_stream(spark, dirs["topic"]), dirs["out"], dirs["checkpoint"]))
+    full = sorted(map(tuple, counters.read_latest_rows(spark, dirs["out"], ["word"]).collect()))
+    since = sorted(map(tuple, counters.read_latest_rows(spark, dirs["out"], ["word"], compacted).collect()))
+    assert full == since and dict(full)["red"] == 3
