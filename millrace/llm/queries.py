@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import exact_dedup, mixing, packing, sharding
+from millrace.llm import embedding_dedup, exact_dedup, lm_scoring, mixing, packing, quality, sharding, toxicity, url_filter
 from millrace.session import fresh_folder, stored
 
 SHARDS = 24
 
+URL_RULES = (
+    url_filter.Rule("org", "/", "allow"),
+    url_filter.Rule("example.org", "/es/", "block"),
+    url_filter.Rule("example.org", "/en/1", "block"),
+    url_filter.Rule("com", "/fr/", "allow"),
+    url_filter.Rule("com", "/de/", "block"),
+)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -20,6 +28,17 @@ def text_bytes(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
+def held_out() -> Column:
+    """Documents whose labels are kept for tests: a quarter, by the checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def url_verdicts(spark: SparkSession, folder: str, labelled: DataFrame) -> DataFrame:
+    """Every page's host, path and verdict, by rule or else by a model fitted to ``labelled``."""
+    judged = url_filter.judge(table(spark, folder, "pages"), url_filter.train(labelled), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_score")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 2,048 tokens."""
     pieces = packing.pack(table(spark, folder, "documents"), tokens=2048)
@@ -62,3 +81,31 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sized = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "document-words")
     mixed = mixing.mix(sized, (5.0, 2.0, 1.0), total_share=1.5, most=2.0)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being of good quality; 0.7 and more counts as good."""
+    stats = stored(quality.document_statistics(table(spark, folder, "documents")), "text-statistics")
+    labels = table(spark, folder, "labels").filter(~held_out())
+    scored = quality.score(stats, quality.fit(stats, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score; 0.3 and more counts as toxic."""
+    docs = table(spark, folder, "documents")
+    network = toxicity.train(docs, table(spark, folder, "labels").filter(~held_out()))
+    scored = toxicity.score(docs, network, cut=0.3)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much closer every document is to the benchmark's language than to the corpus's."""
+    docs = table(spark, folder, "documents")
+    target = lm_scoring.gram_counts(table(spark, folder, "benchmark"))
+    return lm_scoring.score(docs, lm_scoring.loss_differences(target, lm_scoring.gram_counts(docs)))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links with others of a cosine of 0.9 or more, and the one kept of its group."""
+    return embedding_dedup.near_duplicates(table(spark, folder, "embeddings"), threshold=0.9)
