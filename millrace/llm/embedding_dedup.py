@@ -124,10 +124,11 @@ def near_duplicates(
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<float>").alias("vector"))
     common = rows.filter("size(vector) > 0").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    alone_columns = ("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    alone = rows.select(*alone_columns)
     if common is None:
         return _named(alone, id_col)
-    good = F.coalesce(usable(F.col("vector"), common["n"]), F.lit(False))
+    good = F.col("id").isNotNull() & F.coalesce(usable(F.col("vector"), common["n"]), F.lit(False))
     groups = rows.filter(good).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     groups = stored(groups.select("id", "vector", "copies"), "distinct-vectors")
     total = groups.count()
@@ -145,7 +146,7 @@ def near_duplicates(
         F.coalesce("component_id", "id").alias("component_id"),
     )
     out = rows.filter(good).join(stored(known, "vector-groups"), "vector").select("id", "n_links", "component_id")
-    return _named(out.unionByName(alone.join(rows.filter(~good).select("id"), "id", "left_semi")), id_col)
+    return _named(out.unionByName(rows.filter(~good).select(*alone_columns)), id_col)
 
 
 def _named(out: DataFrame, id_col: str) -> DataFrame:
@@ -162,14 +163,14 @@ def _links(visited: DataFrame, threshold: float) -> DataFrame:
     dealt = visited.join(F.broadcast(blocks), "cell")  # at most MAX_CELLS rows
     own = F.xxhash64("id")
     asks = dealt.select(
-        "cell", "id", "vector", "copies", F.lit(True).alias("asks"), F.pmod(own, "ask_blocks").alias("ask"),
+        "cell", "id", "vector", "copies", F.lit(True).alias("asks"), F.pmod(own, "ask_blocks").cast("int").alias("ask"),
         F.explode(F.sequence(F.lit(0), F.col("home_blocks") - 1)).alias("at"),
-    )
+    )
     homes = dealt.filter("home").select(
         "cell", "id", "vector", "copies", F.lit(False).alias("asks"),
-        F.explode(F.sequence(F.lit(0), F.col("ask_blocks") - 1)).cast("long").alias("ask"),
+        F.explode(F.sequence(F.lit(0), F.col("ask_blocks") - 1)).alias("ask"),
         F.pmod(own, "home_blocks").cast("int").alias("at"),
-    )
+    )
     return (
         asks.unionByName(homes)
         .groupBy("cell", "ask", "at")

@@ -42,7 +42,8 @@ def duplicate_groups(
     only their hash and are grouped again by the texts themselves.
 
     ``keep`` chooses the ``smallest`` or ``largest`` id of a group. Ids must be
-    unique. Null texts are empty, and equal to each other. Other columns are
+    unique; a row without one is never kept. Null texts are empty, and equal to
+    each other. Other columns are
     ignored, whatever their names; an empty table gives an empty result.
     """
     best = {"smallest": F.min, "largest": F.max}[keep]
@@ -61,7 +62,11 @@ def duplicate_groups(
         split = rows.groupBy("hash", "body").agg(best("id").alias("keep_id"), F.count("*").alias("group_size"))
         out = out.unionByName(rows.join(split, ["hash", "body"]).withColumn("text_sha256", _sha("body")).drop("body"))
     return out.select(
-        F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256"
+        F.col("id").alias(id_col),
+        "keep_id",
+        "group_size",
+        F.coalesce(F.col("id") == F.col("keep_id"), F.lit(False)).alias("kept"),
+        "text_sha256",
     )
 
 

@@ -136,7 +136,7 @@ def fit(
     model = Model(
         centre, scale, draw.normal(size=(n, FEATURES)) / width, draw.uniform(0, 2 * np.pi, FEATURES),
         np.zeros(FEATURES + 1), np.array([0.0]), np.array([0.5]),
-    )
+    )
     known = labelled.select(id_col, F.col(label_col).cast("double").alias("label")).filter("label is not null")
     rows = stats.join(known, id_col).withColumn("part", F.pmod(F.xxhash64(id_col), F.lit(4)))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import embedding_dedup, exact_dedup, lm_scoring, mixing, packing, quality, sharding, toxicity, url_filter
+from millrace.llm import embedding_dedup, exact_dedup, jaccard_join, lm_scoring, mixing, packing, quality, sharding, toxicity, url_filter
 from millrace.session import fresh_folder, stored
 
 SHARDS = 24
@@ -93,7 +93,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score; 0.3 and more counts as toxic."""
-    docs = table(spark, folder, "documents")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
     network = toxicity.train(docs, table(spark, folder, "labels").filter(~held_out()))
     scored = toxicity.score(docs, network, cut=0.3)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
@@ -109,3 +109,8 @@ def benchmark_likeness(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links with others of a cosine of 0.9 or more, and the one kept of its group."""
     return embedding_dedup.near_duplicates(table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that share three quarters of their runs of five words."""
+    return jaccard_join.similar_groups(table(spark, folder, "documents"), width=5, percent=75)

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -216,18 +215,16 @@ def train(
     return network
 
 
-def score(docs: DataFrame, network: Network, *, cut: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and a score from 0 to 1 for its whole text; from ``cut`` on it is toxic.
+def score(docs: DataFrame, network: Network, *, cut: float = 0.3, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """Adds a score from 0 to 1 for each whole text; from ``cut`` on it is toxic.
 
-    Null and empty texts are scored like any other: nothing in them is toxic.
+    Null and empty texts are scored like any other: nothing in them is toxic. A
+    column named like the score is replaced.
     """
-    rows = docs.select(id_col, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros(0), *(shared.value.scores(tokens(part), cut) for part in texts(batch.column(1)))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(found))], [id_col, "score"])
+    @F.arrow_udf("double")
+    def scores(column: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.scores(tokens(part), cut) for part in texts(column))]))
 
-    kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{id_col}` {kind}, score double")
+    return docs.withColumn(score_col, scores(text_col))
