@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.linking import components
+from millrace.llm.linking import components, smallest_linked
 from millrace.session import stored
 
 MAX_CELLS = 32_768
@@ -84,21 +84,8 @@ def compare(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     ask_ids, home_ids = asks["id"].to_numpy(), homes["id"].to_numpy()
     near = (_unit(asks["vector"]) @ _unit(homes["vector"]).T >= threshold) & (ask_ids[:, None] != home_ids)
     count = near @ homes["copies"].to_numpy()
-    rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
-    near, ids = near[np.ix_(rows, columns)], np.concatenate([ask_ids[rows], home_ids[columns]])
-    _, same = np.unique(ids, return_inverse=True)
-    low = ids.copy()
-    while len(low):
-        before = low.copy()
-        left, right = low[: len(rows)], low[len(rows) :]
-        left = np.minimum(left, np.where(near, right, np.iinfo(np.int64).max).min(1))
-        right = np.minimum(right, np.where(near, left[:, None], np.iinfo(np.int64).max).min(0))
-        best = np.full(same.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(best, same, np.concatenate([left, right]))
-        low = best[same]
-        if (low == before).all():
-            break
-    linked = np.concatenate([count[rows], np.zeros(len(columns), np.int64)])
+    ids, low = smallest_linked(near, ask_ids, home_ids)
+    linked = np.concatenate([count[near.any(1)], np.zeros(int(near.any(0).sum()), np.int64)])
     return pd.DataFrame({"id": ids, "linked": linked, "low": low})
 
 

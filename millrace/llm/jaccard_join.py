@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.linking import components
+from millrace.llm.linking import components, smallest_linked
 from millrace.llm.words import shingle_sets, texts
 from millrace.session import stored
 
@@ -141,7 +141,10 @@ def shared_tokens(bucket: pd.DataFrame) -> pd.DataFrame:
 
 
 def compare(pair: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links of the asking documents with the members of one group: a, b."""
+    """Opens one group for the documents whose overlap with its tokens allows a link.
+
+    Returns for every linked document the smallest one it is connected with: a, b.
+    """
     asks, members = pair[pair["asks"]], pair[~pair["asks"]]
     nothing = pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
     if asks.empty or members.empty:
@@ -161,16 +164,7 @@ def compare(pair: pd.DataFrame, percent: int) -> pd.DataFrame:
     either = sizes[open_for][:, None] + members["n"].to_numpy() - overlap
     ids, member_ids = asks["id"].to_numpy()[open_for], members["id"].to_numpy()
     linked = (100 * overlap >= percent * either) & (ids[:, None] != member_ids)
-    # A forest keeps the same documents connected with a row per document at most.
-    low = np.where(linked, member_ids, np.iinfo(np.int64).max)
-    a, b = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
-    edges = [(ids[a], low[a].min(1))]
-    root = dict(zip(ids[a].tolist(), low[a].min(1).tolist()))
-    for j in b:
-        partners = ids[linked[:, j]]
-        bridges = partners[[root[p] != root[partners[0]] for p in partners.tolist()]]
-        edges.append((np.append(bridges, partners[0]), np.full(len(bridges) + 1, member_ids[j])))
-    return pd.DataFrame({"a": np.concatenate([e[0] for e in edges]), "b": np.concatenate([e[1] for e in edges])})
+    return pd.DataFrame(dict(zip("ab", smallest_linked(linked, ids, member_ids))))
 
 
 def _places(sets: list[np.ndarray], columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

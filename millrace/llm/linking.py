@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,22 @@ def components(links: DataFrame) -> DataFrame:
 
 def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.col("b").cast("decimal(38,0)"))).first())
+
+
+def smallest_linked(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids with any link in a matrix of ``left`` by ``right`` ids, and the smallest id each is connected with.
+
+    One pair per linked row and column stands for all links of the matrix.
+    """
+    rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+    linked, ids = linked[np.ix_(rows, columns)], np.concatenate([left[rows], right[columns]])
+    _, same = np.unique(ids, return_inverse=True)
+    low, before, none = ids, None, np.iinfo(np.int64).max
+    while len(low) and (before is None or (low != before).any()):
+        before = low
+        from_right = np.where(linked, low[len(rows) :], none).min(1)
+        from_left = np.where(linked, low[: len(rows), None], none).min(0)
+        best = np.full(same.max() + 1, none)
+        np.minimum.at(best, same, np.minimum(low, np.concatenate([from_right, from_left])))
+        low = best[same]
+    return ids, low
