@@ -50,7 +50,13 @@ def decode_payments(messages: DataFrame, value: str = "value") -> DataFrame:
     every message is parsed and checked once, in code-generated projections.
     """
     names = [name for name, _ in PAYMENT_FIELDS]
-    parsed = messages.select("*", F.explode(F.array(F.try_parse_json(F.col(value)))).alias("_doc"))
+    # The parser ignores text after a document. As an element of an array that
+    # must end in the message's own hash, a message with such text is rejected.
+    mark = F.xxhash64(value).cast("string")
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(',"'), mark, F.lit('"]')))
+    parsed = messages.select("*", F.explode(F.array(framed)).alias("_framed"))
+    whole = F.try_variant_get("_framed", "$[1]", "string") == mark
+    parsed = parsed.withColumn("_doc", F.when(whole, F.variant_get("_framed", "$[0]", "variant"))).drop("_framed")
     extracted = parsed.select(
         "*",
         F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False)).alias("_ok_object"),

@@ -18,15 +18,6 @@ from pyspark.sql.functions import pandas_udf
 # A term is a maximal run of Unicode letters (category L) and numbers (category N).
 TERM_PATTERN = r"[\p{L}\p{N}]+"
 
-# Characters with the Unicode "cased" property that can belong to a term.
-_CASED = r"[[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]&&[\p{L}\p{N}]]"
-
-# Unicode's Final_Sigma condition restricted to one term: a capital sigma that
-# follows a cased letter (modifier letters may sit between) and is not followed
-# by one. Such a sigma lowercases to U+03C2 instead of U+03C3. Spark's lower()
-# maps code point by code point, so this context rule is applied beforehand.
-FINAL_SIGMA = rf"(?<={_CASED}\p{{Lm}}{{0,8}})Σ(?!\p{{Lm}}*{_CASED})"
-
 # Whitespace that separates words: space, tab, LF, CR, form feed, vertical tab.
 WORD_SEPARATORS = "[ \\t\\n\\r\\f\\u000B]+"
 
@@ -35,20 +26,13 @@ WORD_SEPARATORS = "[ \\t\\n\\r\\f\\u000B]+"
 MAX_REGEX_DICTIONARY = 512
 
 
-def with_final_sigma(text: Column) -> Column:
-    """Rewrites word-final capital sigmas so that lower() yields the final form."""
-    return F.when(
-        text.contains("Σ"), F.regexp_replace(text, F.lit(FINAL_SIGMA), F.lit("ς"))
-    ).otherwise(text)
-
-
 def lower_full(text: Column) -> Column:
     """Locale-independent full lowercase mapping, final sigma included.
 
     Spark's lower() already applies the full mapping ('İ' becomes 'i' plus
-    U+0307); only the context-dependent final sigma needs help.
+    U+0307).
     """
-    return F.lower(with_final_sigma(text))
+    return F.lower(text)
 
 
 def terms(text: Column) -> Column:
@@ -57,7 +41,7 @@ def terms(text: Column) -> Column:
     Runs are found on the original text and lowercased afterwards, since
     lowercasing can produce combining marks that would split a run.
     """
-    return F.transform(F.regexp_extract_all(with_final_sigma(text), F.lit(f"({TERM_PATTERN})"), 1), F.lower)
+    return F.transform(F.regexp_extract_all(text, F.lit(f"({TERM_PATTERN})"), 1), F.lower)
 
 
 def words(text: Column) -> Column:
@@ -73,22 +57,10 @@ def characters(text: Column) -> Column:
 def space_words(text: Column) -> Column:
     """Pieces between single spaces, empty pieces dropped, lowercased."""
     return F.transform(
-        F.filter(F.split(text, " ", -1), lambda w: w != F.lit("")), lambda w: F.lower(with_final_sigma_word(w))
+        F.filter(F.split(text, " ", -1), lambda w: w != F.lit("")), lambda w: F.lower(w)
     )
 
 
-def with_final_sigma_word(word: Column) -> Column:
-    """Final-sigma rewrite for a whole word that may contain punctuation.
-
-    Cased letters are looked for inside the word, skipping nothing but
-    modifier letters, as Unicode's Final_Sigma condition does for a string.
-    """
-    cased = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-    ignorable = r"[\p{Lm}\p{Mn}\p{Me}\p{Cf}\p{Sk}'.:·’]"
-    pattern = rf"(?<={cased}{ignorable}{{0,8}})Σ(?!{ignorable}*{cased})"
-    return F.when(word.contains("Σ"), F.regexp_replace(word, F.lit(pattern), F.lit("ς"))).otherwise(word)
-
-
 def _check_dictionary(dictionary: Iterable[str]) -> list[str]:
     words_ = sorted({w for w in dictionary if w}, key=lambda w: (-len(w), w))
     for w in words_:
@@ -115,7 +87,7 @@ def dictionary_terms(text: Column, dictionary: Iterable[str]) -> Column:
     """Terms of ``text`` with Han runs cut by longest match against ``dictionary``."""
     words_ = _check_dictionary(dictionary)
     if len(words_) <= MAX_REGEX_DICTIONARY:
-        pieces = F.regexp_extract_all(with_final_sigma(text), F.lit(dictionary_pattern(words_)), 1)
+        pieces = F.regexp_extract_all(text, F.lit(dictionary_pattern(words_)), 1)
         return F.transform(pieces, F.lower)
     return _large_dictionary_terms(terms(text), words_)
 

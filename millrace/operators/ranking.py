@@ -5,8 +5,7 @@ whole group to one task; with few groups (years) or one hot group (a popular
 author) that task holds a large share of the data. :func:`rank_within_groups`
 instead sorts globally, so range partitioning splits large groups over many
 tasks, and then adds to each row the count of its group's rows that landed
-in earlier partitions. :func:`lead_within_groups` finds each row's successor
-within its group the same way.
+in earlier partitions. The sorted rows are written once and read for both.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import stored
+
 
 def _cols(items: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
@@ -51,10 +52,12 @@ def rank_within_groups(
     """
     group_cols = list(group)
     keys = [*_cols(group_cols), *_cols(order)]
-    tagged = (
+    # Written once: sorting again could cut the partitions at other places.
+    tagged = stored(
         df.orderBy(*keys)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "sorted-groups",
     )
     segments = tagged.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -102,38 +105,3 @@ def top_days(df: DataFrame, ts: str, value: str, k: int = 10, group: str = "year
     daily = df.groupBy(group, F.to_date(F.col(ts)).alias("day")).agg(F.max(value).alias(best))
     ranked = top_k(daily, [group], [F.col(best).desc(), F.col("day").asc()], k)
     return ranked.select(group, "rank", "day", best)
-
-
-def lead_within_groups(df: DataFrame, group: Sequence[str], order: str, value: str, out: str) -> DataFrame:
-    """Adds ``out``: ``value`` of the next row within the group in ``order``, null for the last row.
-
-    Same layout as :func:`rank_within_groups`: a global sort by (group,
-    order) spreads large groups over balanced range partitions, ``lead``
-    runs inside (partition, group) segments, and the last row of a segment
-    whose group continues in a later partition takes that segment's first
-    value. Only the last segment of a partition can continue, so the carried
-    values form a table of at most one row per partition, which is broadcast.
-    ``order`` should be unique within a group.
-    """
-    group_cols = list(group)
-    tagged = (
-        df.orderBy(*[F.col(g) for g in group_cols], F.col(order))
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    segments = tagged.groupBy("_part", *group_cols).agg(F.min_by(F.col(value), F.col("_pos")).alias("_first"))
-    following = Window.partitionBy(*group_cols).orderBy("_part")
-    carried = (
-        segments.withColumn("_carried", F.lead("_first").over(following))
-        .withColumn("_continues", F.lead("_part").over(following).isNotNull())
-        .where(F.col("_continues"))
-        .select("_part", *group_cols, "_carried")
-    )
-    local = Window.partitionBy("_part", *group_cols).orderBy("_pos")
-    stepped = tagged.withColumn(out, F.lead(value).over(local)).withColumn(
-        "_last", F.lead("_pos").over(local).isNull()
-    )
-    joined = _join_segments(stepped, carried, group_cols, ["_carried"])
-    return joined.withColumn(out, F.when(F.col("_last"), F.col("_carried")).otherwise(F.col(out))).drop(
-        "_part", "_pos", "_last", "_carried"
-    )

@@ -69,7 +69,7 @@ def scan_call_range(spark: SparkSession, base: str) -> DataFrame:
     load_calls(call_log(spark, base), path)
     stored = spark.read.parquet(path)
     in_range = records.key_range(stored, SCAN_START, SCAN_STOP)
-    return records.latest_values(records.resolve_cells(in_range))
+    return records.latest_values(records.resolve_cells(in_range)).orderBy("row_key")
 
 
 def retain_versions(spark: SparkSession, base: str) -> DataFrame:

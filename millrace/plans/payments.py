@@ -26,18 +26,16 @@ SALE_DAY = "2015-11-11"
 
 def payment_messages(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base, "payment_messages", spread=True)
+    return read_table(spark, base, "payment_messages")
 
 
-def topic(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
-    """The stored topic ``name`` of ``base`` as a stream.
+def topic(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The topic stored as ``<base>/<name>.parquet``, one file or a folder of files, as a stream.
 
-    With ``spread``, every micro-batch is spread over the session's cores
-    before decoding, for JSON topics stored as a few large files.
+    A file source takes a folder or a pattern, so the name is given as a pattern.
     """
     use_utc(spark)
-    tasks = spark.sparkContext.defaultParallelism if spread else None
-    return messages.topic_stream(spark, base, f"{name}.parquet", spread=tasks)
+    return messages.topic_stream(spark, f"{base}/{name}.parque[t]")
 
 
 def _run(query) -> None:
@@ -98,7 +96,7 @@ def consume_messages(spark: SparkSession, base: str) -> DataFrame:
 def filter_payments_stream(spark: SparkSession, base: str) -> DataFrame:
     """Streams the payment messages of the sale day into a new topic folder and returns it."""
     output, checkpoint = fresh_folder(spark, "sale-day"), fresh_folder(spark, "sale-day-checkpoint")
-    stream = pay_stream.on_sale_day(topic(spark, base, "payment_messages", spread=True), SALE_DAY)
+    stream = pay_stream.on_sale_day(topic(spark, base, "payment_messages"), SALE_DAY)
     _run(messages.to_folder(stream, output, checkpoint).trigger(availableNow=True).start())
     return spark.read.parquet(output)
 
@@ -106,7 +104,7 @@ def filter_payments_stream(spark: SparkSession, base: str) -> DataFrame:
 def sale_day_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     """Streams the running sale-day counters and returns the newest snapshot."""
     output, checkpoint = fresh_folder(spark, "sale-totals"), fresh_folder(spark, "sale-totals-checkpoint")
-    _run(pay_stream.run_sale_day_totals(topic(spark, base, "payment_messages", spread=True), SALE_DAY, output, checkpoint))
+    _run(pay_stream.run_sale_day_totals(topic(spark, base, "payment_messages"), SALE_DAY, output, checkpoint))
     return counters.read_counters(spark, output).where(F.col("name").isin(*pay_stream.SALE_COUNTERS))
 
 

@@ -45,7 +45,7 @@ def yearly_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 def yearly_peak(spark: SparkSession, base: str) -> DataFrame:
     """Each year's highest temperature; among equal ones the earliest time."""
-    best = [(-F.col("temperature")), F.col("ts")]
+    best = [-F.col("temperature").cast("bigint"), F.col("ts")]
     return peak_per_group(readings(spark, base), ["year"], best, ["ts", "temperature"])
 
 

@@ -22,20 +22,14 @@ def topic_stream(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    spread: int | None = None,
 ) -> DataFrame:
-    """A streaming topic from Parquet files in ``folder`` (optionally only names matching ``file_glob``).
-
-    With ``spread``, each micro-batch is redistributed round-robin over that
-    many tasks before any decoding, for topics stored as a few large files.
-    """
+    """A streaming topic from Parquet files in ``folder`` (optionally only names matching ``file_glob``)."""
     reader = spark.readStream.format("parquet").schema(MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(folder)
-    return stream.repartition(spread) if spread else stream
+    return reader.load(folder)
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
@@ -93,16 +87,15 @@ def read_messages(spark: SparkSession, format: str, options: dict[str, str]) ->
 
     ``format`` 'kafka' needs ``servers`` and ``topic`` options (other options
     pass through to the Kafka source); 'parquet' needs ``path`` and accepts
-    ``glob``, ``max_files_per_trigger`` and ``spread``.
+    ``glob`` and ``max_files_per_trigger``.
     """
     opts = dict(options)
     if format == "kafka":
         return kafka_stream(spark, opts.pop("servers"), opts.pop("topic"), **opts)
     if format == "parquet":
         files = opts.get("max_files_per_trigger")
-        spread = opts.get("spread")
         return topic_stream(
-            spark, opts["path"], opts.get("glob"), int(files) if files else None, int(spread) if spread else None
+            spark, opts["path"], opts.get("glob"), int(files) if files else None
         )
     raise ValueError(f"unsupported topic format: {format}")
 

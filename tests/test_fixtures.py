@@ -378,7 +378,7 @@ def test_read_messages_from_folder(spark, tmp_path):
 
     folder = str(tmp_path / "topic")
     messages(spark, PAYMENTS).write.parquet(folder)
-    stream = read_messages(spark, "parquet", {"path": folder, "spread": "4"})
+    stream = read_messages(spark, "parquet", {"path": folder})
     assert stream.isStreaming and stream.columns == ["partition", "offset", "ingest_ts", "value"]
     with pytest.raises(ValueError):
         read_messages(spark, "socket", {})
