@@ -1,19 +1,16 @@
 """Column expressions that split text into characters, words and terms.
 
-Everything here is a built-in Spark expression (Java regular expressions run
-inside whole-stage code generation), except segmentation against a very large
-user dictionary, which uses an Arrow-batched helper.
+Everything here is a built-in Spark expression; Java regular expressions run
+inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 # A term is a maximal run of Unicode letters (category L) and numbers (category N).
 TERM_PATTERN = r"[\p{L}\p{N}]+"
@@ -21,10 +18,6 @@ TERM_PATTERN = r"[\p{L}\p{N}]+"
 # Whitespace that separates words: space, tab, LF, CR, form feed, vertical tab.
 WORD_SEPARATORS = "[ \\t\\n\\r\\f\\u000B]+"
 
-# Dictionaries up to this size are compiled into one regular expression; larger
-# ones are matched by a vectorised helper that looks words up in a set.
-MAX_REGEX_DICTIONARY = 512
-
 
 def lower_full(text: Column) -> Column:
     """Locale-independent full lowercase mapping, final sigma included.
@@ -35,12 +28,15 @@ def lower_full(text: Column) -> Column:
     return F.lower(text)
 
 
-def terms(text: Column) -> Column:
+def terms(text: Column, dictionary: Iterable[str] | None = None) -> Column:
     """Lower-case terms of ``text`` in order of appearance, repeats kept.
 
     Runs are found on the original text and lowercased afterwards, since
-    lowercasing can produce combining marks that would split a run.
+    lowercasing can produce combining marks that would split a run. With a
+    ``dictionary``, runs of Han characters are cut into its words.
     """
+    if dictionary is not None:
+        return dictionary_terms(text, dictionary)
     return F.transform(F.regexp_extract_all(text, F.lit(f"({TERM_PATTERN})"), 1), F.lower)
 
 
@@ -62,59 +58,48 @@ def space_words(text: Column) -> Column:
 
 
 def _check_dictionary(dictionary: Iterable[str]) -> list[str]:
-    words_ = sorted({w for w in dictionary if w}, key=lambda w: (-len(w), w))
+    words_ = sorted({w for w in dictionary if w})
     for w in words_:
         if not regex.fullmatch(r"[\p{Han}&&\p{L}]+", w, flags=regex.V1):
             raise ValueError(f"dictionary words must consist of Han letters only: {w!r}")
     return words_
 
 
+def _prefix_tree(words_: Iterable[str]) -> dict:
+    """Nested dicts by character; the key '' marks the end of a word."""
+    root: dict = {}
+    for word in words_:
+        node = root
+        for char in word:
+            node = node.setdefault(char, {})
+        node[""] = {}
+    return root
+
+
+def _tree_pattern(node: dict) -> str:
+    """Regular expression for the rest of a word below ``node``, longest first."""
+    branches = [char + _tree_pattern(child) for char, child in node.items() if char]
+    if not branches:
+        return ""
+    return f"(?:{'|'.join(branches)})" + ("?" if "" in node else "")
+
+
 def dictionary_pattern(dictionary: Iterable[str]) -> str:
     """Regular expression for forward longest-match segmentation.
 
-    Alternatives are tried in order at each position, so listing dictionary
-    words longest first makes every match the longest word starting there;
-    otherwise a single Han letter, or a run of other letters and numbers.
+    Dictionary words form a prefix tree, so a position is compared with each
+    distinct prefix once, however many words there are. Optional groups are
+    greedy, which makes every match the longest word starting there. Else a
+    single Han letter matches, or a run of other letters and numbers.
     """
-    words_ = _check_dictionary(dictionary)
-    alternatives = [f"\\Q{w}\\E" for w in words_]
-    alternatives.append(r"[\p{IsHan}&&[\p{L}\p{N}]]")
-    alternatives.append(r"[[\p{L}\p{N}]&&[^\p{IsHan}]]+")
-    return "(" + "|".join(alternatives) + ")"
+    alternatives = [
+        _tree_pattern(_prefix_tree(_check_dictionary(dictionary))),
+        r"[\p{IsHan}&&[\p{L}\p{N}]]",
+        r"[[\p{L}\p{N}]&&[^\p{IsHan}]]+",
+    ]
+    return "(" + "|".join(filter(None, alternatives)) + ")"
 
 
 def dictionary_terms(text: Column, dictionary: Iterable[str]) -> Column:
-    """Terms of ``text`` with Han runs cut by longest match against ``dictionary``."""
-    words_ = _check_dictionary(dictionary)
-    if len(words_) <= MAX_REGEX_DICTIONARY:
-        pieces = F.regexp_extract_all(text, F.lit(dictionary_pattern(words_)), 1)
-        return F.transform(pieces, F.lower)
-    return _large_dictionary_terms(terms(text), words_)
-
-
-def _large_dictionary_terms(term_array: Column, words_: list[str]) -> Column:
-    """Arrow-batched helper for dictionaries too large for one regular expression."""
-    vocabulary = frozenset(words_)
-    longest = max(len(w) for w in words_)
-    han_run = regex.compile(r"[\p{Han}&&[\p{L}\p{N}]]+|[^\p{Han}]+", flags=regex.V1)
-
-    def cut(term: str) -> list[str]:
-        out: list[str] = []
-        for piece in han_run.findall(term):
-            if not regex.match(r"\p{Han}", piece):
-                out.append(piece)
-                continue
-            i = 0
-            while i < len(piece):
-                for size in range(min(longest, len(piece) - i), 0, -1):
-                    if size == 1 or piece[i : i + size] in vocabulary:
-                        out.append(piece[i : i + size])
-                        i += size
-                        break
-        return out
-
-    @pandas_udf("array<string>")
-    def segment(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda ts: None if ts is None else [p for t in ts for p in cut(t)])
-
-    return segment(term_array)
+    """Lower-case terms of ``text`` with Han runs cut by longest match against ``dictionary``."""
+    return F.transform(F.regexp_extract_all(text, F.lit(dictionary_pattern(dictionary)), 1), F.lower)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import text as tx
+from millrace.operators.ranking import rank_within_groups
 
 
 def char_count(lines: DataFrame, text: str = "value") -> DataFrame:
@@ -40,24 +41,24 @@ def segment(docs: DataFrame, text: str = "text", dictionary: Iterable[str] | Non
     a Han run without spaces is one term. With a dictionary, Han runs are cut
     by forward longest match against it, falling back to single characters.
     """
-    col = F.col(text)
-    terms = tx.terms(col) if dictionary is None else tx.dictionary_terms(col, dictionary)
-    return docs.withColumn("terms", terms)
+    return docs.withColumn("terms", tx.terms(F.col(text), dictionary))
 
 
-def term_count(lines: DataFrame, text: str = "value") -> DataFrame:
-    """``[term, n]``: occurrences of every lower-case term."""
+def term_count(lines: DataFrame, text: str = "value", dictionary: Iterable[str] | None = None) -> DataFrame:
+    """``[term, n]``: occurrences of every lower-case term; ``dictionary`` as in :func:`segment`."""
     return (
-        lines.select(F.explode(tx.terms(F.col(text))).alias("term"))
+        lines.select(F.explode(tx.terms(F.col(text), dictionary)).alias("term"))
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
-def inverted_index_flat(lines: DataFrame, source: str = "file_name", text: str = "value") -> DataFrame:
-    """``[term, <source>, n]``: occurrences of each term in each source."""
+def inverted_index_flat(
+    lines: DataFrame, source: str = "file_name", text: str = "value", dictionary: Iterable[str] | None = None
+) -> DataFrame:
+    """``[term, <source>, n]``: occurrences of each term in each source; ``dictionary`` as in :func:`segment`."""
     return (
-        lines.select(F.col(source), F.explode(tx.terms(F.col(text))).alias("term"))
+        lines.select(F.col(source), F.explode(tx.terms(F.col(text), dictionary)).alias("term"))
         .groupBy("term", source)
         .agg(F.count(F.lit(1)).alias("n"))
         .select("term", source, "n")
@@ -68,7 +69,7 @@ def inverted_index(lines: DataFrame, source: str = "file_name", text: str = "val
     """``[term, postings]``: per term, ``(source, n)`` entries sorted by source.
 
     The posting list of a term found everywhere holds one entry per source;
-    use :func:`inverted_index_flat` where that is too large for one row.
+    use :func:`inverted_index_blocks` where that is too large for one row.
     """
     flat = inverted_index_flat(lines, source, text)
     return flat.groupBy("term").agg(
@@ -76,10 +77,25 @@ def inverted_index(lines: DataFrame, source: str = "file_name", text: str = "val
     )
 
 
-def term_frequency(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def inverted_index_blocks(flat: DataFrame, source: str = "file_name", block_size: int = 100) -> DataFrame:
+    """``[term, block, postings]`` from :func:`inverted_index_flat`: posting lists over numbered rows.
+
+    Block 1 holds a term's first ``block_size`` entries in order of source,
+    block 2 the next, and so on, so no row grows with the number of sources.
+    """
+    ranked = rank_within_groups(flat, ["term"], [source], rank="_rank")
+    block = F.floor((F.col("_rank") - 1) / block_size).cast("bigint") + 1
+    return ranked.groupBy("term", block.alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(source), F.col("n")))).alias("postings")
+    )
+
+
+def term_frequency(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dictionary: Iterable[str] | None = None
+) -> DataFrame:
     """``[doc_id, term, tf]``: raw occurrences of each term over all rows of a document."""
     return (
-        docs.select(F.col(doc_id).alias("doc_id"), F.explode(tx.terms(F.col(text))).alias("term"))
+        docs.select(F.col(doc_id).alias("doc_id"), F.explode(tx.terms(F.col(text), dictionary)).alias("term"))
         .groupBy("doc_id", "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
@@ -95,7 +111,13 @@ def document_frequency(tf: DataFrame) -> DataFrame:
     return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
-def tf_idf(docs: DataFrame, integer_ratio: bool = False, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def tf_idf(
+    docs: DataFrame,
+    integer_ratio: bool = False,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    dictionary: Iterable[str] | None = None,
+) -> DataFrame:
     """``[doc_id, term, tf, df, weight]`` with ``weight = tf * ln(N / df)``.
 
     N counts document rows (a repeated id counts again), tf merges rows of
@@ -103,8 +125,9 @@ def tf_idf(docs: DataFrame, integer_ratio: bool = False, doc_id: str = "doc_id",
     joins on term, and adaptive execution broadcasts it when it is small or
     splits hot terms when it is not. With ``integer_ratio`` the ratio is
     truncated before the logarithm, as integer division would.
+    ``dictionary`` cuts Han text as in :func:`segment`.
     """
-    tf = term_frequency(docs, doc_id, text)
+    tf = term_frequency(docs, doc_id, text, dictionary)
     df = document_frequency(tf)
     n_docs = corpus_size(docs).scalar()
     ratio = n_docs / F.col("df")

@@ -8,18 +8,24 @@ both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import ingest
 from millrace.operators import text as textops
-from millrace.session import fresh_folder, use_utc
+from millrace.operators.ranking import rank_within_groups
+from millrace.session import fresh_folder, stored, use_utc
 from millrace.sources.lines import read_table
-from millrace.sources.sinks import write_delimited
+from millrace.sources.sinks import delimited_line, write_delimited, write_grouped
 
 # Words of the user dictionary used to cut runs of Han characters.
 USER_DICTIONARY = ["白云", "白云山", "山水", "山水画", "红花", "红花草", "新书", "花鸟", "花鸟画", "天地"]
 
+# Keywords of each ad; they are words of the dictionary.
+ADS = {"gallery": ["山水画", "花鸟画"], "books": ["新书", "天地"], "travel": ["白云山", "红花草"]}
+
 
 def post_lines(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
@@ -102,31 +108,32 @@ def document_vectors(spark: SparkSession, base: str) -> DataFrame:
     return textops.document_vectors(textops.tf_idf(accepted_posts(spark, base)))
 
 
-def run_tfidf_job(lines: DataFrame, output: str) -> dict[str, int]:
-    """Whole TF-IDF job: validate post lines, weight every term, write one line per document.
+def checked_weights(lines: DataFrame, seen: Observation, dictionary: Iterable[str] | None = None) -> DataFrame:
+    """TF-IDF weights of the accepted post lines, as :func:`millrace.operators.text.tf_idf` gives them.
 
-    Written lines are ``doc_id <TAB> term:weight <TAB> term:weight ...``.
-    N, TF and DF come from one pass over the whole corpus. Returns the
-    number of accepted and rejected lines, observed while writing.
+    ``seen`` receives the numbers of lines and of rejected lines when the result is written.
     """
-    from pyspark.sql import Observation
-
-    observation = Observation("posts")
     checked = ingest.ingest_posts(lines)
-    observed = checked.observe(
-        observation,
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.col("reject_reason")).alias("rejected"),
-    )
-    docs = ingest.accepted(observed)
+    observed = checked.observe(seen, F.count(F.lit(1)).alias("lines"), F.count(F.col("reject_reason")).alias("rejected"))
     n_docs = textops.corpus_size(ingest.accepted(checked)).scalar()
-    tf = textops.term_frequency(docs)
-    df = textops.document_frequency(tf)
-    weights = tf.join(df, "term").select("doc_id", "term", (F.col("tf") * F.ln(n_docs / F.col("df"))).alias("weight"))
-    vectors = textops.vector_text(textops.document_vectors(weights))
-    write_delimited(vectors, output)
-    seen = observation.get
-    return {"accepted": seen["lines"] - seen["rejected"], "rejected": seen["rejected"]}
+    tf = textops.term_frequency(ingest.accepted(observed), dictionary=dictionary)
+    df = textops.document_frequency(textops.term_frequency(ingest.accepted(checked), dictionary=dictionary))
+    weight = F.col("tf") * F.ln(n_docs / F.col("df"))
+    return tf.join(df, "term").select("doc_id", "term", "tf", "df", weight.alias("weight"))
+
+
+def run_tfidf_job(lines: DataFrame, output: str, dictionary: Iterable[str] | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """Whole TF-IDF job: validate post lines, weight every term, write one line per document.
+
+    Written lines are ``doc_id <TAB> term:weight <TAB> term:weight ...``. The
+    unrounded weights are stored once and returned with the numbers of
+    accepted and rejected lines.
+    """
+    seen = Observation("posts")
+    weights = stored(checked_weights(lines, seen, dictionary), "term-weights")
+    write_delimited(textops.vector_text(textops.document_vectors(weights)), output)
+    counts = seen.get
+    return weights, {"accepted": counts["lines"] - counts["rejected"], "rejected": counts["rejected"]}
 
 
 def read_tfidf_output(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,6 +152,49 @@ def tfidf_job(spark: SparkSession, base: str) -> DataFrame:
     return read_tfidf_output(spark, output)
 
 
+def tfidf_job_dictionary(spark: SparkSession, base: str) -> DataFrame:
+    """The whole TF-IDF job with Han runs cut by the user dictionary; returns the unrounded weights."""
+    weights, _ = run_tfidf_job(post_lines(spark, base), fresh_folder(spark, "tfidf-dictionary"), USER_DICTIONARY)
+    return weights
+
+
+def run_ad_job(lines: DataFrame, ads: Mapping[str, Sequence[str]], output: str) -> dict[str, int]:
+    """Ranks for each ad the posts that hold its keywords, by the summed TF-IDF weight of those keywords.
+
+    A keyword matches a whole term only. Writes ``rank <TAB> doc_id <TAB>
+    score`` lines in rank order, one folder per ad; returns the numbers of
+    accepted and rejected lines. The keyword filter reaches the term counts, so only
+    keywords are weighted.
+    """
+    seen = Observation("posts")
+    term = F.col("term")
+    keywords = sorted({word for words in ads.values() for word in words})
+    weights = checked_weights(lines, seen, USER_DICTIONARY).where(term.isin(keywords))
+    served = F.filter(F.array(*[F.when(term.isin(list(words)), F.lit(ad)) for ad, words in ads.items()]), F.isnotnull)
+    scores = (
+        weights.select(F.explode(served).alias("ad"), "doc_id", "weight")
+        .groupBy("ad", "doc_id")
+        .agg(F.round(F.sum("weight"), 6).alias("score"))
+    )
+    ranked = rank_within_groups(scores, ["ad"], [F.col("score").desc(), F.col("doc_id").asc()])
+    counts = seen.get
+    write_grouped(ranked, output, "ad", ["rank"], delimited_line(["rank", "doc_id", "score"], "\t"))
+    return {"accepted": counts["lines"] - counts["rejected"], "rejected": counts["rejected"]}
+
+
+def ad_targeting_job(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the ad job into a new folder and returns the written ranks and scores."""
+    output = fresh_folder(spark, "ads")
+    run_ad_job(post_lines(spark, base), ADS, output)
+    fields = F.split("value", "\t")
+    return spark.read.schema("value string, ad string").option("lineSep", "\n").text(output).select(
+        "ad",
+        F.get(fields, 0).cast("bigint").alias("rank"),
+        F.get(fields, 1).alias("doc_id"),
+        F.get(fields, 2).cast("double").alias("score"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Expected results as DuckDB SQL over views named like the input tables.
 # ---------------------------------------------------------------------------
@@ -270,10 +320,53 @@ def _dictionary_sql_pattern(words: list[str]) -> str:
     return "|".join([*ordered, han, other])
 
 
+def dictionary_terms_sql(column: str) -> str:
+    """DuckDB expression for the lower-case terms of ``column``, Han runs cut by the user dictionary."""
+    return (
+        f"list_transform(regexp_extract_all({column}, '{_dictionary_sql_pattern(USER_DICTIONARY)}'), "
+        f"lambda t: lower(replace(regexp_replace(t, '{_FINAL_SIGMA_RE2}', '\\1ς\\2\\3', 'g'), 'İ', 'i' || chr(775))))"
+    )
+
+
 SEGMENT_WITH_DICTIONARY_SQL = f"""
-SELECT file_name, line_no, doc_id,
-       list_transform(regexp_extract_all(text, '{_dictionary_sql_pattern(USER_DICTIONARY)}'),
-                      lambda t: lower(replace(regexp_replace(t, '{_FINAL_SIGMA_RE2}', '\\1ς\\2\\3', 'g'), 'İ', 'i' || chr(775))))
-         AS terms
+SELECT file_name, line_no, doc_id, {dictionary_terms_sql('text')} AS terms
 FROM {_ACCEPTED_POSTS_SQL}
 """
+
+TERM_COUNT_DICTIONARY_SQL = f"""
+SELECT term, count(*) AS n
+FROM (SELECT unnest({dictionary_terms_sql('value')}) AS term FROM post_lines)
+GROUP BY term
+"""
+
+INDEX_BLOCKS_DICTIONARY_SQL = f"""
+WITH flat AS (
+  SELECT term, file_name, count(*) AS n
+  FROM (SELECT file_name, unnest({dictionary_terms_sql('value')}) AS term FROM post_lines)
+  GROUP BY term, file_name
+), numbered AS (
+  SELECT *, 1 + (row_number() OVER (PARTITION BY term ORDER BY file_name) - 1) // 100 AS block FROM flat
+)
+SELECT term, block, list(struct_pack(file_name := file_name, n := n) ORDER BY file_name) AS postings
+FROM numbered GROUP BY term, block
+"""
+
+TFIDF_JOB_DICTIONARY_SQL = f"""
+WITH tf AS (
+  SELECT doc_id, term, count(*) AS tf
+  FROM (SELECT doc_id, unnest({dictionary_terms_sql('text')}) AS term FROM {_ACCEPTED_POSTS_SQL})
+  GROUP BY doc_id, term
+), df AS (SELECT term, count(*) AS df FROM tf GROUP BY term)
+SELECT doc_id, term, tf, df, tf * ln((SELECT n_docs FROM ({CORPUS_SIZE_SQL})) / df) AS weight
+FROM tf JOIN df USING (term)
+"""
+
+AD_TARGETING_JOB_SQL = f"""
+WITH ads(ad, term) AS (
+  VALUES {", ".join(f"('{ad}', '{word}')" for ad, words in ADS.items() for word in words)}
+), scores AS (
+  SELECT ad, doc_id, round(sum(weight), 6) AS score
+  FROM ads JOIN ({TFIDF_JOB_DICTIONARY_SQL}) USING (term) GROUP BY ad, doc_id
+)
+SELECT ad, row_number() OVER (PARTITION BY ad ORDER BY score DESC, doc_id) AS rank, doc_id, score FROM scores
+"""

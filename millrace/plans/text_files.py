@@ -1,17 +1,20 @@
-"""Text-file jobs: read every line of a folder of files, count, write text results.
+"""Text-file jobs: read every line of a set of files, count, write text results.
 
-These are the whole batch jobs: input is a folder (read recursively, exact
-UTF-8, lines split at LF), output is a new folder of text part files; an
-existing output folder makes the job fail instead of being overwritten.
+Input is the ``[file_name, value]`` lines of the files, as
+:func:`millrace.sources.lines.read_lines` and ``read_text_folders`` give them;
+output is a new folder of text part files. An existing output folder makes the
+job fail instead of being overwritten. The jobs that take a dictionary cut runs
+of Han characters into its words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import text as textops
-from millrace.sources.lines import read_lines
 from millrace.sources.sinks import write_delimited
 
 
@@ -19,9 +22,9 @@ def _read_output(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(folder)
 
 
-def run_char_count_job(spark: SparkSession, input_folder: str, output_folder: str) -> None:
+def run_char_count_job(lines: DataFrame, output_folder: str) -> None:
     """Counts every character of every line; writes ``char <TAB> n`` lines."""
-    write_delimited(textops.char_count(read_lines(spark, input_folder)), output_folder)
+    write_delimited(textops.char_count(lines), output_folder)
 
 
 def read_char_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,9 +36,9 @@ def read_char_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_term_count_job(spark: SparkSession, input_folder: str, output_folder: str) -> None:
+def run_term_count_job(lines: DataFrame, output_folder: str, dictionary: Iterable[str] | None = None) -> None:
     """Counts lower-case terms of every line; writes ``term <TAB> n`` lines."""
-    write_delimited(textops.term_count(read_lines(spark, input_folder)), output_folder)
+    write_delimited(textops.term_count(lines, dictionary=dictionary), output_folder)
 
 
 def read_term_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,29 +49,52 @@ def read_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_inverted_index_job(spark: SparkSession, input_folder: str, output_folder: str) -> None:
-    """Builds postings per term; writes ``term <TAB> file:n <TAB> file:n ...`` lines.
+def _entries(postings: str) -> Column:
+    """``file:n`` entries of a posting list, joined by tabs."""
+    return F.array_join(
+        F.transform(postings, lambda p: F.concat(p["file_name"], F.lit(":"), p["n"].cast("string"))), "\t"
+    )
 
-    The file of a line is its base name, and postings are sorted by it.
-    """
-    index = textops.inverted_index(read_lines(spark, input_folder))
 
-    def entry(p):
-        return F.concat(p["file_name"], F.lit(":"), p["n"].cast("string"))
+def _postings(entries: Column) -> Column:
+    """A posting list from its ``file:n`` entries."""
+
+    def posting(p):
+        return F.struct(
+            F.regexp_extract(p, "^(.*):([0-9]+)$", 1).alias("file_name"),
+            F.regexp_extract(p, "^(.*):([0-9]+)$", 2).cast("bigint").alias("n"),
+        )
+
+    return F.transform(entries, posting)
+
 
-    line = F.concat_ws("\t", F.col("term"), F.array_join(F.transform("postings", entry), "\t"))
-    index.select(line.alias("value")).write.mode("errorifexists").text(output_folder)
+def run_inverted_index_job(lines: DataFrame, output_folder: str) -> None:
+    """Builds postings per term, sorted by file; writes ``term <TAB> file:n <TAB> file:n ...`` lines."""
+    write_delimited(textops.inverted_index(lines).select("term", _entries("postings").alias("entries")), output_folder)
 
 
 def read_inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     """``[term, postings]`` from :func:`run_inverted_index_job` output."""
     fields = F.split(F.col("value"), "\t", -1)
+    return _read_output(spark, folder).select(
+        F.get(fields, 0).alias("term"), _postings(F.slice(fields, 2, 1 << 30)).alias("postings")
+    )
 
-    def posting(p):
-        return F.struct(
-            F.regexp_extract(p, "^(.*):([0-9]+)$", 1).alias("file_name"),
-            F.regexp_extract(p, "^(.*):([0-9]+)$", 2).cast("bigint").alias("n"),
-        )
 
-    rows = _read_output(spark, folder)
-    return rows.select(F.get(fields, 0).alias("term"), F.transform(F.slice(fields, 2, 1 << 30), posting).alias("postings"))
+def run_index_blocks_job(lines: DataFrame, output_folder: str, dictionary: Iterable[str] | None = None) -> None:
+    """The inverted index with long posting lists spread over several lines.
+
+    Writes ``term <TAB> block <TAB> file:n <TAB> file:n ...``, 100 files a line.
+    """
+    blocks = textops.inverted_index_blocks(textops.inverted_index_flat(lines, dictionary=dictionary))
+    write_delimited(blocks.select("term", "block", _entries("postings").alias("entries")), output_folder)
+
+
+def read_index_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """``[term, block, postings]`` from :func:`run_index_blocks_job` output."""
+    fields = F.split(F.col("value"), "\t", -1)
+    return _read_output(spark, folder).select(
+        F.get(fields, 0).alias("term"),
+        F.get(fields, 1).cast("bigint").alias("block"),
+        _postings(F.slice(fields, 3, 1 << 30)).alias("postings"),
+    )

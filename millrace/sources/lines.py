@@ -25,6 +25,29 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
+def write_text_folders(lines: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+    """Writes ``[file_name, value]`` lines as text below ``path``, one folder ``file_name=<name>`` each.
+
+    Lines are dealt by (file_name, order), so a large file becomes several
+    part files, whose name order is the line order.
+    """
+    keys = ["file_name", *order]
+    (
+        lines.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .select("file_name", "value")
+        .write.mode("errorifexists")
+        .partitionBy("file_name")
+        .text(path)
+    )
+
+
+def read_text_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Every line written by :func:`write_text_folders`, as ``[file_name, value]``."""
+    lines = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(path)
+    return lines.select("file_name", "value")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored in ``folder`` as ``name.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
