@@ -1,22 +1,28 @@
 """Friendship-graph operators: neighbour sets, degrees and second-degree pairs.
 
-Pairs of neighbours are produced by a self equi-join on the linking node.
-A hub with d friends yields d * (d - 1) pairs, all of which are the result;
-the join lets adaptive execution split such a hub's partition on both sides
-instead of materialising one neighbour array per node.
+A hub with d friends yields d * (d - 1) pairs, all of which are the result.
+They are made block by block, by the same rule for every node, so that no
+task holds or makes all pairs of a hub.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.session import stored
+
+# Neighbours per block when pairs of neighbours are made.
+BLOCK_SIZE = 2000
+
 
 def neighbours(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``[node, neighbour]``: each edge in both directions, duplicates removed."""
-    forward = edges.select(F.col(src).alias("node"), F.col(dst).alias("neighbour"))
-    backward = edges.select(F.col(dst).alias("node"), F.col(src).alias("neighbour"))
-    return forward.unionByName(backward).distinct()
+    forward = F.struct(F.col(src).alias("node"), F.col(dst).alias("neighbour"))
+    backward = F.struct(F.col(dst).alias("node"), F.col(src).alias("neighbour"))
+    return edges.select(F.inline(F.array(forward, backward))).distinct()
 
 
 def node_degrees(nbrs: DataFrame) -> DataFrame:
@@ -24,26 +30,60 @@ def node_degrees(nbrs: DataFrame) -> DataFrame:
     return nbrs.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
 
 
-def second_degree(nbrs: DataFrame) -> DataFrame:
+def neighbour_pairs(nbrs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """``[via, a, b]``: every pair of entries of each node's neighbour set, ``a = b`` included.
+
+    A node's neighbours are dealt into blocks of about ``block_size``, and
+    every pair of blocks is joined on its own key. A task thus makes about
+    ``block_size`` squared pairs per key, and a hub's pairs come from many tasks.
+    """
+    blocks = F.ceil(F.col("degree") / block_size).cast("int")
+    dealt = (
+        nbrs.join(node_degrees(nbrs), "node")
+        .select(F.col("node").alias("via"), "neighbour", blocks.alias("_blocks"))
+        .withColumn("_own", F.pmod(F.xxhash64("neighbour"), F.col("_blocks")).cast("int"))
+        .repartition("via", "neighbour")  # a hub's rows multiply next: spread them first
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    )
+    left = dealt.select("via", F.col("neighbour").alias("a"), F.col("_own").alias("_i"), F.col("_other").alias("_j"))
+    right = dealt.select("via", F.col("neighbour").alias("b"), F.col("_other").alias("_i"), F.col("_own").alias("_j"))
+    return left.join(right, ["via", "_i", "_j"]).select("via", "a", "b")
+
+
+def second_degree(nbrs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``[a, b, via]``: every ordered pair of different neighbours of ``via``.
 
     A pair linked through several nodes appears once per node; direct
     friends are not excluded, and a self-loop puts a node in its own set.
     """
-    left = nbrs.select(F.col("node").alias("via"), F.col("neighbour").alias("a"))
-    right = nbrs.select(F.col("node").alias("via_b"), F.col("neighbour").alias("b"))
-    return left.join(right, (F.col("via") == F.col("via_b")) & (F.col("a") != F.col("b"))).select("a", "b", "via")
+    return neighbour_pairs(nbrs, block_size).where("a <> b").select("a", "b", "via")
 
 
-def mutual_friend_counts(nbrs: DataFrame) -> DataFrame:
+def mutual_friend_counts(nbrs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``[a, b, mutual]``: non-adjacent pairs (a < b) with their number of shared friends.
 
-    Only the half of each node's pairs with a < b is generated, and the count
-    per pair is combined in each task before the shuffle.
+    The count per pair is combined in each task before the shuffle.
     """
-    left = nbrs.select(F.col("node").alias("via"), F.col("neighbour").alias("a"))
-    right = nbrs.select(F.col("node").alias("via_b"), F.col("neighbour").alias("b"))
-    pairs = left.join(right, (F.col("via") == F.col("via_b")) & (F.col("a") < F.col("b")))
+    pairs = neighbour_pairs(nbrs, block_size).where("a < b")
     counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("mutual"))
     adjacent = nbrs.select(F.col("node").alias("a"), F.col("neighbour").alias("b"))
     return counts.join(adjacent, ["a", "b"], "left_anti")
+
+
+def separation_degrees(nbrs: DataFrame, landmarks: Sequence[str]) -> DataFrame:
+    """``[node, landmark, degree]``: friendships in the shortest chain from each node to each landmark.
+
+    Breadth-first: each step joins the nodes reached last with their
+    friends and keeps the new ones. Every step is stored, so that a lost
+    executor repeats one step only. Unlinked pairs have no row.
+    """
+    start = nbrs.where(F.col("node").isin(list(landmarks))).select("node", F.col("node").alias("landmark")).distinct()
+    frontier = stored(start.withColumn("degree", F.lit(0)), "separation")
+    reached = frontier
+    while not frontier.isEmpty():
+        step = frontier.join(nbrs, "node").select(
+            F.col("neighbour").alias("node"), "landmark", (F.col("degree") + 1).alias("degree")
+        )
+        frontier = stored(step.distinct().join(reached, ["node", "landmark"], "left_anti"), "separation")
+        reached = reached.unionByName(frontier)
+    return reached

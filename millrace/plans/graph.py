@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from millrace.operators import graph as graphops
 from millrace.operators import ingest
-from millrace.session import fresh_folder, use_utc
+from millrace.session import fresh_folder, stored, use_utc
 from millrace.sources.lines import read_table
 from millrace.sources.sinks import write_delimited
 
+# Well-known accounts that separation is measured from.
+LANDMARKS = ["hub_alpha", "hub_beta", "hub_gamma"]
+
 
 def edge_lines(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
@@ -46,20 +49,26 @@ def mutual_friend_counts(spark: SparkSession, base: str) -> DataFrame:
     return graphops.mutual_friend_counts(neighbour_pairs(spark, base))
 
 
+def checked_neighbours(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The stored neighbour pairs of raw friendship lines, with accepted and rejected line counts."""
+    observation = Observation("edges")
+    checked = ingest.ingest_edges(lines).observe(
+        observation, F.count(F.lit(1)).alias("lines"), F.count("reject_reason").alias("rejected")
+    )
+    nbrs = stored(graphops.neighbours(ingest.accepted(checked)), "neighbours")
+    seen = observation.get
+    return nbrs, {"accepted": seen["lines"] - seen["rejected"], "rejected": seen["rejected"]}
+
+
 def run_second_degree_job(lines: DataFrame, output: str) -> dict[str, int]:
     """Whole second-degree job: parse friendship lines, write every pair of each node's friends.
 
     Writes ``a <TAB> b`` lines, one per (node, pair), so pairs linked through
     several nodes repeat. Returns accepted and rejected line counts.
     """
-    observation = Observation("edges")
-    checked = ingest.ingest_edges(lines).observe(
-        observation, F.count(F.lit(1)).alias("lines"), F.count("reject_reason").alias("rejected")
-    )
-    pairs = graphops.second_degree(graphops.neighbours(ingest.accepted(checked)))
-    write_delimited(pairs.select("a", "b"), output)
-    seen = observation.get
-    return {"accepted": seen["lines"] - seen["rejected"], "rejected": seen["rejected"]}
+    nbrs, counts = checked_neighbours(lines)
+    write_delimited(graphops.second_degree(nbrs).select("a", "b"), output)
+    return counts
 
 
 def second_degree_job(spark: SparkSession, base: str) -> DataFrame:
@@ -72,6 +81,12 @@ def second_degree_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def separation_degrees_job(spark: SparkSession, base: str) -> DataFrame:
+    """Friendships between every person and each of the well-known accounts, over the shortest chain."""
+    nbrs, _ = checked_neighbours(edge_lines(spark, base))
+    return graphops.separation_degrees(nbrs, LANDMARKS)
+
+
 # Expected results as DuckDB SQL over views named like the input tables.
 
 INGEST_EDGES_SQL = """
@@ -111,3 +126,16 @@ p AS (SELECT x.neighbour AS a, y.neighbour AS b, count(*) AS mutual
 SELECT a, b, mutual FROM p
 WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.node = p.a AND n.neighbour = p.b)
 """
+
+SEPARATION_DEGREES_JOB_SQL = f"""
+WITH RECURSIVE n AS MATERIALIZED ({NEIGHBOURS_SQL}),
+walk(node, landmark, degree) USING KEY (node, landmark) AS (
+  SELECT DISTINCT node, node, 0 FROM n WHERE node IN ({", ".join(f"'{name}'" for name in LANDMARKS)})
+  UNION
+  SELECT n.neighbour, w.landmark, min(w.degree) + 1
+  FROM walk w JOIN n ON n.node = w.node
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.walk r WHERE r.node = n.neighbour AND r.landmark = w.landmark)
+  GROUP BY 1, 2
+)
+SELECT node, landmark, degree FROM walk
+"""
