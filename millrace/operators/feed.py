@@ -1,17 +1,18 @@
 """Social feed: stored posts, follow state, own posts, timelines and inboxes.
 
-Timelines are built fan-out-on-read: each author's newest k posts first (a
-reader can never see more than k of one author), joined to current follows,
-then the newest k per reader. Both top-k steps are limited inside each task
-before their shuffle, so popular authors and busy readers stay bounded.
+Timelines are built fan-out-on-read. Each author's newest k posts form
+levels of 1, 1, 2, 4, 8 ... posts, newest first. Counts per level tell which levels can
+reach a reader's newest k posts, and only those are joined: a follow costs a
+few level rows, not k posts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.ranking import rank_within_groups, top_k
+from millrace.session import stored
 
 POST_COLUMNS = ["post_id", "author_id", "ts", "text"]
 TIMELINE_COLUMNS = ["user_id", "rank", "author_id", "post_id", "ts"]
@@ -58,6 +59,41 @@ def follower_counts(follows: DataFrame) -> DataFrame:
     return follows.groupBy(F.col("followee_id").alias("user_id")).agg(F.count(F.lit(1)).alias("followers"))
 
 
+def influence(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+    """``[account_id, score]``: how much attention reaches each account; scores average 1.
+
+    An account passes its score on in equal shares to those it follows, or to
+    everyone if it follows nobody. Each step applies this once to stored
+    scores, until no score changes by more than ``tolerance`` of itself.
+    """
+    shares = follows.groupBy("user_id").agg((1 / F.count(F.lit(1))).alias("share"))
+    links = stored(follows.join(shares, "user_id"), "follow-links")
+    sides = F.array(
+        F.struct(F.col("user_id").alias("account_id"), F.lit(True).alias("follows")),
+        F.struct(F.col("followee_id").alias("account_id"), F.lit(False).alias("follows")),
+    )
+    accounts = follows.select(F.inline(sides)).groupBy("account_id").agg(F.max("follows").alias("follows"))
+    scores = stored(accounts.select("*", F.lit(0.0).alias("previous"), F.lit(1.0).alias("score")), "influence")
+    while True:
+        state = scores.agg(
+            F.max(F.abs(F.col("score") - F.col("previous")) / F.col("score")).alias("change"),
+            F.avg(F.when(F.col("follows"), 0.0).otherwise(F.col("score"))).alias("idle"),
+        ).first()
+        if state.change is None or state.change <= tolerance:
+            return scores.select("account_id", "score")
+        passed = links.join(scores.select(F.col("account_id").alias("user_id"), "score"), "user_id")
+        received = passed.groupBy(F.col("followee_id").alias("account_id")).agg(
+            F.sum(F.col("score") * F.col("share")).alias("received")
+        )
+        score = 1 - damping + damping * (F.coalesce("received", F.lit(0.0)) + state.idle)
+        scores = stored(
+            scores.join(received, "account_id", "left").select(
+                "account_id", "follows", F.col("score").alias("previous"), score.alias("score")
+            ),
+            "influence",
+        )
+
+
 def own_posts(posts: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """``[author_id, rank, post_id, ts]``: authors' posts, newest first.
 
@@ -71,11 +107,36 @@ def own_posts(posts: DataFrame, users: DataFrame | None = None) -> DataFrame:
     return ranked.select("author_id", "rank", "post_id", "ts")
 
 
+def newest_of_followees(posts: DataFrame, follows: DataFrame, k: int) -> DataFrame:
+    """``[user_id, author_id, post_id, ts]``: at least each user's k newest posts of their followees.
+
+    Levels are taken in order of their oldest post until they hold k posts;
+    a level that is wholly older than these cannot reach the newest k.
+    """
+    newest = top_k(posts.select("author_id", "post_id", "ts"), ["author_id"], newest_first(), k, "_place")
+    levelled = newest.withColumn("_level", F.ceil(F.log2("_place")).cast("int")).drop("_place")
+    levels = levelled.groupBy("author_id", "_level").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_oldest"), F.max("ts").alias("_newest")
+    )
+    offered = follows.select("user_id", F.col("followee_id").alias("author_id")).join(levels, "author_id")
+    reader = Window.partitionBy("user_id")
+    held = offered.withColumn("_held", F.sum("_n").over(reader.orderBy(F.col("_oldest").desc())))
+    since = F.max(F.when(F.col("_held") >= k, F.col("_oldest"))).over(reader)
+    needed = held.withColumn("_since", since).where("_since IS NULL OR _newest >= _since")
+    return needed.select("user_id", "author_id", "_level").join(levelled, ["author_id", "_level"]).drop("_level")
+
+
 def home_timeline(posts: DataFrame, follows: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """``[user_id, rank, author_id, post_id, ts]``: the newest k posts of each user's followees."""
-    per_author = top_k(posts.select("author_id", "post_id", "ts"), ["author_id"], newest_first(), k, "_a").drop("_a")
-    candidates = follows.select("user_id", F.col("followee_id").alias("author_id")).join(per_author, "author_id")
-    return top_k(candidates, ["user_id"], newest_first(), k).select(*TIMELINE_COLUMNS)
+    return top_k(newest_of_followees(posts, follows, k), ["user_id"], newest_first(), k).select(*TIMELINE_COLUMNS)
+
+
+def post_reach(posts: DataFrame, timelines: DataFrame) -> DataFrame:
+    """``posts`` with ``reach``, the number of timelines that hold each post."""
+    held = timelines.groupBy("author_id", "post_id").agg(F.count(F.lit(1)).alias("reach"))
+    return posts.join(held, ["author_id", "post_id"], "left").select(
+        "author_id", "post_id", "ts", "text", F.coalesce("reach", F.lit(0)).alias("reach")
+    )
 
 
 def update_inbox(inbox: DataFrame, new_posts: DataFrame, follows: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -87,8 +148,7 @@ def update_inbox(inbox: DataFrame, new_posts: DataFrame, follows: DataFrame, k:
     changes nothing.
     """
     current = follows.select("user_id", F.col("followee_id").alias("author_id"))
-    per_author = top_k(new_posts.select("author_id", "post_id", "ts"), ["author_id"], newest_first(), k, "_a").drop("_a")
-    arrived = current.join(per_author, "author_id").select("user_id", "author_id", "post_id", "ts")
+    arrived = newest_of_followees(new_posts, follows, k).select("user_id", "author_id", "post_id", "ts")
     kept = inbox.select("user_id", "author_id", "post_id", "ts").join(current, ["user_id", "author_id"], "left_semi")
     merged = kept.unionByName(arrived).groupBy("user_id", "author_id", "post_id").agg(F.max("ts").alias("ts"))
     return top_k(merged, ["user_id"], newest_first(), k).select(*TIMELINE_COLUMNS)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import feed
-from millrace.session import fresh_folder, use_utc
+from millrace.session import fresh_folder, stored, use_utc
 from millrace.sources.lines import read_table
 
-# Posts and follow actions from this time on are the update applied to stored inboxes.
+# Posts and follow actions from this time on are the update applied to stored posts and inboxes.
 INBOX_CUTOFF = "2017-03-01 00:00:00"
 K = feed.DEFAULT_K
 
@@ -24,9 +24,22 @@ def follow_actions(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "follow_actions")
 
 
+def latest_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Newest version of each (author, post) over the whole feed."""
+    return feed.latest_posts(feed_posts(spark, base))
+
+
 def publish_posts(spark: SparkSession, base: str) -> DataFrame:
-    """The stored post table: newest version of each (author, post)."""
-    return feed.publish_posts(None, feed_posts(spark, base))
+    """Stores the posts before the cutoff, then merges the later ones into that table."""
+    rows, cutoff = feed_posts(spark, base), F.to_timestamp(F.lit(INBOX_CUTOFF))
+    table = stored(feed.publish_posts(None, rows.where(F.col("ts") < cutoff)), "posts")
+    return stored(feed.publish_posts(table, rows.where(F.col("ts") >= cutoff)), "posts")
+
+
+def post_reach_job(spark: SparkSession, base: str) -> DataFrame:
+    """The merged post table with the number of home timelines that hold each post."""
+    posts = publish_posts(spark, base)
+    return feed.post_reach(posts, feed.home_timeline(posts, following(spark, base), K))
 
 
 def following(spark: SparkSession, base: str) -> DataFrame:
@@ -44,30 +57,37 @@ def follower_counts(spark: SparkSession, base: str) -> DataFrame:
     return feed.follower_counts(feed.following(follow_actions(spark, base)))
 
 
+def account_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Influence of every account in the current follow network."""
+    return feed.influence(following(spark, base))
+
+
 def own_posts(spark: SparkSession, base: str) -> DataFrame:
     """Every author's posts ranked newest first."""
-    return feed.own_posts(publish_posts(spark, base))
+    return feed.own_posts(latest_posts(spark, base))
 
 
 def home_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Each user's 1,000 newest posts of the accounts they follow."""
-    return feed.home_timeline(publish_posts(spark, base), following(spark, base), K)
+    return feed.home_timeline(latest_posts(spark, base), following(spark, base), K)
 
 
 def update_inbox(spark: SparkSession, base: str) -> DataFrame:
     """Builds inboxes as of the cutoff, stores them, then applies the later posts and follows.
 
+    The update reads the stored inboxes and the rows from the cutoff on only.
+
     The updated inbox is checkpointed before it replaces the stored table, so
     the overwrite never reads the files it is replacing.
     """
     cutoff = F.to_timestamp(F.lit(INBOX_CUTOFF))
-    posts = publish_posts(spark, base)
+    posts = latest_posts(spark, base)
+    arrived = feed.latest_posts(feed_posts(spark, base).where(F.col("ts") >= cutoff))
     actions = follow_actions(spark, base)
     old = feed.home_timeline(posts.where(F.col("ts") < cutoff), feed.following(actions.where(F.col("ts") < cutoff)), K)
     path = fresh_folder(spark, "inbox")
     old.write.mode("errorifexists").parquet(path)
-    stored = spark.read.parquet(path)
-    updated = feed.update_inbox(stored, posts.where(F.col("ts") >= cutoff), feed.following(actions), K).checkpoint()
+    updated = feed.update_inbox(spark.read.parquet(path), arrived, feed.following(actions), K).checkpoint()
     updated.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -131,3 +151,9 @@ SELECT user_id, rank, author_id, post_id, ts FROM (
   FROM merged
 ) WHERE rank <= {K}
 """
+
+POST_REACH_JOB_SQL = f"""
+SELECT p.author_id, p.post_id, p.ts, p.text, count(t.user_id) AS reach
+FROM ({PUBLISH_POSTS_SQL}) p LEFT JOIN ({HOME_TIMELINE_SQL}) t USING (author_id, post_id)
+GROUP BY ALL
+"""
