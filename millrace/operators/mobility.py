@@ -2,11 +2,9 @@
 
 Sightings are bucketed into (day, slot); gaps are measured inside one
 subscriber's (day, slot) group. One subscriber may hold a large share of all
-sightings, so no step routes a whole group to one task: deduplication is an
-aggregation on (imsi, second) that collapses copies before the shuffle; the
-next sighting is looked up in windows of one subscriber-hour, which hold at
-most 3,600 deduplicated sightings; and dwell sums are partial-then-final
-aggregations.
+sightings: deduplication is an aggregation on (imsi, second) that collapses
+copies before the shuffle, which bounds every such group by the seconds of its
+slot, and dwell sums are partial-then-final aggregations.
 """
 
 from __future__ import annotations
@@ -72,23 +70,12 @@ def stay_intervals(df: DataFrame, bounds: Sequence[int] = DEFAULT_BOUNDS) -> Dat
 
     Sightings are deduplicated per (imsi, second) keeping the greatest
     location, then each gap runs to the next sighting in the same
-    (imsi, day, slot), and the last one to the slot end.
-
-    The next sighting is found inside the same subscriber-hour (a window of
-    at most 3,600 rows, since deduplicated sightings are whole seconds); the
-    last sighting of an hour takes the first sighting of the next non-empty
-    hour of the same slot, from a table of one row per subscriber-hour.
+    (imsi, day, slot), and the last one to the slot end. Such a group has at
+    most one row per second of its slot, 86,400 for the longest slot.
     """
-    slotted = time_slot(dedupe_sightings(df), bounds).withColumn("_hour", F.hour("ts"))
-    within_hour = Window.partitionBy("imsi", "day", "_hour").orderBy("ts")
-    stepped = slotted.withColumn("_next", F.lead("ts").over(within_hour))
-    firsts = slotted.groupBy("imsi", "day", "slot", "_hour").agg(F.min("ts").alias("_first"))
-    later_hours = Window.partitionBy("imsi", "day", "slot").orderBy("_hour")
-    carried = firsts.select("imsi", "day", "_hour", F.lead("_first").over(later_hours).alias("_carried"))
-    joined = stepped.join(carried, ["imsi", "day", "_hour"], "left")
-    following = F.coalesce(F.col("_next"), F.col("_carried"), F.col("slot_end"))
+    following = F.coalesce(F.lead("ts").over(Window.partitionBy("imsi", "day", "slot").orderBy("ts")), F.col("slot_end"))
     gap = F.unix_seconds(following) - F.unix_seconds(F.col("ts"))
-    return joined.select("imsi", "ts", "location", "day", "slot", gap.alias("gap_seconds"))
+    return time_slot(dedupe_sightings(df), bounds).select("imsi", "ts", "location", "day", "slot", gap.alias("gap_seconds"))
 
 
 def dwell_time(intervals: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
@@ -104,6 +91,22 @@ def dwell_time(intervals: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) ->
     )
 
 
+def commuter_flows(intervals: DataFrame, home_slot: str, work_slot: str, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """``[home, work, subscribers]``: subscribers per pair of main cells, from :func:`stay_intervals`.
+
+    The main cell of a slot has the most dwell seconds over all days, the
+    smallest location winning ties; it is null without dwell in the slot.
+    """
+    stays = intervals.where((F.col("gap_seconds") <= max_gap_seconds) & F.col("slot").isin(home_slot, work_slot))
+    totals = stays.groupBy("imsi", "slot", "location").agg(F.sum("gap_seconds").alias("seconds"))
+
+    def main_cell(slot: str) -> Column:
+        return F.min(F.when(F.col("slot") == slot, F.struct(-F.col("seconds"), F.col("location"))))["location"]
+
+    cells = totals.groupBy("imsi").agg(main_cell(home_slot).alias("home"), main_cell(work_slot).alias("work"))
+    return cells.groupBy("home", "work").agg(F.count(F.lit(1)).alias("subscribers"))
+
+
 def period_totals(dwell: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """``[imsi, slot, location, minutes, days]`` summed over days in [first_day, last_day]."""
     inside = dwell.where((F.col("day") >= F.to_date(F.lit(first_day))) & (F.col("day") <= F.to_date(F.lit(last_day))))

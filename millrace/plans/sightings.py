@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.time import on_day
 from millrace.operators import aggregates, ingest
 from millrace.operators import mobility
-from millrace.session import fresh_folder, use_utc
+from millrace.session import fresh_folder, stored, use_utc
 from millrace.sources.lines import read_table
 from millrace.sources.sinks import write_delimited
 
@@ -75,22 +75,28 @@ def table_count(spark: SparkSession, base: str) -> DataFrame:
     return aggregates.table_count(spark, "sighting_lines")
 
 
-def run_dwell_time_job(lines: DataFrame, output: str, day: str = ANALYSIS_DAY) -> dict[str, int]:
-    """Whole dwell job for one day: both feeds in, ``imsi|location|slot|minutes`` lines out.
-
-    Rows of other days and malformed rows are counted (as 'out_of_period',
-    'bad_time' and 'missing_field'), not written. A file named neither
-    ``pos*`` nor ``net*`` fails the job.
-    """
+def checked_sightings(lines: DataFrame, in_period: Column) -> tuple[DataFrame, Observation]:
+    """Sightings accepted and ``in_period``, and the counts of lines and of each reason to leave one out."""
     observation = Observation("sightings")
     checked = ingest.ingest_sightings(lines)
-    reason = F.coalesce(F.col("reject_reason"), F.when(~on_day(F.col("ts"), day), F.lit("out_of_period")))
+    reason = F.coalesce(F.col("reject_reason"), F.when(~in_period, F.lit("out_of_period")))
     tagged = checked.withColumn("reject_reason", reason).observe(
         observation,
         F.count(F.lit(1)).alias("lines"),
         *[F.count(F.when(F.col("reject_reason") == r, 1)).alias(r) for r in ("missing_field", "bad_time", "out_of_period")],
     )
-    dwell = mobility.dwell_time(mobility.stay_intervals(ingest.accepted(tagged), BOUNDS))
+    return ingest.accepted(tagged), observation
+
+
+def run_dwell_time_job(lines: DataFrame, output: str, day: str = ANALYSIS_DAY) -> dict[str, int]:
+    """Whole dwell job for one day: both feeds in, ``imsi|location|slot|minutes`` lines out.
+
+    Rows of other days and malformed rows are counted (as 'out_of_period',
+    'bad_time' and 'missing_field'), not written. A file named neither
+    ``pos*`` nor ``net*`` fails the job.
+    """
+    checked, observation = checked_sightings(lines, on_day(F.col("ts"), day))
+    dwell = mobility.dwell_time(mobility.stay_intervals(checked, BOUNDS))
     write_delimited(dwell.select("imsi", "location", "slot", "minutes"), output, sep="|")
     return dict(observation.get)
 
@@ -109,6 +115,23 @@ def dwell_time_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def run_commuter_flows_job(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Subscribers per pair of main night and working-hours cell over the month, with the line counts.
+
+    A file named neither ``pos*`` nor ``net*`` fails the job.
+    """
+    in_month = F.to_date("ts").between(MONTH_FIRST_DAY, MONTH_LAST_DAY)
+    checked, observation = checked_sightings(lines, in_month)
+    flows = stored(mobility.commuter_flows(mobility.stay_intervals(checked, BOUNDS), "00-09", "09-17"), "commuter-flows")
+    return flows, dict(observation.get)
+
+
+def commuter_flows_job(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the monthly movement job and returns its flows."""
+    flows, _ = run_commuter_flows_job(sighting_lines(spark, base))
+    return flows
+
+
 # Expected results as DuckDB SQL over views named like the input tables.
 
 _PADDED = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -197,3 +220,19 @@ SELECT imsi, slot, location, minutes FROM ({DWELL_TIME_SQL}) WHERE day = DATE '{
 """
 
 TABLE_COUNT_SQL = "SELECT count(*) AS n FROM sighting_lines"
+
+COMMUTER_FLOWS_JOB_SQL = f"""
+WITH totals AS (
+  SELECT imsi, slot, location, sum(gap_seconds) AS seconds
+  FROM ({STAY_INTERVALS_SQL})
+  WHERE gap_seconds <= {mobility.MAX_GAP_SECONDS} AND day BETWEEN DATE '{MONTH_FIRST_DAY}' AND DATE '{MONTH_LAST_DAY}'
+  GROUP BY 1, 2, 3
+), main AS (
+  SELECT imsi, slot, location FROM totals
+  QUALIFY row_number() OVER (PARTITION BY imsi, slot ORDER BY seconds DESC, location) = 1
+), cells AS (
+  SELECT imsi, max(location) FILTER (slot = '00-09') AS home, max(location) FILTER (slot = '09-17') AS work
+  FROM main WHERE slot IN ('00-09', '09-17') GROUP BY imsi
+)
+SELECT home, work, count(*) AS subscribers FROM cells GROUP BY 1, 2
+"""
