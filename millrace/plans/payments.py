@@ -8,13 +8,14 @@ with an ``availableNow`` trigger; the result is read back from the sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.payments import encode_payment
 from millrace.functions.time import on_day
 from millrace.operators import ingest
-from millrace.session import fresh_folder, use_utc
+from millrace.operators.ranking import rank_within_groups, top_k
+from millrace.session import fresh_folder, stored, use_utc
 from millrace.sources import counters, messages
 from millrace.sources.lines import read_table
 from millrace.streaming import payments as pay_stream
@@ -76,6 +77,52 @@ def sales_by_shop(spark: SparkSession, base: str) -> DataFrame:
     return sale_totals(payments, ["shop_id"])
 
 
+def sales_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and price totals per hour of order creation on the sale day."""
+    payments = decoded_payments(spark, base).where(on_day(F.col("create_order_time"), SALE_DAY))
+    totals = sale_totals(payments, [F.hour("create_order_time").alias("hour")])
+    return totals.withColumn("users", F.col("orders"))
+
+
+def shop_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Every shop ranked by what was paid on the sale day, equal totals by shop id."""
+    order = [F.col("paid_total").desc(), F.col("shop_id").asc_nulls_last()]
+    return rank_within_groups(sales_by_shop(spark, base), [], order).select("rank", "shop_id", "paid_total")
+
+
+def run_shop_settlement(topic_rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Settles every order once: ``[shop_id, day, orders, items, paid_total]`` and what was left out.
+
+    Of an order's messages the one that arrived first counts. The counts name
+    all ``messages``, the ``undecodable`` ones, those ``without_order`` id
+    and the dropped ``replays``.
+    """
+    read, kept = Observation("messages"), Observation("orders")
+    unnamed = F.col("reject_reason").isNull() & (F.coalesce("order_id", F.lit("")) == "")
+    checked = ingest.ingest_payments(topic_rows, carry=["ingest_ts"]).observe(
+        read,
+        F.count(F.lit(1)).alias("messages"),
+        F.count("reject_reason").alias("undecodable"),
+        F.count(F.when(unnamed, 1)).alias("without_order"),
+    )
+    arrival = F.struct("ingest_ts", "partition", "offset")
+    values = F.struct("shop_id", F.to_date("create_order_time").alias("day"), "num", "pay_price")
+    first = ingest.accepted(checked).where("order_id <> ''").groupBy("order_id").agg(F.min_by(values, arrival).alias("order"))
+    totals = first.observe(kept, F.count(F.lit(1)).alias("orders")).groupBy("order.shop_id", "order.day").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order.num").alias("items"), F.sum("order.pay_price").alias("paid_total")
+    )
+    settled = stored(totals, "settlement")
+    counts = dict(read.get)
+    counts["replays"] = counts["messages"] - counts["undecodable"] - counts["without_order"] - kept.get["orders"]
+    return settled, counts
+
+
+def shop_settlement_job(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, items and payments per shop and day, every order counted once."""
+    settled, _ = run_shop_settlement(payment_messages(spark, base))
+    return settled
+
+
 def publish_payment_messages(spark: SparkSession, base: str) -> DataFrame:
     """Encodes every decoded payment as JSON and publishes it to a message folder."""
     payments = decoded_payments(spark, base)
@@ -123,6 +170,14 @@ def running_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     return counters.read_latest_rows(spark, output, ["word"])
 
 
+def trending_words_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Streams hourly word counts over the sentence topic and returns each hour's ten most used words."""
+    output, checkpoint = fresh_folder(spark, "hourly-words"), fresh_folder(spark, "hourly-words-checkpoint")
+    _run(word_stream.run_hourly_word_count(topic(spark, base, "sentence_messages"), output, checkpoint))
+    counts = counters.read_latest_rows(spark, output, ["hour", "word"])
+    return top_k(counts, ["hour"], [F.col("n").desc(), F.col("word").asc()], 10).select("hour", "rank", "word", "n")
+
+
 # Expected results as DuckDB SQL over views named like the input tables.
 
 _US_DATE = "[A-Za-z]{3} [0-9]{1,2}, [0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AaPp][Mm]"
@@ -228,3 +283,33 @@ WHERE w <> ''
 """
 
 RUNNING_WORD_COUNT_STREAM_SQL = f"SELECT word, count(*) AS n FROM ({SPLIT_WORDS_STREAM_SQL}) GROUP BY word"
+
+TRENDING_WORDS_STREAM_SQL = f"""
+WITH counts AS (
+  SELECT date_trunc('hour', ingest_ts) AS hour, word, count(*) AS n
+  FROM ({SPLIT_WORDS_STREAM_SQL}) JOIN sentence_messages USING (partition, "offset")
+  GROUP BY 1, 2
+), ranked AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY n DESC, word) AS rank FROM counts)
+SELECT hour, rank, word, n FROM ranked WHERE rank <= 10
+"""
+
+SALES_BY_HOUR_SQL = f"""
+SELECT hour(create_order_time) AS hour, count(*) AS orders, sum(product_price) AS list_total,
+       sum(promotion_price) AS promo_total, sum(pay_price) AS paid_total, count(*) AS users
+FROM {_SALE_DAY_ROWS} GROUP BY 1
+"""
+
+SHOP_RANK_SQL = f"""
+SELECT row_number() OVER (ORDER BY paid_total DESC, shop_id NULLS LAST) AS rank, shop_id, paid_total
+FROM ({SALES_BY_SHOP_SQL})
+"""
+
+SHOP_SETTLEMENT_JOB_SQL = f"""
+WITH arrivals AS (
+  SELECT p.*, row_number() OVER (PARTITION BY order_id ORDER BY m.ingest_ts, p.partition, p."offset") AS place
+  FROM ({INGEST_PAYMENTS_SQL}) p JOIN payment_messages m ON m.partition = p.partition AND m."offset" = p."offset"
+  WHERE reject_reason IS NULL AND order_id <> ''
+)
+SELECT shop_id, CAST(create_order_time AS DATE) AS day, count(*) AS orders, sum(num) AS items, sum(pay_price) AS paid_total
+FROM arrivals WHERE place = 1 GROUP BY 1, 2
+"""

@@ -38,3 +38,19 @@ def run_running_word_count(messages: DataFrame, output: str, checkpoint: str, tr
         .foreachBatch(changes_writer(output))
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def run_hourly_word_count(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Starts counts per word and hour of arrival, written like :func:`run_running_word_count`'s.
+
+    No watermark: a message counts in its hour however late it is read.
+    """
+    words = messages.select(F.date_trunc("hour", "ingest_ts").alias("hour"), F.explode(space_words(F.col("value"))).alias("word"))
+    writer = (
+        words.groupBy("hour", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(changes_writer(output))
+    )
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

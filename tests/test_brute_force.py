@@ -58,15 +58,20 @@ def test_dictionary_segmentation_matches_python(spark, folder):
         assert r.terms == python_dictionary_terms(r.text, textplans.USER_DICTIONARY), r.text
 
 
-def test_large_dictionary_path_agrees_with_regex_path(spark, folder):
-    posts = ingest.accepted(ingest.ingest_posts(read_table(spark, folder, "post_lines"))).limit(200)
-    # Padding words made up for the test push the dictionary past the regex size limit.
-    padded = textplans.USER_DICTIONARY + [chr(0x4E00 + i) + chr(0x4E00 + i + 1) + "丁" for i in range(600)]
-    small = {r.line_no: r.terms for r in textops.segment(posts, dictionary=textplans.USER_DICTIONARY).collect()}
-    large = textops.segment(posts, dictionary=padded).collect()
-    for r in large:
+def test_large_dictionary_matches_python(spark, folder):
+    posts = ingest.accepted(ingest.ingest_posts(read_table(spark, folder, "post_lines")))
+    # Padding words made up for the test: 10,000 of them, in families that share prefixes.
+    padded = textplans.USER_DICTIONARY + [chr(0x4E00 + i) + chr(0x4E00 + i + j) + "丁" for i in range(2000) for j in range(5)]
+    got = textops.segment(posts, dictionary=padded)
+    assert "EvalPython" not in got._jdf.queryExecution().executedPlan().toString()
+    for r in got.collect():
         assert r.terms == python_dictionary_terms(r.text, padded)
-        assert small[r.line_no] is not None
+
+
+def test_longest_match_steps_back_to_a_shorter_word(spark):
+    words = ["天地人和", "天地", "人"]
+    rows = spark.createDataFrame([("天地人天地人和天",)], "text string")
+    assert textops.segment(rows, dictionary=words).first().terms == ["天地", "人", "天地人和", "天"]
 
 
 def _format(weight: float) -> str:

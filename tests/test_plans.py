@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from millrace.operators import graph
+from millrace.operators.feed import latest_posts
 from millrace.operators.ranking import rank_within_groups
-from millrace.plans import calls, sightings, text, traffic
+from millrace.plans import calls, feed, sightings, text, traffic
 
 
 def plan_text(df) -> str:
@@ -72,8 +74,28 @@ def test_no_python_evaluation(spark, folder, job):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
-def test_gaps_use_bounded_subscriber_hour_windows(spark, folder):
+def test_gaps_use_one_window_per_subscriber_day_and_slot(spark, folder):
     plan = plan_text(sightings.stay_intervals(spark, folder))
-    assert "Window [lead(ts" in plan
-    windows = [line for line in plan.splitlines() if "Window [lead(ts" in line]
-    assert windows and all("_hour" in line for line in windows)
+    assert plan.count("Window [lead(ts") == 1 and "Join" not in plan
+
+
+def test_late_posts_are_filtered_at_the_scan(spark, folder):
+    late = feed.feed_posts(spark, folder).where(F.col("ts") >= F.to_timestamp(F.lit(feed.INBOX_CUTOFF)))
+    assert "GreaterThanOrEqual(ts," in plan_text(latest_posts(late))
+
+
+def test_hub_pairs_come_from_many_tasks(spark):
+    # A hub with 300 friends and 50 people with two friends each.
+    hub = spark.range(300).select(F.lit("hub").alias("src"), F.format_string("f%d", "id").alias("dst"))
+    others = spark.range(100).select(F.format_string("p%d", F.floor(F.col("id") / 2)).alias("src"), F.format_string("q%d", "id").alias("dst"))
+    nbrs = graph.neighbours(hub.unionByName(others))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = graph.second_degree(nbrs, block_size=50).withColumn("task", F.spark_partition_id())
+        rows = pairs.where("via = 'hub'").groupBy("task").count().collect()
+        assert len(rows) > 4 and sum(r["count"] for r in rows) == 300 * 299
+        assert pairs.select("a", "b", "via").distinct().count() == 300 * 299 + 50 * 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
