@@ -59,12 +59,14 @@ def follower_counts(follows: DataFrame) -> DataFrame:
     return follows.groupBy(F.col("followee_id").alias("user_id")).agg(F.count(F.lit(1)).alias("followers"))
 
 
-def influence(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+def influence(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """``[account_id, score]``: how much attention reaches each account; scores average 1.
 
     An account passes its score on in equal shares to those it follows, or to
     everyone if it follows nobody. Each step applies this once to stored
-    scores, until no score changes by more than ``tolerance`` of itself.
+    scores, until no score changes by more than ``tolerance`` of itself. Changes
+    shrink by at least ``damping`` a step overall, so the sum of all later ones
+    is below about six times ``tolerance``.
     """
     shares = follows.groupBy("user_id").agg((1 / F.count(F.lit(1))).alias("share"))
     links = stored(follows.join(shares, "user_id"), "follow-links")
