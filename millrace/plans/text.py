@@ -111,13 +111,13 @@ def document_vectors(spark: SparkSession, base: str) -> DataFrame:
 def checked_weights(lines: DataFrame, seen: Observation, dictionary: Iterable[str] | None = None) -> DataFrame:
     """TF-IDF weights of the accepted post lines, as :func:`millrace.operators.text.tf_idf` gives them.
 
-    ``seen`` receives the numbers of lines and of rejected lines when the result is written.
+    Term counts are stored once. ``seen`` receives the numbers of lines and of rejected lines meanwhile.
     """
     checked = ingest.ingest_posts(lines)
     observed = checked.observe(seen, F.count(F.lit(1)).alias("lines"), F.count(F.col("reject_reason")).alias("rejected"))
     n_docs = textops.corpus_size(ingest.accepted(checked)).scalar()
-    tf = textops.term_frequency(ingest.accepted(observed), dictionary=dictionary)
-    df = textops.document_frequency(textops.term_frequency(ingest.accepted(checked), dictionary=dictionary))
+    tf = stored(textops.term_frequency(ingest.accepted(observed), dictionary=dictionary), "term-counts")
+    df = textops.document_frequency(tf)
     weight = F.col("tf") * F.ln(n_docs / F.col("df"))
     return tf.join(df, "term").select("doc_id", "term", "tf", "df", weight.alias("weight"))
 
@@ -125,12 +125,11 @@ def checked_weights(lines: DataFrame, seen: Observation, dictionary: Iterable[st
 def run_tfidf_job(lines: DataFrame, output: str, dictionary: Iterable[str] | None = None) -> tuple[DataFrame, dict[str, int]]:
     """Whole TF-IDF job: validate post lines, weight every term, write one line per document.
 
-    Written lines are ``doc_id <TAB> term:weight <TAB> term:weight ...``. The
-    unrounded weights are stored once and returned with the numbers of
-    accepted and rejected lines.
+    Written lines are ``doc_id <TAB> term:weight <TAB> term:weight ...``.
+    Returns the unrounded weights and the numbers of accepted and rejected lines.
     """
     seen = Observation("posts")
-    weights = stored(checked_weights(lines, seen, dictionary), "term-weights")
+    weights = checked_weights(lines, seen, dictionary)
     write_delimited(textops.vector_text(textops.document_vectors(weights)), output)
     counts = seen.get
     return weights, {"accepted": counts["lines"] - counts["rejected"], "rejected": counts["rejected"]}
@@ -163,8 +162,8 @@ def run_ad_job(lines: DataFrame, ads: Mapping[str, Sequence[str]], output: str)
 
     A keyword matches a whole term only. Writes ``rank <TAB> doc_id <TAB>
     score`` lines in rank order, one folder per ad; returns the numbers of
-    accepted and rejected lines. The keyword filter reaches the term counts, so only
-    keywords are weighted.
+    accepted and rejected lines. The keyword filter reaches the scan of the stored
+    term counts, so only keywords are weighted.
     """
     seen = Observation("posts")
     term = F.col("term")
