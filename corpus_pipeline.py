@@ -3,7 +3,9 @@
 Toxic documents go, then exact and near copies; the sources are mixed to target
 weights, and the mix is packed into training sequences. Every stage takes the
 session, the documents and the folder of tables, and returns documents with all
-their columns; the last returns the packed pieces.
+their columns, whatever else these are named; the last returns the packed pieces.
+Ids must be unique and not null. Null texts count as empty, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,7 +21,10 @@ from millrace.session import stored
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity score below 0.3."""
     network = toxicity.train(docs, table(spark, folder, "labels").filter(~held_out()))
-    return toxicity.score(docs, network, cut=0.3, score_col="_toxicity").filter("_toxicity < 0.3").drop("_toxicity")
+    name = "toxicity"
+    while name in {column.lower() for column in docs.columns}:
+        name += "_"
+    return toxicity.score(docs, network, cut=0.3, score_col=name).filter(F.col(name) < 0.3).drop(name)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Whole documents, left out or repeated so that their sources come near their targets."""
     sized = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "document-words")
     mixed = mixing.mix(sized, (5.0, 2.0, 1.0), total_share=1.5, most=2.0)
-    repeats = mixed.filter("repeats > 0").select("doc_id", F.sequence(F.lit(1), "repeats").alias("_repeat"))
-    return docs.join(repeats, "doc_id").withColumn("_repeat", F.explode("_repeat")).select(*docs.columns)
+    repeats = mixed.filter("repeats > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "repeats"))).select("doc_id")
+    return docs.join(repeats, "doc_id").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
