@@ -1,8 +1,8 @@
 """Cross-entropy difference between a target and a background language model.
 
-Both are n-gram models over the same vocabulary, the 256 byte values of UTF-8,
-with the same order. A document is close to the target when the target model
-loses less on its bytes than the background model does.
+Both models give chances to runs of one to three words, over one vocabulary: all
+runs of either table. A document is close to the target when the target model
+loses less on its runs than the background model does.
 """
 
 from __future__ import annotations
@@ -11,99 +11,156 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.words import Texts, texts
+from millrace.llm.words import run_hashes, texts
+from millrace.session import stored
 
 ORDER = 3
-CODES = 256**ORDER
+PART_BYTES = 1 << 23  # text that a task counts at once, and text for each part of the vocabulary
+HASH_BITS = 56  # among ten billion runs, one in ten million shares its hash with another
 
 
-def gram_codes(part: Texts) -> np.ndarray:
-    """For each byte, that byte and the two before it as one number; 0 stands before a text."""
-    code = part.data.astype(np.int32)
-    starts = part.offsets[:-1][np.diff(part.offsets) > 0]
-    for back in range(1, ORDER):
-        earlier = np.zeros(len(code), np.int32)
-        earlier[back:] = part.data[:-back] if back < len(code) else 0
-        for j in range(back):
-            at = starts + j
-            earlier[at[at < len(code)]] = 0
-        code |= earlier << (8 * back)
-    return code
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed values, with the first bytes of all before the second bytes of all."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def gram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """How often each n-gram occurs in all texts: code, n. Tasks add up their own first."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CODES, np.int64)
-        for batch in batches:
-            for part in texts(batch.column(0)):
-                codes, n = np.unique(gram_codes(part), return_counts=True)
-                total[codes] += n
-        codes = np.flatnonzero(total)
-        for low in range(0, len(codes), 100_000):
-            some = codes[low : low + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(total[some])], ["code", "n"])
-
-    return docs.select(text_col).mapInArrow(run, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def _dense(counts: DataFrame) -> np.ndarray:
-    """Counts by code; at most 256 ** 3 rows whatever the size of the corpus."""
-    rows = counts.toArrow()
-    out = np.zeros(CODES, np.float32)
-    out[rows["code"].to_numpy()] = rows["n"].to_numpy()
-    return out.reshape(-1, 256)
+def _unpack(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
-def loss_differences(target: DataFrame, background: DataFrame, *, strength: float = 20.0) -> np.ndarray:
-    """Target loss minus background loss, in nats, of every n-gram's last byte.
+def _counted(rows: DataFrame, parts: int, *, target: bool) -> DataFrame:
+    """The runs of each chunk of about ``PART_BYTES`` of text, a row per part of the vocabulary.
 
-    The background's chances of a byte after its context are smoothed with those
-    after shorter contexts; the target's are smoothed with the background's, so a
-    context that the target never shows makes no difference. ``strength`` is the
-    weight of a smoothing distribution in observations.
+    ``grams`` are the steps between sorted hashes, ``counts`` how often each
+    occurs, and ``places`` the chunk's texts it occurs in. One more row per chunk,
+    in a part below 0 of its own, lists the ids and the numbers of words.
     """
-    seen = _dense(background)
-    once = seen.sum(0, dtype=np.float64)
-    chance = ((once + 1) / (once.sum() + 256)).astype(np.float32)[None]
-    for order in range(1, ORDER):
-        counts = seen.reshape(-1, 256**order, 256).sum(0) if order < ORDER - 1 else seen
-        chance = np.tile(chance, (256, 1)) * np.float32(strength) + counts
-        chance /= counts.sum(1, keepdims=True) + np.float32(strength)
-    del seen, counts
-    own = _dense(target)
-    whole = own.sum(1, keepdims=True) + strength
-    out = np.zeros(CODES, np.float16).reshape(-1, 256)
-    for low in range(0, len(own), 4096):
-        part = slice(low, low + 4096)
-        out[part] = -np.log((own[part] + strength * chance[part]) / whole[part] / chance[part])
-    return out.ravel()
-
-
-def score(docs: DataFrame, differences: np.ndarray, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id, ``tokens`` (bytes) and ``loss_difference``, the mean over all tokens.
-
-    Negative scores are closer to the target than to the background. Null and
-    empty texts have no tokens and a difference of 0.
-    """
-    rows = docs.select(id_col, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast(differences)
+    kind = rows.schema[0].dataType.simpleString()
+    limit, edges = PART_BYTES, np.array([(i << HASH_BITS) // parts for i in range(parts + 1)], np.uint64)
+
+    def split(chunk: int, ids: list, words: list, places: list, grams: list) -> list[dict]:
+        gram = np.concatenate(grams)
+        order = np.argsort(gram)
+        gram, place = gram[order], np.concatenate(places)[order].astype(np.uint32)
+        first = np.flatnonzero(np.diff(gram, prepend=~gram[:1]))
+        ends = np.append(first, len(gram))
+        gram, counts = gram[first], np.diff(ends).astype(np.uint32)
+        cuts = np.searchsorted(gram, edges)
+        out = [] if target else [{"part": -1 - chunk, "chunk": chunk, "ids": ids, "words": np.concatenate(words)}]
+        for part in np.flatnonzero(np.diff(cuts)):
+            low, high = cuts[part], cuts[part + 1]
+            row = {"part": part, "chunk": chunk, "distinct": high - low, "total": ends[high] - ends[low], "target": target}
+            row |= {"grams": _pack(np.diff(gram[low:high], prepend=edges[part])), "counts": _pack(counts[low:high])}
+            out.append(row if target else row | {"places": _pack(place[ends[low] : ends[high]])})
+        return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
+        chunk, size, held, schema = TaskContext.get().partitionId() << 32, 0, ([], [], [], []), None
         for batch in batches:
-            tokens, losses = [np.zeros(0, np.int64)], [np.zeros(0)]
+            schema = _schema(batch.schema.field(0).type)
             for part in texts(batch.column(1)):
-                total = np.concatenate([[0.0], np.cumsum(table[gram_codes(part)], dtype=np.float64)])
-                size = np.diff(part.offsets)
-                tokens.append(size)
-                losses.append((total[part.offsets[1:]] - total[part.offsets[:-1]]) / np.maximum(size, 1))
-            columns = [batch.column(0), pa.array(np.concatenate(tokens)), pa.array(np.concatenate(losses))]
-            yield pa.RecordBatch.from_arrays(columns, [id_col, "tokens", "loss_difference"])
-
-    kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{id_col}` {kind}, tokens long, loss_difference double")
+                count = len(part.offsets) - 1
+                runs = run_hashes(part, ORDER)
+                for rows, hashes in runs:
+                    held[2].append(rows + len(held[0]))
+                    held[3].append(hashes >> np.uint64(64 - HASH_BITS))
+                held[0].extend(batch.column(0).slice(part.first, count).to_pylist())
+                held[1].append(np.bincount(runs[0][0], minlength=count))
+                size += len(part.data)
+                if size >= limit:
+                    yield pa.RecordBatch.from_pylist(split(chunk, *held), schema)
+                    chunk, size, held = chunk + 1, 0, ([], [], [], [])
+        if held[0]:
+            yield pa.RecordBatch.from_pylist(split(chunk, *held), schema)
+
+    columns = f"part long, chunk long, distinct long, total long, ids array<{kind}>, words array<long>, target boolean"
+    return rows.mapInArrow(run, f"{columns}, grams binary, counts binary, places binary")
+
+
+def _schema(kind: pa.DataType) -> pa.Schema:
+    numbers = [(name, pa.int64()) for name in ("part", "chunk", "distinct", "total")]
+    lists = [("ids", pa.list_(kind)), ("words", pa.list_(pa.int64())), ("target", pa.bool_())]
+    return pa.schema([*numbers, *lists, *((name, pa.binary()) for name in ("grams", "counts", "places"))])
+
+
+def _compared(counted: DataFrame, flat: tuple[float, float]) -> DataFrame:
+    """Adds up the counts of each part of the vocabulary, and every text's losses on it.
+
+    The losses leave out what is the same for all runs. A row without a chunk has
+    the part's number of different runs, and of all runs in either table.
+    """
+    kind = counted.schema["ids"].dataType.simpleString()
+
+    def compare(group: pa.Table) -> pa.Table:
+        names = group.schema.field("ids").type.value_type
+        schema = [("chunk", pa.int64()), ("ids", pa.list_(names)), ("words", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))]
+        schema = pa.schema([*schema, ("losses", pa.list_(pa.float32())), *((n, pa.int64()) for n in ("known", "own", "seen"))])
+        rows = group.to_pylist()
+        if rows[0]["part"] < 0:
+            return pa.Table.from_pylist([{k: r[k] for k in ("chunk", "ids", "words")} for r in rows], schema)
+        grams = np.concatenate([np.cumsum(_unpack(r["grams"], r["distinct"], np.uint64)) for r in rows])
+        known, gram = np.unique(grams, return_inverse=True)
+        ends = np.cumsum([0, *(r["distinct"] for r in rows)])
+        counts = [_unpack(r["counts"], r["distinct"], np.uint32) for r in rows]
+        both = np.zeros((2, len(known)))
+        for row, low, high, count in zip(rows, ends, ends[1:], counts):
+            both[0 if row["target"] else 1, gram[low:high]] += count  # a row has each run once
+        loss = np.log(both[1] + flat[1]) - np.log(both[0] + flat[0])
+        out = [{"known": len(known), "own": int(both[0].sum()), "seen": int(both[1].sum())}]
+        for row, low, high, count in zip(rows, ends, ends[1:], counts):
+            if not row["target"]:
+                place = _unpack(row["places"], row["total"], np.uint32)
+                total = np.bincount(place, np.repeat(loss[gram[low:high]], count))
+                used = np.flatnonzero(np.bincount(place))
+                out.append({"chunk": row["chunk"], "places": used, "losses": total[used].astype(np.float32)})
+        return pa.Table.from_pylist(out, schema)
+
+    columns = f"chunk long, ids {kind}, words array<long>, places array<int>, losses array<float>"
+    return counted.groupBy("part").applyInArrow(compare, f"{columns}, known long, own long, seen long")
+
+
+def score(docs: DataFrame, target: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id, ``tokens`` (words) and ``loss_difference``, in nats, the mean over all runs of 1 to 3 words.
+
+    The target model is counted on ``target``, the background model on ``docs``
+    themselves. Both add to every run's count the same flat share, which is the
+    model's share of all text, so that a small target isn't drowned by a large
+    vocabulary. Negative scores are closer to the target than to the background.
+    A-Z count as a-z. Null and blank texts have no tokens and a difference of 0.
+
+    Counts stay spread over parts of the vocabulary, whose number grows with the
+    text; only their totals reach the driver.
+    """
+    rows = docs.select(id_col, text_col)
+    kind = rows.schema[id_col].dataType
+    own = target.select(F.lit(None).cast(kind).alias(id_col), text_col)
+    sizes = [1 + (x.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) for x in (own, rows)]
+    flat = sizes[0] / sum(sizes), sizes[1] / sum(sizes)
+    parts = -(-sum(sizes) // PART_BYTES)
+    counted = _counted(rows, parts, target=False).unionByName(_counted(own, parts, target=True))
+    compared = stored(_compared(counted, flat), "language-losses")
+    known, *totals = (n or 0 for n in compared.agg(F.sum("known"), F.sum("own"), F.sum("seen")).first())
+    weights = [n + share * known for n, share in zip(totals, flat)]
+    same = float(np.log(weights[0] / weights[1])) if known else 0.0
+
+    def total(group: pa.Table) -> pa.Table:
+        pieces = group.to_pylist()
+        texts = next(r for r in pieces if r["ids"] is not None)
+        words, losses = np.array(texts["words"]), np.zeros(len(texts["ids"]))
+        for r in pieces:
+            if r["places"] is not None:
+                losses[r["places"]] += r["losses"]
+        runs = sum(np.maximum(words - less, 0) for less in range(ORDER))
+        mean = np.where(runs > 0, losses / np.maximum(runs, 1) + same, 0.0)
+        ids = pa.array(texts["ids"], group.schema.field("ids").type.value_type)
+        return pa.table([ids, pa.array(words), pa.array(mean)], [id_col, "tokens", "loss_difference"])
+
+    chunks = compared.filter("chunk is not null").groupBy("chunk")
+    return chunks.applyInArrow(total, f"`{id_col}` {kind.simpleString()}, tokens long, loss_difference double")

@@ -101,9 +101,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer every document is to the benchmark's language than to the corpus's."""
-    docs = table(spark, folder, "documents")
-    target = lm_scoring.gram_counts(table(spark, folder, "benchmark"))
-    return lm_scoring.score(docs, lm_scoring.loss_differences(target, lm_scoring.gram_counts(docs)))
+    return lm_scoring.score(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,6 +107,18 @@ def hash_words(part: Texts, words: Words, *, head: int | None = None) -> np.ndar
     return mix((sums[ends] - sums[words.starts]) * down[words.starts])
 
 
+def run_hashes(part: Texts, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1 to ``longest``, row and hash of all runs of so many words inside a text."""
+    words = find_words(part)
+    hashed = runs = hash_words(part, words)
+    out = [(words.rows, hashed)]
+    for more in range(1, longest):
+        runs = mix(runs[:-1] * np.uint64(_RADIX) + hashed[more:])
+        inside = words.rows[more:] == words.rows[:-more]
+        out.append((words.rows[more:][inside], runs[inside]))
+    return out
+
+
 def shingle_sets(part: Texts, width: int) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of ``width`` words.
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -137,11 +138,44 @@ def test_classifiers_on_held_out_rows(spark):
 def test_language_model_prefers_the_target(spark):
     target = spark.createDataFrame([("the cat sat on the mat " * 20,)], "text string")
     docs = spark.createDataFrame([(0, "the cat sat"), (1, "zyx qwv jkp"), (2, None)], "doc_id long, text string")
-    table = lm_scoring.loss_differences(lm_scoring.gram_counts(target), lm_scoring.gram_counts(docs))
-    score = {r.doc_id: r.loss_difference for r in lm_scoring.score(docs, table).collect()}
+    score = {r.doc_id: r.loss_difference for r in lm_scoring.score(docs, target).collect()}
     assert score[0] < score[1] and score[2] == 0
 
 
+def test_language_model_sees_word_order(spark):
+    """The last two texts have the same words, and the same runs of three characters."""
+    target = spark.createDataFrame([("xsx xaax xbbx xccx xex",)], "text string")
+    docs = spark.createDataFrame([(0, "xsx xaax xbbx xccx xex"), (1, "xsx xccx xbbx xaax xex")], "doc_id long, text string")
+    score = {r.doc_id: r.loss_difference for r in lm_scoring.score(docs, target).collect()}
+    assert score[0] < score[1] - 0.1
+
+
+@pytest.mark.parametrize("size", [1 << 23, 2_000])
+def test_language_model_losses(spark, docs, texts, monkeypatch, size):
+    monkeypatch.setattr(lm_scoring, "PART_BYTES", size)
+    own = [texts[10], texts[20] + " w1 w2", None]
+
+    def grams(text):
+        w = re.findall(r"[^\x20\x09-\x0D]+", fold(text))
+        return [tuple(w[i : i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1)]
+
+    counts = [Counter(g for t in side for g in grams(t)) for side in (own, texts)]
+    sizes = [1 + sum(len((t or "").encode()) for t in side) for side in (own, texts)]
+    known = len(set(counts[0]) | set(counts[1]))
+
+    def loss(side, gram):
+        flat = sizes[side] / sum(sizes)
+        return -math.log((counts[side][gram] + flat) / (sum(counts[side].values()) + flat * known))
+
+    rows = lm_scoring.score(docs, spark.createDataFrame([(t,) for t in own], "text string")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        found = grams(texts[r.doc_id])
+        assert r.tokens == sum(len(g) == 1 for g in found)
+        want = sum(loss(0, g) - loss(1, g) for g in found) / max(1, len(found))
+        assert r.loss_difference == pytest.approx(want, abs=1e-4)
+
+
 def test_url_rules_and_parts(spark):
     urls = [(0, "http://WWW.A.org/x?q"), (1, "no scheme"), (2, None), (3, "https://b.com#t"), (4, "http://a.org/x/y")]
     rules = [url_filter.Rule("org", "/", "allow"), url_filter.Rule("a.org", "/x/", "block")]
@@ -157,6 +191,7 @@ def test_empty_tables(spark):
     assert exact_dedup.duplicate_groups(none).isEmpty()
     assert jaccard_join.similar_groups(none).isEmpty()
     assert packing.pack(none).isEmpty()
+    assert lm_scoring.score(none, none).isEmpty()
     assert mixing.mix(none.select("doc_id", "source", F.col("n").alias("size")), (1.0,)).isEmpty()
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).isEmpty()
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
