@@ -18,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Word pattern of the byte-level vocabularies that come as tiktoken rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -98,9 +99,11 @@ def pack(
     ``documents`` and ``cost`` bound the pieces and the summed squared lengths of
     a sequence; unset, they are as large as the token capacity allows. ``ranks``
     is a tiktoken rank file that every machine can read, by default the one in
-    TOKENIZER_DIR. Null texts are empty documents of one token. Each task packs
-    its own rows in blocks of ``BLOCK_PIECES`` pieces, so memory is bounded,
-    nothing is shuffled, and a repeated task gives the same numbers.
+    TOKENIZER_DIR. Null texts are empty documents of one token. Documents are
+    dealt to tasks and ordered by a hash of their id, so that long and short ones
+    meet however the table is stored. Each task packs its rows in blocks of
+    ``BLOCK_PIECES`` pieces, so memory is bounded, and a repeated task gives the
+    same numbers.
     """
     ranks = ranks or default_ranks()
     documents = documents or tokens
@@ -154,4 +157,5 @@ def pack(
         if held:
             yield flush()
 
-    return rows.mapInArrow(run, SCHEMA.format(id=f"`{id_col}`", type=kind))
+    dealt = rows.repartition(F.col(id_col)).sortWithinPartitions(F.xxhash64(id_col), id_col)
+    return dealt.mapInArrow(run, SCHEMA.format(id=f"`{id_col}`", type=kind))

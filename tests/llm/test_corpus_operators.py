@@ -82,6 +82,15 @@ def test_packing_round_trip(docs, texts):
         assert ids[-1] == 0 and encode.decode(ids[:-1].tolist()) == (text or "")
 
 
+def test_packing_joins_long_and_short_documents_of_different_files(spark):
+    """Documents of 14 and 6 tokens, stored apart, fill sequences of 20 together."""
+    parts = [[(n * 1000 + i, "x" + " x" * (n - 2)) for i in range(200)] for n in (14, 6)]
+    long, short = (spark.createDataFrame(rows, "doc_id long, text string").coalesce(1) for rows in parts)
+    rows = packing.pack(long.union(short), tokens=20).collect()
+    assert {r.length for r in rows} == {14, 6}
+    assert len({r.sequence_id for r in rows}) <= 210
+
+
 def test_shards_are_even_and_rebalancing_moves_little(docs):
     sized = docs.select("doc_id", F.lit(10).alias("size"))
     loads = {r.virtual_slot: r.bytes for r in sharding.slot_loads(sized).collect()}
