@@ -47,14 +47,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's shard out of 24 of near-equal bytes, with its place in the shard."""
+    """Every document's shard out of 24 of near-equal bytes, with its place in the shard.
+
+    ``grown_shard`` is its shard after the stored map is edited for one shard more.
+    """
     docs = table(spark, folder, "documents")
     size = (F.length(text_bytes()) + 8).cast("long").alias("size")
     sized = stored(docs.select("doc_id", size, F.crc32(text_bytes()).alias("text_crc32")), "document-sizes")
     loads = {r["virtual_slot"]: r["bytes"] for r in sharding.slot_loads(sized).collect()}
     maps = fresh_folder(spark, "slot-maps")
     sharding.write_map(spark, sharding.balanced_map(loads, SHARDS), maps, version=1)
-    placed = sharding.place(sized, sharding.read_map(spark, maps, version=1))
+    current = sharding.read_map(spark, maps, version=1)
+    grown = sharding.rebalanced_map({r["virtual_slot"]: r["shard"] for r in current.collect()}, loads, SHARDS + 1)
+    sharding.write_map(spark, grown, maps, version=2)
+    grown = sharding.read_map(spark, maps, version=2).withColumnRenamed("shard", "grown_shard")
+    placed = sharding.place(sized, current).join(F.broadcast(grown), "virtual_slot")
     return placed.select(
         "doc_id",
         "size",
@@ -62,7 +69,7 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("bytes").alias("law"),
         "shard",
         F.col("position").cast("long").alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"),
+        "grown_shard",
         "virtual_slot",
     )
 

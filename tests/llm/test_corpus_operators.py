@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import embedding_dedup, exact_dedup, jaccard_join, lm_scoring, mixing, packing, quality, sharding, toxicity, url_filter
+from millrace.llm import embedding_dedup, exact_dedup, jaccard_join, lm_scoring, mixing, packing, quality, queries, sharding, toxicity, url_filter
 
 SCHEMA = "doc_id long, text string, source string, hash string, n long, score string"
 
@@ -101,6 +101,15 @@ def test_shards_are_even_and_rebalancing_moves_little(docs):
     assert sum(old[s] != new[s] for s in loads) <= len(loads) // 4 + 1
 
 
+def test_one_shard_more_moves_few_documents(spark, tmp_path):
+    docs = spark.range(5_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.shards(spark, str(tmp_path)).collect()
+    counts = Counter(r.grown_shard for r in rows)
+    assert set(counts) == set(range(queries.SHARDS + 1)) and max(counts.values()) - min(counts.values()) <= 10
+    assert 0 < sum(r.shard != r.grown_shard for r in rows) <= 2 * len(rows) / queries.SHARDS
+
+
 def test_mix_comes_near_its_targets(docs):
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     rows = mixing.mix(sized, (5.0, 2.0, 1.0)).collect()
