@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by cosine similarity.
 
 Spherical k-means puts every vector into a home cell. A vector is compared with
-the home vectors of each cell whose centre is about as near as its own, in
-blocks of cosine products, and one vector of each linked group is kept.
+the home vectors of each cell whose border is near enough, in blocks of cosine
+products, and one vector of each linked group is kept.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from millrace.session import stored
 
 MAX_CELLS = 32_768
 BLOCK = 1024
-SLACK = 0.12
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -57,26 +56,41 @@ def cell_centres(vectors: DataFrame, cells: int, size: int, *, rounds: int = 4)
     return centres
 
 
-def visits(vectors: DataFrame, centres: np.ndarray, slack: float) -> DataFrame:
-    """Each vector's home cell and the other cells that may hold vectors near it."""
+def visits(vectors: DataFrame, centres: np.ndarray, threshold: float) -> DataFrame:
+    """Each vector's home cell and the other cells that may hold vectors near it.
+
+    A line between linked vectors of two cells crosses the plane between the
+    centres, so one of them is at most half the line's length from that plane
+    and visits the other's cell. ``cells``, set in home rows, lists all visits.
+    """
+    half = np.sqrt(max(0.0, 2 - 2 * threshold)) / 2
+    squares = (centres**2).sum(1)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for low in range(0, len(batch), 2048):
-                part = batch[low : low + 2048]
+            for low in range(0, len(batch), 512):
+                part = batch[low : low + 512]
                 near = _unit(part["vector"]).astype(np.float32) @ centres.T
-                row, cell = np.nonzero(near >= near.max(1, keepdims=True) - slack)
+                own = near.argmax(1)
+                apart = squares[own][:, None] + squares - 2 * (centres[own] @ centres.T)
+                reach = half * np.sqrt(np.maximum(apart, 0) + 1e-6) + 1e-5  # more than rounding can take away
+                row, cell = np.nonzero(near >= near.max(1, keepdims=True) - reach)
+                cells = np.split(cell, np.searchsorted(row, np.arange(1, len(part))))
+                home = cell == own[row]
                 out = part.iloc[row].reset_index(drop=True)
-                yield out.assign(cell=cell, home=cell == near.argmax(1)[row])
+                yield out.assign(cell=cell, home=home, own=own[row], cells=[cells[i] if h else None for i, h in zip(row, home)])
 
-    return vectors.mapInPandas(run, "id long, vector array<float>, copies long, cell int, home boolean")
+    columns = "id long, vector array<float>, copies long, cell int, home boolean, own int, cells array<int>"
+    return vectors.mapInPandas(run, columns)
 
 
 def compare(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links between one block of visiting and one block of home vectors.
 
-    Returns how many vectors each visitor is linked with, copies counted, and for
-    every linked vector the smallest id it is connected with inside the blocks.
+    Returns how many vectors each one is linked with, copies counted, and the
+    smallest id it is connected with inside the blocks. A home vector's links
+    count here only if it doesn't visit the other's home cell, where they would
+    be counted again.
     """
     asks, homes = group[group["asks"]], group[~group["asks"]]
     if asks.empty or homes.empty:
@@ -84,8 +98,11 @@ def compare(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     ask_ids, home_ids = asks["id"].to_numpy(), homes["id"].to_numpy()
     near = (_unit(asks["vector"]) @ _unit(homes["vector"]).T >= threshold) & (ask_ids[:, None] != home_ids)
     count = near @ homes["copies"].to_numpy()
+    own, column = np.unique(asks["own"].to_numpy(), return_inverse=True)
+    returned = np.stack([np.isin(own, cells) for cells in homes["cells"]])[:, column].T
+    back = (near & ~returned).T @ asks["copies"].to_numpy()
     ids, low = smallest_linked(near, ask_ids, home_ids)
-    linked = np.concatenate([count[near.any(1)], np.zeros(int(near.any(0).sum()), np.int64)])
+    linked = np.concatenate([count[near.any(1)], back[near.any(0)]])
     return pd.DataFrame({"id": ids, "linked": linked, "low": low})
 
 
@@ -95,14 +112,13 @@ def near_duplicates(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     threshold: float = 0.9,
-    slack: float = SLACK,
     rounds: int = 4,
 ) -> DataFrame:
     """One row per vector: the id, n_links, component_id and kept.
 
     Two vectors are linked if their cosine in double precision is at least
-    ``threshold``. Pairs far apart in their distance to all centres can be missed;
-    a larger ``slack`` visits more cells and misses fewer. Equal vectors are
+    ``threshold``; no such pair is missed. Vectors that lie near no centre visit
+    many cells, so tables without clusters take longer. Equal vectors are
     compared once, and large cells are split into blocks of ``BLOCK`` rows, so no
     task holds a whole cell. Ids must be unique and whole numbers.
 
@@ -123,7 +139,7 @@ def near_duplicates(
         return _named(alone, id_col)
     cells = min(MAX_CELLS, int(np.ceil(np.sqrt(total))))
     centres = cell_centres(groups, cells, common["n"], rounds=rounds)
-    found = stored(_links(visits(groups, centres, slack), threshold), "vector-links")
+    found = stored(_links(visits(groups, centres, threshold), threshold), "vector-links")
     counts = found.groupBy("id").agg(F.sum("linked").alias("linked"))
     joined = components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
     known = groups.join(counts, "id", "left").join(joined, "id", "left")
@@ -150,11 +166,11 @@ def _links(visited: DataFrame, threshold: float) -> DataFrame:
     dealt = visited.join(F.broadcast(blocks), "cell")  # at most MAX_CELLS rows
     own = F.xxhash64("id")
     asks = dealt.select(
-        "cell", "id", "vector", "copies", F.lit(True).alias("asks"), F.pmod(own, "ask_blocks").cast("int").alias("ask"),
+        "cell", "id", "vector", "copies", "own", F.lit(None).cast("array<int>").alias("cells"), F.lit(True).alias("asks"), F.pmod(own, "ask_blocks").cast("int").alias("ask"),
         F.explode(F.sequence(F.lit(0), F.col("home_blocks") - 1)).alias("at"),
     )
     homes = dealt.filter("home").select(
-        "cell", "id", "vector", "copies", F.lit(False).alias("asks"),
+        "cell", "id", "vector", "copies", "own", "cells", F.lit(False).alias("asks"),
         F.explode(F.sequence(F.lit(0), F.col("ask_blocks") - 1)).alias("ask"),
         F.pmod(own, "home_blocks").cast("int").alias("at"),
     )

@@ -128,7 +128,7 @@ def test_embedding_links(spark):
     rows = [(i, [float(x) for x in base[i % 20] + draw.normal(0, 0.1, 16)]) for i in range(100)]
     odd = [(100, None), (101, [0.0] * 16), (102, [float("nan")] * 16), (103, [1.0]), (104, [None] * 16), (105, rows[0][1])]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
-    got = {r.vec_id: r for r in embedding_dedup.near_duplicates(frame, slack=2.0).collect()}
+    got = {r.vec_id: r for r in embedding_dedup.near_duplicates(frame).collect()}
     unit = np.array([v for _, v in [*rows, odd[-1]]], np.float32).astype(float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     count = (unit @ unit.T >= 0.9).sum(1) - 1
@@ -136,6 +136,15 @@ def test_embedding_links(spark):
     assert all(got[i].kept and got[i].n_links == 0 for i in range(100, 105))
 
 
+def test_embedding_links_across_cells(spark):
+    """Vectors spread evenly, so that many linked ones lie in different cells."""
+    unit = np.random.default_rng(5).normal(size=(600, 4)).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicates(frame).collect()}
+    unit = unit.astype(float) / np.linalg.norm(unit.astype(float), axis=1, keepdims=True)
+    assert [got[i] for i in range(600)] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
+
+
 def test_classifiers_on_held_out_rows(spark):
     draw = random.Random(2)
     rows = []
