@@ -50,6 +50,17 @@ def characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("([^\\r\\n])"), 1)
 
 
+def after_fields(line: Column, n: int, sep: str = "\t") -> Column:
+    """Everything after the first ``n`` fields of ``line``, exactly; empty if there is nothing more."""
+    return F.substr(line, F.length(F.substring_index(line, sep, n)) + len(sep) + 1)
+
+
+def before_last(line: Column, sep: str = "\t") -> Column:
+    """Everything before the last ``sep`` of ``line``, exactly."""
+    kept = F.length(line) - F.length(F.substring_index(line, sep, -1)) - len(sep)
+    return F.substr(line, F.lit(1), kept)
+
+
 def space_words(text: Column) -> Column:
     """Pieces between single spaces, empty pieces dropped, lowercased."""
     return F.transform(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.text import after_fields
 from millrace.operators import graph as graphops
 from millrace.operators import ingest
 from millrace.session import fresh_folder, stored, use_utc
@@ -77,7 +78,7 @@ def second_degree_job(spark: SparkSession, base: str) -> DataFrame:
     run_second_degree_job(edge_lines(spark, base), output)
     lines = spark.read.option("lineSep", "\n").text(output)
     return lines.select(
-        F.substring_index("value", "\t", 1).alias("a"), F.regexp_extract("value", "^[^\\t]*\\t(.*)$", 1).alias("b")
+        F.substring_index("value", "\t", 1).alias("a"), after_fields(F.col("value"), 1).alias("b")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.text import after_fields
 from millrace.operators import ingest
 from millrace.operators.ranking import peak_per_group, rank_within_groups, top_days as top_days_per_group
 from millrace.session import fresh_folder, use_utc
@@ -83,9 +84,9 @@ def read_yearly_output(spark: SparkSession, folder: str) -> DataFrame:
     rows = spark.read.option("lineSep", "\n").text(folder)
     return rows.select(
         F.col("year").cast("int").alias("year"),
-        F.regexp_extract("value", "^([^\\t]*)\\t", 1).cast("int").alias("rank"),
-        F.regexp_extract("value", "^[^\\t]*\\t([^\\t]*)\\t", 1).cast("int").alias("temperature"),
-        F.regexp_extract("value", "^[^\\t]*\\t[^\\t]*\\t(.*)$", 1).alias("line"),
+        F.split_part("value", F.lit("\t"), F.lit(1)).cast("int").alias("rank"),
+        F.split_part("value", F.lit("\t"), F.lit(2)).cast("int").alias("temperature"),
+        after_fields(F.col("value"), 2).alias("line"),
     )
 
 

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.text import after_fields
 from millrace.operators import ingest
 from millrace.operators import text as textops
 from millrace.operators.ranking import rank_within_groups
@@ -140,7 +141,7 @@ def read_tfidf_output(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text(folder)
     return lines.select(
         F.substring_index("value", "\t", 1).alias("doc_id"),
-        F.regexp_extract("value", "^[^\\t]*\\t(.*)$", 1).alias("vector"),
+        after_fields(F.col("value"), 1).alias("vector"),
     )
 
 

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.text import before_last
 from millrace.operators import text as textops
 from millrace.sources.sinks import write_delimited
 
@@ -31,8 +32,8 @@ def read_char_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``[char, n]`` from :func:`run_char_count_job` output; the char itself may be a tab."""
     rows = _read_output(spark, folder)
     return rows.select(
-        F.regexp_extract("value", "^(.*)\\t([0-9]+)$", 1).alias("char"),
-        F.regexp_extract("value", "^(.*)\\t([0-9]+)$", 2).cast("bigint").alias("n"),
+        before_last(F.col("value")).alias("char"),
+        F.substring_index("value", "\t", -1).cast("bigint").alias("n"),
     )
 
 
@@ -61,8 +62,8 @@ def _postings(entries: Column) -> Column:
 
     def posting(p):
         return F.struct(
-            F.regexp_extract(p, "^(.*):([0-9]+)$", 1).alias("file_name"),
-            F.regexp_extract(p, "^(.*):([0-9]+)$", 2).cast("bigint").alias("n"),
+            before_last(p, ":").alias("file_name"),
+            F.substring_index(p, ":", -1).cast("bigint").alias("n"),
         )
 
     return F.transform(entries, posting)
