@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import embedding_dedup, exact_dedup, jaccard_join, lm_scoring, mixing, packing, quality, sharding, toxicity, url_filter
+from millrace.llm import byte_bpe, embedding_dedup, exact_dedup, jaccard_join, lm_scoring, mixing, packing, quality, sharding, toxicity, url_filter
 from millrace.session import fresh_folder, stored
 
 SHARDS = 24
@@ -119,3 +119,14 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of texts that share three quarters of their runs of five words."""
     return jaccard_join.similar_groups(table(spark, folder, "documents"), width=5, percent=75)
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's tokens and what they decode to, as counts and SHA-256 digests."""
+    coded = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents").select("doc_id", "text")))
+    return coded.select(
+        "doc_id",
+        (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
