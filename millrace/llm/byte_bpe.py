@@ -85,7 +85,7 @@ class Vocabulary:
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
         """The encoding of two strings in a row from the encodings of both."""
-        if self.stays(left[-1], right[0]):
+        if not left or not right or self.stays(left[-1], right[0]):
             return left + right
         before, after = 1, 1
         while True:

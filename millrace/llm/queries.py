@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import byte_bpe, embedding_dedup, exact_dedup, jaccard_join, lm_scoring, mixing, packing, quality, sharding, toxicity, url_filter
+from millrace.llm import byte_bpe, collocations as phrases, embedding_dedup, exact_dedup, hard_negatives as negatives, jaccard_join, lm_scoring, mixing, packing, quality, sharding, toxicity, url_filter
 from millrace.session import fresh_folder, stored
 
 SHARDS = 24
@@ -130,3 +130,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding and its five closest of the same label, close ones of other labels.
+
+    Every seventh embedding moves to the next label first.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, folder, "embeddings").withColumn("label", moved)
+    return negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most telling phrases of two to four words that occur 30 times or more."""
+    return phrases.collocations(table(spark, folder, "documents"))
