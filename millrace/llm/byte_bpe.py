@@ -35,7 +35,7 @@ SPLIT = regex.compile(
 LEAF = 4
 # Pieces up to this length are remembered, up to this many of them.
 SHORT_PIECE = 64
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 
 def default_ranks() -> str:
@@ -49,8 +49,8 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.merged = lru_cache(200_000)(self.merge)
-        self.stays = lru_cache(1_000_000)(self._stays)
+        self.merged = lru_cache(50_000)(self.merge)
+        self.stays = lru_cache(100_000)(self._stays)
 
     def merge(self, data: bytes) -> list[int]:
         """Joins neighbouring parts, the pair of the lowest rank first, the leftmost among equals."""

@@ -10,7 +10,8 @@ its subtrees on its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,15 @@ from millrace.operators.ranking import rank_within_groups
 from millrace.session import stored
 
 DEPTH = 4
-CHUNK = 1_000_000
+# Runs handled at once when texts are read or runs are dealt.
+CHUNK = 250_000
+# Groups that runs are dealt to in one step; more groups take more steps.
+FAN = 256
 SLICE = 4096
 # Pieces end at punctuation and line ends; within them, words end at spaces and tabs.
 PIECES = bytes.maketrans(b"\t.,;:!?\x0b\x0c\r", b" \n\n\n\n\n\n\n\n\n")
+PACKED = "group int, langs array<string>, names binary, size long, columns array<binary>"
+_TYPES = [pa.int32(), pa.list_(pa.string()), pa.binary(), pa.int64(), pa.list_(pa.binary())]
 
 
 class Numbers(dict):
@@ -36,41 +42,47 @@ class Numbers(dict):
         return self[key]
 
 
+@dataclass
 class Runs:
-    """The runs of words that start at each place of some texts.
+    """Runs of words with the names that their numbers stand for.
 
-    ``words`` has a row per run and ``DEPTH`` columns of word numbers, 0 where the
-    run has ended. ``hashes`` holds 64-bit hashes of language and first words, a row
-    per length; a run's hash stays the same once it has ended.
+    ``columns`` has a column per run: its language, ``DEPTH`` words (0 where the run
+    has ended), and ``whole``, the length from which on the run's prefixes have all
+    of their runs in one group. ``counts`` tells how often each run occurs.
     """
 
-    def __init__(self, tokens: list[bytes], langs: list[str], lengths: list[int]):
-        numbers = Numbers({b"\n": 0})
-        ids = np.fromiter(map(numbers.__getitem__, tokens), np.int32, len(tokens))
-        self.names = list(numbers)
-        self.langs, lang = np.unique(np.array(langs, object), return_inverse=True)
-        lang = np.repeat(lang, lengths).astype(np.int32)
-        starts = np.flatnonzero(ids)
-        padded = np.concatenate([ids, np.zeros(DEPTH, np.int32)])
-        columns = [padded[starts]]
-        for i in range(1, DEPTH):
-            columns.append(padded[starts + i] * (columns[-1] > 0))
-        self.words, self.lang = np.stack(columns), lang[starts]
+    langs: list[str]
+    names: list[bytes]
+    columns: np.ndarray
+    counts: np.ndarray
+
+    def hashes(self) -> list[np.ndarray]:
+        """64-bit hashes of language and first words, per length; an ended run keeps its last hash."""
         known = np.array([xxhash.xxh64_intdigest(name) for name in self.names], np.uint64)
-        seeds = np.array([xxhash.xxh64_intdigest(name.encode(), 1) for name in self.langs], np.uint64)
-        self.hashes = [_mixed(seeds[self.lang], known[columns[0]])]
-        for column in columns[1:]:
-            self.hashes.append(np.where(column > 0, _mixed(self.hashes[-1], known[column]), self.hashes[-1]))
+        seeds = np.array([xxhash.xxh64_intdigest(lang.encode(), 1) for lang in self.langs], np.uint64)
+        out = [seeds[self.columns[0]]]
+        for column in self.columns[1 : DEPTH + 1]:
+            mixed = (out[-1] ^ (out[-1] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + known[column]
+            out.append(np.where(column > 0, mixed ^ (mixed >> np.uint64(32)), out[-1]))
+        return out[1:]
 
 
-def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = (left ^ (left >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + right
-    return mixed ^ (mixed >> np.uint64(32))
+def read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
+    """The runs that start at each word of whole texts (columns lang, text), some texts at a time."""
+    tokens, langs, lengths = [], [], []
 
+    def made() -> Runs:
+        numbers, kinds = Numbers({b"": 0, b"\n": 1}), Numbers()
+        ids = np.fromiter(map(numbers.__getitem__, tokens), np.int32, len(tokens))
+        lang = np.repeat(np.array([kinds[name] for name in langs], np.int32), lengths)
+        starts = np.flatnonzero(ids > 1)
+        ids = np.concatenate([np.where(ids > 1, ids, 0), np.zeros(DEPTH, np.int32)])
+        columns = [lang[starts], ids[starts]]
+        for i in range(1, DEPTH):
+            columns.append(ids[starts + i] * (columns[-1] > 0))
+        columns.append(np.full(len(starts), DEPTH, np.int32))
+        return Runs(list(kinds), list(numbers), np.stack(columns), np.ones(len(starts), np.int64))
 
-def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
-    """Runs of whole texts (columns lang, text), about ``CHUNK`` words at a time."""
-    tokens, langs, lengths = [], [], []
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             lines = (text.as_py() or "").encode().lower().translate(PIECES)
@@ -80,10 +92,53 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
             langs.append(lang)
             lengths.append(len(tokens) - before)
             if len(tokens) >= CHUNK:
-                yield Runs(tokens, langs, lengths)
+                yield made()
                 tokens, langs, lengths = [], [], []
     if tokens:
-        yield Runs(tokens, langs, lengths)
+        yield made()
+
+
+def pack(runs: Runs, group: np.ndarray) -> pa.RecordBatch:
+    """Puts equal runs together and makes a row of each group's runs, with their own names."""
+    order = np.argsort((group.astype(np.uint64) << np.uint64(40)) | (runs.hashes()[-1] >> np.uint64(24)))
+    columns, group = runs.columns[:, order], group[order]
+    first = np.flatnonzero(np.r_[True, (columns[:, 1:] != columns[:, :-1]).any(0) | (group[1:] != group[:-1])][: len(group)])
+    rows = []
+    if len(first):
+        counts = np.add.reduceat(runs.counts[order], first)
+        columns, group = columns[:, first], group[first]
+        edges = np.flatnonzero(np.r_[True, group[1:] != group[:-1], True])
+        for low, high in zip(edges[:-1], edges[1:]):
+            held = columns[:, low:high].copy()
+            used, places = np.unique(np.append(0, held[1 : DEPTH + 1]), return_inverse=True)
+            held[1 : DEPTH + 1] = places[1:].reshape(DEPTH, -1)
+            names = b"\n".join([runs.names[i] for i in used])
+            rows.append((int(group[low]), runs.langs, names, high - low, [_narrow(c) for c in [*held, counts[low:high]]]))
+    columns = zip(*rows) if rows else [[] for _ in _TYPES]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], ["group", "langs", "names", "size", "columns"])
+
+
+def unpack(rows: list[dict]) -> Runs:
+    """The runs of packed rows with one numbering of all their names."""
+    langs, names = Numbers(), Numbers({b"": 0})
+    parts, counts = [], []
+    for row in rows:
+        *columns, count = [_widened(column, row["size"]) for column in row["columns"]]
+        columns = np.stack(columns).astype(np.int32)
+        columns[0] = np.array([langs[lang] for lang in row["langs"]], np.int32)[columns[0]]
+        columns[1 : DEPTH + 1] = np.array([names[name] for name in row["names"].split(b"\n")], np.int32)[columns[1 : DEPTH + 1]]
+        parts.append(columns)
+        counts.append(count.astype(np.int64))
+    return Runs(list(langs), list(names), np.concatenate(parts, axis=1), np.concatenate(counts))
+
+
+def _narrow(column: np.ndarray) -> bytes:
+    """A column of numbers from 0 in as few bytes each as they need."""
+    return column.astype(np.min_scalar_type(int(column.max()))).tobytes()
+
+
+def _widened(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // size}")
 
 
 def prefix_counts(texts: DataFrame, counters: int) -> np.ndarray:
@@ -95,10 +150,10 @@ def prefix_counts(texts: DataFrame, counters: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((DEPTH - 1, counters), np.int64)
-        for part in runs(batches):
-            for length in range(DEPTH - 1):
-                present = part.hashes[length][part.words[length] > 0]
-                total[length] += np.bincount((present % np.uint64(counters)).astype(np.int64), minlength=counters)
+        for runs in read_runs(batches):
+            for length, hashes in enumerate(runs.hashes()[:-1]):
+                present = hashes[runs.columns[length + 1] > 0] % np.uint64(counters)
+                total[length] += np.bincount(present.astype(np.int64), minlength=counters)
         slices = total.reshape(-1, min(SLICE, counters))
         used = np.flatnonzero(slices.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([slices[i].tobytes() for i in used], pa.binary())], ["slice", "counts"])
@@ -114,56 +169,47 @@ def prefix_counts(texts: DataFrame, counters: int) -> np.ndarray:
     return out.reshape(DEPTH - 1, counters)
 
 
-def leaves(texts: DataFrame, small: np.ndarray, groups: int) -> DataFrame:
-    """The distinct runs of each chunk with their counts, a row per chunk and group.
+def grouped_runs(texts: DataFrame, small: np.ndarray, groups: int) -> DataFrame:
+    """All runs, packed by group. ``small`` tells which counters' prefixes are short of the budget.
 
-    ``small`` tells which counters' prefixes are short of the budget. A run goes to
-    the group of its first small prefix. ``whole`` is the length from which on the
-    run's prefixes have all their runs in one group.
+    A run goes to the group of its first small prefix. One step deals to ``FAN``
+    groups at most and the next splits each of these, so that packed rows don't get
+    smaller when there are more groups.
     """
     counters = np.uint64(small.shape[1])
-    names = ["group", "langs", "words", "size", "columns"]
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in runs(batches):
-            length = (part.words > 0).sum(0)
-            whole = np.full(len(length), DEPTH)
-            for i in reversed(range(DEPTH - 1)):
-                whole[small[i][(part.hashes[i] % counters).astype(np.int64)]] = i + 1
-            key = np.choose(whole - 1, part.hashes)
-            group = (key >> np.uint64(20)) % np.uint64(groups)
-            order = np.argsort((group << np.uint64(40)) | (part.hashes[-1] >> np.uint64(24)))
-            columns = np.stack([part.lang, *part.words, np.minimum(whole, length + 1)])[:, order]
-            new = np.r_[True, (columns[:, 1:] != columns[:, :-1]).any(0)]
-            first = np.flatnonzero(new)
-            counts = np.diff(np.r_[first, len(new)])
-            columns, group = columns[:, first], group[order][first]
-            edges = np.flatnonzero(np.r_[True, group[1:] != group[:-1], True]) if len(group) else [0]
-            rows = []
-            for low, high in zip(edges[:-1], edges[1:]):
-                held = columns[:, low:high].copy()
-                used = np.zeros(len(part.names), bool)
-                used[held[1 : DEPTH + 1]] = True
-                used[0] = True  # stands for the end of a run
-                held[1 : DEPTH + 1] = (np.cumsum(used) - 1)[held[1 : DEPTH + 1]]
-                text = b"\n".join([part.names[i] for i in np.flatnonzero(used)[1:]])
-                held = [_narrow(column) for column in [*held, counts[low:high]]]
-                rows.append((int(group[low]), list(part.langs), text, high - low, held))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)] if rows else [pa.array([], t) for t in _TYPES], names)
-
-    return texts.mapInArrow(split, "group int, langs array<string>, words binary, size long, columns array<binary>")
-
-
-_TYPES = [pa.int32(), pa.list_(pa.string()), pa.binary(), pa.int64(), pa.list_(pa.binary())]
-
-
-def _narrow(column: np.ndarray) -> bytes:
-    """A column of numbers from 0 in as few bytes each as they need."""
-    return column.astype(np.min_scalar_type(int(column.max()))).tobytes()
 
+    def group(runs: Runs) -> np.ndarray:
+        key = np.choose(np.minimum(runs.columns[DEPTH + 1], DEPTH) - 1, runs.hashes())
+        return ((key >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
 
-def _widened(data: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // size}").astype(np.int64)
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in read_runs(batches):
+            hashes, whole = runs.hashes(), runs.columns[DEPTH + 1]
+            for i in reversed(range(DEPTH - 1)):
+                whole[small[i][(hashes[i] % counters).astype(np.int64)]] = i + 1
+            whole[:] = np.minimum(whole, (runs.columns[1 : DEPTH + 1] > 0).sum(0) + 1)
+            yield pack(runs, group(runs) % FAN)
+
+    def finer(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = []
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    held += batch.slice(i, 1).to_pylist()
+                    if sum(row["size"] for row in held) >= CHUNK:
+                        runs, held = unpack(held), []
+                        yield pack(runs, group(runs) % width)
+            if held:
+                runs = unpack(held)
+                yield pack(runs, group(runs) % width)
+
+        return again
+
+    found, width = texts.mapInArrow(first, PACKED), FAN
+    while width < groups:
+        width *= FAN
+        found = found.repartition("group").sortWithinPartitions("group").mapInArrow(finer(width), PACKED)
+    return found
 
 
 def subtrees(rows: pa.Table, least: int) -> pa.Table:
@@ -172,34 +218,23 @@ def subtrees(rows: pa.Table, least: int) -> pa.Table:
     Runs are put in order, which makes the runs below every node neighbours. Nodes
     below ``least`` are left out if the group holds all of their runs.
     """
-    langs, names = Numbers(), Numbers({b"": 0})
-    parts = []
-    for row in range(rows.num_rows):
-        size = rows["size"][row].as_py()
-        columns = np.stack([_widened(c, size) for c in rows["columns"][row].as_py()])
-        words = rows["words"][row].as_py().split(b"\n")
-        columns[0] = np.array([langs[lang] for lang in rows["langs"][row].as_py()])[columns[0]]
-        columns[1 : DEPTH + 1] = np.array([0, *[names[word] for word in words]])[columns[1 : DEPTH + 1]]
-        parts.append(columns)
-    columns = np.concatenate(parts, axis=1)
-    del parts
-    pairs = [columns[i] << 32 | columns[i + 1] for i in (1, 3)]
-    columns = columns[:, np.lexsort([pairs[1], pairs[0], columns[0]])]
-    lang, whole, counts = columns[0], columns[DEPTH + 1], columns[DEPTH + 2]
-    langs, names = list(langs), list(names)
-    new = np.r_[True, lang[1:] != lang[:-1]]
+    runs = unpack(rows.to_pylist())
+    pairs = [runs.columns[i].astype(np.int64) << 32 | runs.columns[i + 1] for i in (1, 3)]
+    order = np.lexsort([pairs[1], pairs[0], runs.columns[0]])
+    columns, counts = runs.columns[:, order], runs.counts[order]
+    new = np.r_[True, columns[0][1:] != columns[0][:-1]]
     out = []
     for depth in range(DEPTH + 1):
         if depth:
             new[1:] |= columns[depth][1:] != columns[depth][:-1]
         first = np.flatnonzero(new)
         total = np.add.reduceat(counts, first)
-        kept = (total >= least) | (whole[first] > depth)
+        kept = (total >= least) | (columns[DEPTH + 1][first] > depth)
         if depth:
             kept &= columns[depth][first] > 0
         for at, n in zip(first[kept], total[kept]):
-            phrase = b" ".join([names[i] for i in columns[1 : depth + 1, at]])
-            out.append((langs[lang[at]], depth, phrase.decode(), n))
+            phrase = b" ".join([runs.names[i] for i in columns[1 : depth + 1, at]])
+            out.append((runs.langs[columns[0][at]], depth, phrase.decode(), n))
     types = [pa.string(), pa.int32(), pa.string(), pa.int64()]
     return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)], ["lang", "words", "phrase", "n"])
 
@@ -213,7 +248,7 @@ def phrase_counts(texts: DataFrame, least: int, budget: int, counters: int) -> D
     counts = prefix_counts(texts, counters)
     total = int(counts[0].sum())
     # Small prefixes hold an eighth of the budget at most, so that groups come out even.
-    found = leaves(texts, counts <= budget // 8, max(1, -(-2 * total // budget)))
+    found = grouped_runs(texts, counts <= budget // 8, max(1, -(-2 * total // budget)))
     schema = "lang string, words int, phrase string, n long"
     nodes = found.groupBy("group").applyInArrow(lambda rows: subtrees(rows, least), schema)
     return nodes.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
@@ -227,7 +262,7 @@ def collocations(
     least: int = 30,
     share: int = 80,
     top: int = 2000,
-    budget: int = 2_000_000,
+    budget: int = 1_000_000,
     counters: int = 1 << 14,
 ) -> DataFrame:
     """Each language's ``top`` phrases of 2 to 4 words: lang, rank, phrase, a, l, r, n, score.

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from millrace.llm import collocations as module
 from millrace.llm.collocations import collocations
 
 from ..compare import rows_of
@@ -48,8 +49,10 @@ def made_up(count):
     return rows + [("en", None), ("en", ""), ("fr", "  \t . "), ("en", "new york city hall " * 500), ("en", "one")]
 
 
-@pytest.mark.parametrize("budget,counters", [(2_000_000, 1 << 14), (2_000, 64), (80, 16), (8, 1)])
-def test_against_plain_counts(spark, budget, counters):
+@pytest.mark.parametrize("budget,counters,fan", [(1_000_000, 1 << 14, 256), (2_000, 64, 3), (80, 16, 256), (8, 1, 30)])
+def test_against_plain_counts(spark, monkeypatch, budget, counters, fan):
+    monkeypatch.setattr(module, "FAN", fan)
+    monkeypatch.setattr(module, "CHUNK", 1000)
     rows = made_up(400)
     docs = spark.createDataFrame(rows, "lang string, text string").selectExpr("*", "'x' AS n", "1 AS phrase", "2 AS words")
     got = rows_of(collocations(docs.repartition(5), least=5, budget=budget, counters=counters))
