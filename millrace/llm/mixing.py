@@ -1,22 +1,25 @@
 """Mixing sources to target weights in blocks of equal length.
 
 Every source's documents form one long line of words in seeded order, cut into
-blocks. Sainte-Laguë apportionment turns targets into whole numbers of blocks,
-and a seeded permutation says which blocks of the line are taken.
+blocks. Sainte-Laguë apportionment turns the sources' targets into whole numbers of
+blocks, these are shared out among shards, and in each shard a seeded permutation
+says which of its blocks are taken.
 """
 
 from __future__ import annotations
 
-import heapq
-import random
-from collections.abc import Hashable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.ranking import rank_within_groups
+from millrace.session import stored
+
 BLOCK_WORDS = 64
+# A source whose target is below this many blocks is cut into smaller ones.
+LEAST_BLOCKS = 64
 BUCKETS = 256
-MAX_SOURCES = 10_000
 _STRIDES = (1_000_003, 999_983)  # primes: multiples of one that doesn't divide n visit n blocks once each
 
 
@@ -25,66 +28,89 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def targets(sizes: Mapping[Hashable, int], weights: Mapping[Hashable, float], total: float, most: float) -> dict[Hashable, float]:
-    """Shares of ``total`` by weight, none above ``most`` times its source's size.
+def weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+    """Adds ``weight`` to ``[source, size]`` rows: by name, or in turn by code point order, null last."""
+    if isinstance(weights, Mapping):
+        named = sources.sparkSession.createDataFrame(list(weights.items()), "_name string, weight double")
+        return sources.join(named, F.col("source").eqNullSafe(F.col("_name"))).drop("_name")
+    ranked = rank_within_groups(sources, [], [F.col("source").asc_nulls_last()], rank="_place")
+    turn = F.pmod(F.col("_place") - 1, F.lit(len(weights)))
+    return ranked.withColumn("weight", F.get(F.array(*map(F.lit, weights)), turn).cast("double")).drop("_place")
+
 
-    What a capped source cannot take is shared again among the others.
+def with_targets(sources: DataFrame, total_share: float, most: int) -> DataFrame:
+    """Adds ``target``: shares of ``total_share`` of all words by weight, at most ``most`` times a source's size.
+
+    What capped sources cannot take is shared again among the others. That raises
+    the words per unit of weight step by step, until no more sources are capped.
     """
-    out: dict[Hashable, float] = {}
-    left, open_sources = float(total), set(sizes)
-    while open_sources:
-        weight = sum(weights[s] for s in open_sources)
-        share = {s: left * weights[s] / weight for s in open_sources}
-        capped = [s for s in open_sources if share[s] > most * sizes[s]]
-        if not capped:
-            return out | share
-        for s in capped:
-            out[s] = float(most * sizes[s])
-            left -= out[s]
-            open_sources.remove(s)
-    return out
-
-
-def apportion(wanted: Mapping[Hashable, float], seats: int) -> dict[Hashable, int]:
-    """Sainte-Laguë: each seat goes to the highest ``wanted / (2 * held + 1)``.
-
-    Ties go to the source that comes first. Rounding takes from a source at most
-    its share of half a seat per rival, and half a seat; what it is sure to win
-    is given at once, so the work doesn't grow with the number of seats.
+    limit = F.col("size") * most
+    rate = 0.0
+    while True:
+        capped = limit < F.col("weight") * rate
+        state = sources.agg(
+            (F.sum("size") * total_share - F.coalesce(F.sum(F.when(capped, limit)), F.lit(0))).alias("left"),
+            F.sum(F.when(~capped, F.col("weight"))).alias("weight"),
+        ).first()
+        if not state.weight or state.left / state.weight <= rate:
+            break
+        rate = state.left / state.weight
+    return sources.withColumn("target", F.least(limit.cast("double"), F.col("weight") * rate))
+
+
+def with_quotas(sources: DataFrame, block: int, most: int) -> DataFrame:
+    """Adds ``block``, ``blocks`` (of the source's line) and ``quota`` (how many blocks the mix takes).
+
+    Sainte-Laguë gives each seat to the highest ``target / (2 * held + 1)``. Taking
+    every quotient of half a block or more, as many as there are, leaves each source
+    with its target in blocks, rounded. So no list of seats is needed. No source gets
+    more than ``most`` times its blocks, and one at that limit gives them all.
     """
-    total = sum(wanted.values())
-    if total <= 0 or seats <= 0:
-        return dict.fromkeys(wanted, 0)
-    rivals = len(wanted)
-    held = {s: max(0, int(w / total * max(0, seats - rivals)) - 1) for s, w in wanted.items()}
-    queue = [(-w / (2 * held[s] + 1), i, s) for i, (s, w) in enumerate(wanted.items()) if w > 0]
-    heapq.heapify(queue)
-    for _ in range(seats - sum(held.values())):
-        _, i, s = heapq.heappop(queue)
-        held[s] += 1
-        heapq.heappush(queue, (-wanted[s] / (2 * held[s] + 1), i, s))
-    return held
-
-
-def shard_quotas(wanted: Mapping[Hashable, float], seats: int, shards: int) -> list[dict[Hashable, int]]:
-    """Blocks of each source in every shard of the mix.
-
-    Shard ``k`` gets what the first ``(k + 1) / shards`` of the seats add to the
-    earlier ones, so every shard mirrors the mix and the shards sum to it.
+    length = F.greatest(F.lit(1), F.least(F.lit(block), F.floor(F.col("target") / LEAST_BLOCKS))).cast("long")
+    cut = sources.withColumn("block", length).withColumn("blocks", F.ceil(F.col("size") / F.col("block")))
+    limit = F.col("blocks") * most
+    rounded = F.least(F.floor(F.col("target") / F.col("block") + 0.5), limit)
+    quota = F.when(F.col("target") < F.col("size") * most, rounded).otherwise(limit)
+    return cut.withColumn("quota", quota)
+
+
+def with_shards(sources: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Adds ``shards``: for each shard its blocks, whole passes over them, and the seeded choice of the rest.
+
+    Shard ``k`` holds every ``shards``-th block from ``k`` on, and gets that share of the quota.
     """
-    cuts = [apportion(wanted, seats * k // shards) for k in range(shards + 1)]
-    return [{s: b[s] - a[s] for s in wanted} for a, b in zip(cuts, cuts[1:])]
+
+    def shard(k: Column) -> Column:
+        def before(k: Column) -> Column:  # blocks of the shards before k
+            whole, rest = F.floor(F.col("blocks") / shards), F.col("blocks") % shards
+            return whole * k + F.least(k, rest)
+
+        def quota(k: Column) -> Column:
+            return F.floor(F.col("quota") * before(k) / F.greatest(F.lit(1), F.col("blocks")))
+
+        held = F.greatest(F.lit(1), before(k + 1) - before(k)).cast("long")
+        taken = (quota(k + 1) - quota(k)).cast("long")
+        stride = F.when(held % _STRIDES[0] != 0, F.lit(_STRIDES[0])).otherwise(F.lit(_STRIDES[1]))
+        return F.struct(
+            held.alias("blocks"),
+            F.floor(taken / held).alias("whole"),
+            (taken % held).alias("rest"),
+            F.when(held > 1, stride).otherwise(1).cast("long").alias("stride"),
+            F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit("")), k), held).alias("shift"),
+        )
+
+    return sources.withColumn("shards", F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), shard))
 
 
 def mix(
     sized: DataFrame,
-    weights: Mapping[str | None, float] | tuple[float, ...],
+    weights: Mapping[str | None, float] | Sequence[float],
     *,
     id_col: str = "doc_id",
     source_col: str = "source",
     size_col: str = "size",
     total_share: float = 1.5,
-    most: float = 2.0,
+    most: int = 2,
     seed: int = 7,
     block: int = BLOCK_WORDS,
     shards: int = 16,
@@ -92,70 +118,62 @@ def mix(
     """Adds source_size, target, taken and the repeats of the mix to every document.
 
     ``weights`` is a weight per source, or weights given in turn to the sources
-    in code point order, null last. ``taken`` counts the words that the mix
-    takes from a document, at most ``most`` times (a whole number) its size.
+    in code point order, null last; sources without a weight are left out.
+    ``taken`` counts the words that the mix takes from a document, at most ``most``
+    times its size.
     ``repeats`` is how often to use the whole document instead: ``taken / size``
     rounded up or down by a seeded draw, so that totals stay near the targets.
-    Null sources form a source; documents without words are taken zero times.
-    Source totals are handled on the driver: one row per source, at most
-    ``MAX_SOURCES``, more is an error.
+
+    Null sources form a source; documents without words are taken zero times. Ids
+    must be unique. There may be any number of sources. Existing columns named like
+    the added ones are replaced, and an empty table gives an empty result.
     """
-    key = F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit(""))
-    rows = sized.withColumns({"_key": key, "_draw": F.xxhash64(F.lit(seed), F.col(id_col))})
-    rows = rows.withColumn("_bucket", F.pmod("_draw", F.lit(BUCKETS)).cast("int"))
-    buckets = rows.groupBy("_key", "_bucket").agg(F.sum(size_col).alias("_words"))
-    found = buckets.groupBy("_key").agg(F.sum("_words").alias("words")).limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    sizes = {r["_key"][1:] if r["_key"] else None: r["words"] for r in found}
-    sizes = {s: sizes[s] for s in sorted(sizes, key=lambda s: (s is None, s or ""))}
-    if not isinstance(weights, Mapping):
-        weights = {s: weights[i % len(weights)] for i, s in enumerate(sizes)}
-    wanted = targets(sizes, weights, total_share * sum(sizes.values()), most)
-    quotas = shard_quotas(wanted, round(sum(wanted.values()) / block), shards)
-    plan = [
-        _choice(s, sizes[s], wanted[s], sum(q[s] for q in quotas), block, random.Random(f"{seed} {s}")) for s in sizes
-    ]
-    plan = rows.sparkSession.createDataFrame(
-        plan, "_key string, source_size long, target double, _blocks long, _whole long, _rest long, _stride long, _shift long"
-    )
-    taken = _taken(rows, buckets, F.broadcast(plan), id_col, size_col, block)
-    share = F.when(F.col(size_col) > 0, F.col("taken") / F.col(size_col)).otherwise(0)
+    values = {"_source": F.col(source_col), "_size": F.col(size_col), "_draw": F.xxhash64(F.lit(seed), F.col(id_col))}
+    rows = sized.withColumns(values).withColumn("_bucket", F.pmod("_draw", F.lit(BUCKETS)).cast("int"))
+    buckets = stored(rows.groupBy("_source", "_bucket").agg(F.sum("_size").alias("_words")), "source-buckets")
+    sources = buckets.groupBy(F.col("_source").alias("source")).agg(F.sum("_words").alias("size"))
+    targets = with_targets(stored(weighted(sources, weights), "source-weights"), total_share, most)
+    plan = with_shards(with_quotas(targets, block, most), shards, seed)
+
+    earlier = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = buckets.withColumn("_start", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
+    packed = F.struct("target", "block", "shards", F.col("size").alias("source_size"))
+    starts = starts.join(plan.select("source", packed.alias("_plan")), F.col("_source").eqNullSafe(F.col("source")))
+    starts = starts.select(F.col("_source").alias("_name"), F.col("_bucket").alias("_part"), "_start", "_plan")
+    laid = _laid(rows, id_col).join(starts, F.col("_source").eqNullSafe(F.col("_name")) & (F.col("_bucket") == F.col("_part")))
+    share = F.when(F.col("_size") > 0, F.col("_taken") / F.col("_size")).otherwise(0)
     draw = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(id_col)), F.lit(1 << 20)) / (1 << 20)
-    columns = [c for c in sized.columns if c not in ("source_size", "target", "taken", "repeats")]
-    return taken.withColumn("repeats", F.floor(share + draw).cast("int")).select(
-        *columns, "source_size", "target", "taken", "repeats"
-    )
-
+    added = {
+        "source_size": F.col("_plan.source_size"),
+        "target": F.col("_plan.target"),
+        "taken": F.col("_taken"),
+        "repeats": F.floor(share + draw).cast("int"),
+    }
+    kept = [c for c in sized.columns if c.lower() not in added]
+    return laid.withColumn("_taken", _taken(shards)).select(*kept, *[value.alias(name) for name, value in added.items()])
 
-def _choice(source: str | None, size: int, target: float, quota: int, block: int, draw: random.Random) -> tuple:
-    """How a source's quota is met: whole passes over its blocks, then some more in seeded order."""
-    blocks = max(1, -(-size // block))
-    whole, rest = divmod(quota, blocks)
-    stride = next(p for p in _STRIDES if blocks % p or blocks == 1)
-    return ("" if source is None else f"={source}", size, target, blocks, whole, rest, stride, draw.randrange(blocks))
 
+def _laid(rows: DataFrame, id_col: str) -> DataFrame:
+    """Adds ``_until``, the words up to each document's end in its source's bucket.
 
-def _taken(rows: DataFrame, buckets: DataFrame, plan: DataFrame, id_col: str, size_col: str, block: int) -> DataFrame:
-    """Lays each source's documents end to end and counts every document's words in taken blocks.
-
-    Running totals are kept per source and bucket, then shifted by the words of
+    Running totals are kept per source and bucket and shifted later by the words of
     the earlier buckets, so a large source is spread over many tasks.
     """
-    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = buckets.select("_key", "_bucket", F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_start"))
-    line = Window.partitionBy("_key", "_bucket").orderBy("_draw", id_col)
-    until = F.sum(size_col).over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    laid = rows.withColumn("_until", until).join(starts, ["_key", "_bucket"]).join(plan, "_key")
-    laid = laid.withColumn("_last", F.col("_start") + F.col("_until")).withColumn("_first", F.col("_last") - F.col(size_col))
+    line = Window.partitionBy("_source", "_bucket").orderBy("_draw", id_col)
+    return rows.withColumn("_until", F.sum("_size").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
+def _taken(shards: int) -> Column:
+    """Words of a document that lie in taken blocks, each counted as often as its block is taken."""
+    last = F.col("_start") + F.col("_until")
+    first, block = last - F.col("_size"), F.col("_plan.block")
 
     def words(i: Column) -> Column:
-        chosen = F.pmod(i * F.col("_stride") + F.col("_shift"), F.col("_blocks")) < F.col("_rest")
-        inside = F.least((i + 1) * block, F.col("_last")) - F.greatest(i * block, F.col("_first"))
-        return F.when(chosen, inside).otherwise(F.lit(0)).cast("long")
-
-    blocks = F.sequence(F.floor(F.col("_first") / block), F.floor((F.col("_last") - 1) / block))
-    part = F.aggregate(blocks, F.lit(0).cast("long"), lambda total, i: total + words(i))
-    return laid.withColumn(
-        "taken", F.when(F.col(size_col) > 0, F.col("_whole") * F.col(size_col) + part).otherwise(0).cast("long")
-    )
+        shard = F.get("_plan.shards", F.pmod(i, F.lit(shards)).cast("int"))
+        place = F.floor(i / shards) * shard["stride"] + shard["shift"]
+        times = shard["whole"] + F.when(F.pmod(place, shard["blocks"]) < shard["rest"], 1).otherwise(0)
+        return (F.least((i + 1) * block, last) - F.greatest(i * block, first)) * times
+
+    blocks = F.sequence(F.floor(first / block), F.floor((last - 1) / block))
+    total = F.aggregate(blocks, F.lit(0).cast("long"), lambda total, i: total + words(i).cast("long"))
+    return F.when(F.col("_size") > 0, total).otherwise(0).cast("long")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,9 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm import byte_bpe
+
 # Word pattern of the byte-level vocabularies that come as tiktoken rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The vocabulary's special token; its id follows those of the rank file.
+MARK = "<|endoftext|>"
+LONG_BLANK = 50_000
 END = 0
 BLOCK_PIECES = 8_192
 
@@ -37,7 +43,20 @@ def default_ranks() -> str:
 def encoder(ranks: str) -> tiktoken.Encoding:
     with open(ranks, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens={MARK: len(table)})
+
+
+def token_ids(text: str, ranks: str) -> np.ndarray:
+    """Ids of a whole text; the vocabulary's special token keeps its id where a text holds it.
+
+    The library's pattern search runs out of stack in very long white space. Such
+    texts are encoded by joined halves, which gives the same ids.
+    """
+    if len(text) < LONG_BLANK or not re.search(rf"\s{{{LONG_BLANK}}}", text):
+        return encoder(ranks).encode_to_numpy(text, allowed_special="all")
+    parts = [np.frombuffer(byte_bpe.encode_text(part, byte_bpe.pieces(ranks)), "<u4") for part in text.split(MARK)]
+    mark = np.array([encoder(ranks).eot_token], "<u4")
+    return np.concatenate([parts[0], *[ids for part in parts[1:] for ids in (mark, part)]])
 
 
 def best_fit(lengths: np.ndarray, *, tokens: int, documents: int, cost: int, score: str = "residual") -> np.ndarray:
@@ -142,12 +161,11 @@ def pack(
             held, lengths = [], []
             return batch
 
-        encode = encoder(ranks).encode_to_numpy
         rows_type = pa.int64()
         for batch in batches:
             rows_type = batch.schema.field(0).type
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), np.uint32(END)).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", ranks), np.uint32(END)).astype("<u4")
                 cut = len(ids) % tokens or min(tokens, len(ids))
                 for piece, (low, high) in enumerate(zip([0, *range(cut, len(ids), tokens)], range(cut, len(ids) + 1, tokens))):
                     held.append((key, piece, low, ids[low:high].tobytes()))

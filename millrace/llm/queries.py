@@ -49,18 +49,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard out of 24 of near-equal bytes, with its place in the shard.
 
-    ``grown_shard`` is its shard after the stored map is edited for one shard more.
+    ``next_shard`` is its shard after the stored map is edited for one shard more.
+    ``grown_shard`` is null, since byte sizes, not the number of shards, decide here.
     """
     docs = table(spark, folder, "documents")
     size = (F.length(text_bytes()) + 8).cast("long").alias("size")
     sized = stored(docs.select("doc_id", size, F.crc32(text_bytes()).alias("text_crc32")), "document-sizes")
-    loads = {r["virtual_slot"]: r["bytes"] for r in sharding.slot_loads(sized).collect()}
+    loads = sharding.slot_loads(sized)
     maps = fresh_folder(spark, "slot-maps")
     sharding.write_map(spark, sharding.balanced_map(loads, SHARDS), maps, version=1)
     current = sharding.read_map(spark, maps, version=1)
     grown = sharding.rebalanced_map({r["virtual_slot"]: r["shard"] for r in current.collect()}, loads, SHARDS + 1)
     sharding.write_map(spark, grown, maps, version=2)
-    grown = sharding.read_map(spark, maps, version=2).withColumnRenamed("shard", "grown_shard")
+    grown = sharding.read_map(spark, maps, version=2).withColumnRenamed("shard", "next_shard")
     placed = sharding.place(sized, current).join(F.broadcast(grown), "virtual_slot")
     return placed.select(
         "doc_id",
@@ -69,7 +70,8 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("bytes").alias("law"),
         "shard",
         F.col("position").cast("long").alias("slot"),
-        "grown_shard",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "next_shard",
         "virtual_slot",
     )
 
@@ -86,7 +88,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = table(spark, folder, "documents")
     sized = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "document-words")
-    mixed = mixing.mix(sized, (5.0, 2.0, 1.0), total_share=1.5, most=2.0)
+    mixed = mixing.mix(sized, (5.0, 2.0, 1.0), total_share=1.5, most=2)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 

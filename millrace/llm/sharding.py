@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 SLOTS = 4096
 
 
-def slot_loads(sized: DataFrame, *, id_col: str = "doc_id", size_col: str = "size", slots: int = SLOTS) -> DataFrame:
-    """Bytes and rows of every used slot: virtual_slot, bytes, rows."""
+def slot_loads(sized: DataFrame, *, id_col: str = "doc_id", size_col: str = "size", slots: int = SLOTS) -> dict[int, int]:
+    """Bytes of every slot, 0 for slots without records, so that a map of them places any later record."""
     slot = F.pmod(F.xxhash64(id_col), F.lit(slots)).cast("int")
-    return sized.groupBy(slot.alias("virtual_slot")).agg(F.sum(size_col).alias("bytes"), F.count("*").alias("rows"))
+    used = sized.groupBy(slot.alias("virtual_slot")).agg(F.sum(size_col).alias("bytes")).collect()
+    return dict.fromkeys(range(slots), 0) | {r["virtual_slot"]: r["bytes"] or 0 for r in used}
 
 
 def balanced_map(loads: dict[int, int], shards: int) -> dict[int, int]:
@@ -27,7 +28,7 @@ def balanced_map(loads: dict[int, int], shards: int) -> dict[int, int]:
     for slot, size in sorted(loads.items(), key=lambda x: (-x[1], x[0])):
         used, shard = heapq.heappop(free)
         placed[slot] = shard
-        heapq.heappush(free, (used + size, shard))
+        heapq.heappush(free, (used + max(size, 1), shard))
     return placed
 
 
@@ -75,22 +76,23 @@ def place(sized: DataFrame, slot_map: DataFrame, *, id_col: str = "doc_id", slot
 
     Positions are numbered within each virtual slot and shifted by the rows of
     the shard's earlier slots, so no task needs the rows of a whole shard. Ids
-    decide the order; they must be unique. The map has one row per slot and is
-    small enough to send to every task.
+    decide the order; they must be unique, and a null id has a slot like any other.
+    The map has one row per slot and is small enough to send to every task.
+    Existing columns named like the added ones are replaced, and an empty table
+    gives an empty result.
     """
+    added = ("virtual_slot", "shard", "position")
+    kept = [c for c in sized.columns if c.lower() not in added]
     slot = F.pmod(F.xxhash64(id_col), F.lit(slots)).cast("int")
-    rows = sized.withColumn("virtual_slot", slot)
-    in_slot = Window.partitionBy("virtual_slot").orderBy(id_col)
+    rows = sized.withColumn("_slot", slot)
+    in_slot = Window.partitionBy("_slot").orderBy(id_col)
     earlier = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        rows.groupBy("virtual_slot")
-        .agg(F.count("*").alias("n"))
-        .join(F.broadcast(slot_map), "virtual_slot")
-        .select("virtual_slot", "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    counts = rows.groupBy(F.col("_slot").alias("virtual_slot")).agg(F.count("*").alias("n"))
+    starts = counts.join(F.broadcast(slot_map), "virtual_slot").select(
+        F.struct("virtual_slot", "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")).alias("_at")
     )
-    return (
-        rows.withColumn("place", F.row_number().over(in_slot) - 1)
-        .join(F.broadcast(starts), "virtual_slot")
-        .withColumn("position", F.col("start") + F.col("place"))
-        .drop("start", "place")
+    placed = rows.withColumn("_place", F.row_number().over(in_slot) - 1)
+    position = (F.col("_at.start") + F.col("_place")).alias("position")
+    return placed.join(F.broadcast(starts), F.col("_slot") == F.col("_at.virtual_slot")).select(
+        *kept, "_at.virtual_slot", "_at.shard", position
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -10,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from millrace.llm import embedding_dedup, exact_dedup, jaccard_join, lm_scoring, mixing, packing, quality, queries, sharding, toxicity, url_filter
 
@@ -82,6 +84,17 @@ def test_packing_round_trip(docs, texts):
         assert ids[-1] == 0 and encode.decode(ids[:-1].tolist()) == (text or "")
 
 
+def test_packed_ids_are_those_of_the_tokenizers_library(spark):
+    """Made-up texts with the special token, mixed scripts, and white space of 1.1 million characters."""
+    blank = " " * 1_100_000
+    odd = ["a <|endoftext|> b<|endoftext|>", "naïve 日本語 العربية 👩‍👩‍👧 x\x1cy\u0085z", blank, f"a{blank}b<|endoftext|>{blank}", "\n" * 70_000 + "."]
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = packing.pack(spark.createDataFrame(enumerate(odd), "doc_id long, text string")).orderBy("doc_id", "piece").collect()
+    for i, text in enumerate(odd):
+        ids = np.frombuffer(b"".join(r.tokens for r in rows if r.doc_id == i), "<u4").tolist()
+        assert ids == [*library.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_packing_joins_long_and_short_documents_of_different_files(spark):
     """Documents of 14 and 6 tokens, stored apart, fill sequences of 20 together."""
     parts = [[(n * 1000 + i, "x" + " x" * (n - 2)) for i in range(200)] for n in (14, 6)]
@@ -93,7 +106,7 @@ def test_packing_joins_long_and_short_documents_of_different_files(spark):
 
 def test_shards_are_even_and_rebalancing_moves_little(docs):
     sized = docs.select("doc_id", F.lit(10).alias("size"))
-    loads = {r.virtual_slot: r.bytes for r in sharding.slot_loads(sized).collect()}
+    loads = sharding.slot_loads(sized)
     old = sharding.balanced_map(loads, 4)
     new = sharding.rebalanced_map(old, loads, 5)
     used = [sum(loads[s] for s in loads if new[s] == shard) for shard in range(5)]
@@ -105,9 +118,23 @@ def test_one_shard_more_moves_few_documents(spark, tmp_path):
     docs = spark.range(5_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     rows = queries.shards(spark, str(tmp_path)).collect()
-    counts = Counter(r.grown_shard for r in rows)
+    counts = Counter(r.next_shard for r in rows)
+    assert all(r.grown_shard is None for r in rows)
     assert set(counts) == set(range(queries.SHARDS + 1)) and max(counts.values()) - min(counts.values()) <= 10
-    assert 0 < sum(r.shard != r.grown_shard for r in rows) <= 2 * len(rows) / queries.SHARDS
+    assert 0 < sum(r.shard != r.next_shard for r in rows) <= 2 * len(rows) / queries.SHARDS
+
+
+def test_an_older_map_places_new_records(spark, tmp_path):
+    old = spark.range(20).select(F.col("id").alias("doc_id"), F.lit(5).alias("size"))
+    sharding.write_map(spark, sharding.balanced_map(sharding.slot_loads(old), 6), f"{tmp_path}/maps", version=1)
+    new = spark.range(1_000, 3_000).selectExpr("id AS doc_id", "7 AS size", "'a' AS start", "1 AS place", "2 AS Shard", "3 AS n")
+    rows = sharding.place(new, sharding.read_map(spark, f"{tmp_path}/maps", version=1)).collect()
+    places = defaultdict(list)
+    for r in rows:
+        places[r.shard].append(r.position)
+    assert len(rows) == 2_000 and set(places) == set(range(6))
+    assert all(sorted(found) == list(range(len(found))) for found in places.values())
+    assert rows[0].start == "a" and rows[0].place == 1
 
 
 def test_mix_comes_near_its_targets(docs):
@@ -119,7 +146,38 @@ def test_mix_comes_near_its_targets(docs):
         taken[r.source] += r.taken
         target[r.source] = r.target
     assert all(abs(taken[s] - target[s]) <= 2 * mixing.BLOCK_WORDS for s in target)
-    assert mixing.apportion({"a": 53.0, "b": 24.0, "c": 23.0}, 7) == {"a": 3, "b": 2, "c": 2}
+
+
+def test_quotas_go_to_the_highest_quotients(spark):
+    """A seat at a time to the highest target / (2 * held + 1) gives the same numbers of blocks."""
+    targets = {f"s{i}": 100.0 * (i + 1) ** 2 + i for i in range(30)} | {None: 6_400.0}
+    rows = spark.createDataFrame([(s, 10**9, t) for s, t in targets.items()], "source string, size long, target double")
+    quotas = {r.source: r.quota for r in mixing.with_quotas(rows, 1, 2).collect()}
+    held = dict.fromkeys(targets, 0)
+    for _ in range(sum(quotas.values())):
+        held[max(held, key=lambda s: targets[s] / (2 * held[s] + 1))] += 1
+    assert quotas == held
+
+
+@pytest.mark.parametrize("shards", [1, 7, 16])
+def test_no_document_above_twice_its_size(spark, shards):
+    """Fifty sources, one of them huge and most of them capped."""
+    draw = random.Random(4)
+    rows = [(i, "big" if i % 2 else f"s{i % 98:02d}", draw.choice([0, 1, 5, 63, 64, 65, 700])) for i in range(3_000)]
+    rows += [(9_000 + i, f"tiny{i}", i) for i in range(5)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, size long").withColumn("block", F.lit("x"))
+    mixed = mixing.mix(frame, (1.0, 9.0, 300.0), shards=shards).collect()
+    assert len(mixed) == len(rows) and all(0 <= r.taken <= 2 * r["size"] for r in mixed)
+    sizes, taken, target = Counter(), Counter(), {}
+    for r in mixed:
+        sizes[r.source] += r["size"]
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    open_sources = {s for s in sizes if target[s] < 2 * sizes[s]}
+    assert "big" in open_sources and abs(sum(target.values()) - 1.5 * sum(sizes.values())) < 1e-3
+    for s in sizes:
+        assert abs(taken[s] - target[s]) <= max(2 * min(64, sizes[s] / 16), 1), s
+        assert s in open_sources or taken[s] == 2 * sizes[s]
 
 
 def test_embedding_links(spark):
