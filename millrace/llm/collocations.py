@@ -26,7 +26,7 @@ DEPTH = 4
 # Runs handled at once when texts are read or runs are dealt.
 CHUNK = 250_000
 # Groups that runs are dealt to in one step; more groups take more steps.
-FAN = 256
+FAN = 1024
 SLICE = 4096
 # Pieces end at punctuation and line ends; within them, words end at spaces and tabs.
 PIECES = bytes.maketrans(b"\t.,;:!?\x0b\x0c\r", b" \n\n\n\n\n\n\n\n\n")

@@ -154,3 +154,39 @@ def update_inbox(inbox: DataFrame, new_posts: DataFrame, follows: DataFrame, k:
     kept = inbox.select("user_id", "author_id", "post_id", "ts").join(current, ["user_id", "author_id"], "left_semi")
     merged = kept.unionByName(arrived).groupBy("user_id", "author_id", "post_id").agg(F.max("ts").alias("ts"))
     return top_k(merged, ["user_id"], newest_first(), k).select(*TIMELINE_COLUMNS)
+
+
+def follower_changes(actions: DataFrame) -> DataFrame:
+    """``[author_id, ts, change]``: by how many followers each author gained or lost in each second.
+
+    A user counts from a follow until the next unfollow. Repeated follows and
+    actions overruled in the same second (by ``seq``) change nothing.
+    """
+    valid = actions.where(F.col("action").isin("follow", "unfollow"))
+    state = valid.groupBy("user_id", "followee_id", "ts").agg((F.max_by("action", "seq") == "follow").cast("int").alias("_follows"))
+    before = F.lag("_follows", 1, 0).over(Window.partitionBy("user_id", "followee_id").orderBy("ts"))
+    changes = state.withColumn("change", F.col("_follows") - before).where("change <> 0")
+    return changes.groupBy(F.col("followee_id").alias("author_id"), "ts").agg(F.sum("change").alias("change"))
+
+
+def reach_at_publication(posts: DataFrame, actions: DataFrame) -> DataFrame:
+    """``[author_id, post_id, published_at, followers]``: followers at the moment each post first appeared.
+
+    Posts and changes lie on one line of time per author. Changes are summed per day
+    first, so an author's whole history is never sorted in one task.
+    """
+    published = posts.groupBy("author_id", "post_id").agg(F.min("ts").alias("ts"))
+    changes = stored(follower_changes(actions), "follower-changes")
+    line = published.withColumn("change", F.lit(0).cast("bigint")).unionByName(
+        changes.withColumn("post_id", F.lit(None).cast(published.schema["post_id"].dataType))
+    )
+    days = changes.groupBy("author_id", F.to_date("ts").alias("_day")).agg(F.sum("change").alias("_change"))
+    posted = published.select("author_id", F.to_date("ts").alias("_day"), F.lit(0).cast("bigint").alias("_change")).distinct()
+    earlier = Window.partitionBy("author_id").orderBy("_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = days.unionByName(posted).groupBy("author_id", "_day").agg(F.sum("_change").alias("_change"))
+    totals = totals.withColumn("_before", F.sum("_change").over(earlier) - F.col("_change")).drop("_change")
+    today = Window.partitionBy("author_id", "_day").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = line.withColumn("_day", F.to_date("ts")).withColumn("_today", F.sum("change").over(today)).where("post_id IS NOT NULL")
+    return known.join(totals, ["author_id", "_day"]).select(
+        "author_id", "post_id", F.col("ts").alias("published_at"), (F.col("_before") + F.col("_today")).alias("followers")
+    )

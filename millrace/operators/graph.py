@@ -87,3 +87,27 @@ def separation_degrees(nbrs: DataFrame, landmarks: Sequence[str]) -> DataFrame:
         frontier = stored(step.distinct().join(reached, ["node", "landmark"], "left_anti"), "separation")
         reached = reached.unionByName(frontier)
     return reached
+
+
+def triangles(nbrs: DataFrame) -> DataFrame:
+    """``[node, friends, triangles, clustering]`` of every node; self-loops don't count.
+
+    Every friendship points from the person with fewer friends to the one with more.
+    A triangle then has one corner that points to the other two, and no one points
+    to more than about the square root of twice all friendships, however many
+    friends they have: hubs make no pairs of all their friends.
+    """
+    loops = F.col("node") == F.col("neighbour")
+    degrees = stored(nbrs.groupBy("node").agg(F.count(F.when(~loops, 1)).alias("friends")), "friend-counts")
+    other = degrees.select(F.col("node").alias("neighbour"), F.col("friends").alias("_friends"))
+    order = F.struct("friends", "node") < F.struct("_friends", "neighbour")
+    pointed = nbrs.where(~loops).join(degrees, "node").join(other, "neighbour").where(order)
+    pointed = stored(pointed.select("node", "neighbour", F.struct("_friends", "neighbour").alias("place")), "pointed-friends")
+    first = pointed.select(F.col("node").alias("a"), F.col("neighbour").alias("b"), F.col("place").alias("_b"))
+    second = pointed.select(F.col("node").alias("a"), F.col("neighbour").alias("c"), F.col("place").alias("_c"))
+    closing = pointed.select(F.col("node").alias("b"), F.col("neighbour").alias("c"))
+    found = first.join(second, "a").where("_b < _c").join(closing, ["b", "c"])
+    corners = found.select(F.explode(F.array("a", "b", "c")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    pairs = F.col("friends") * (F.col("friends") - 1) / 2
+    counted = degrees.join(corners, "node", "left").fillna(0, ["triangles"])
+    return counted.withColumn("clustering", F.when(F.col("friends") > 1, F.col("triangles") / pairs))

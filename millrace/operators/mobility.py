@@ -126,3 +126,65 @@ def day_rejects(ingested: DataFrame, day: str) -> DataFrame:
         .groupBy("reject_reason")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def visits(intervals: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """``[imsi, location, start, end]`` in epoch seconds: unbroken stays within a slot, from :func:`stay_intervals`."""
+    start = F.unix_seconds("ts")
+    stays = intervals.where(F.col("gap_seconds").between(1, max_gap_seconds))
+    stays = stays.select("imsi", "location", "day", "slot", start.alias("start"), (start + F.col("gap_seconds")).alias("end"))
+    order = Window.partitionBy("imsi", "day", "slot").orderBy("start")
+    goes_on = (F.lag("end").over(order) == F.col("start")) & (F.lag("location").over(order) == F.col("location"))
+    numbered = stays.withColumn("_new", (~F.coalesce(goes_on, F.lit(False))).cast("int")).withColumn("_visit", F.sum("_new").over(order))
+    grouped = numbered.groupBy("imsi", "day", "slot", "_visit", "location")
+    return grouped.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("day", "slot", "_visit")
+
+
+def shared_stays(visited: DataFrame, busy: int = 200) -> DataFrame:
+    """``[imsi_a, imsi_b, location, minutes]``: how long two subscribers were at one cell together, from :func:`visits`.
+
+    Visits are cut at full hours, and a cell's hour with more than ``busy`` visits is
+    cut into narrower slices, a minute at least. Only visits of one slice are
+    compared, and the seconds shared in all slices add up.
+    """
+    hours = F.explode(F.sequence(F.floor(F.col("start") / 3600), F.floor((F.col("end") - 1) / 3600))).alias("hour")
+    hourly = visited.select("*", hours)
+    loads = hourly.groupBy("location", "hour").agg(F.count(F.lit(1)).alias("_n"))
+    width = F.floor(F.lit(3600) / F.least(F.lit(60), F.ceil(F.col("_n") / busy)))
+    cut = hourly.join(loads.select("location", "hour", width.alias("_width")), ["location", "hour"])
+    from_, until = F.greatest("start", F.col("hour") * 3600), F.least("end", (F.col("hour") + 1) * 3600)
+    slices = F.explode(F.sequence(F.floor(from_ / F.col("_width")), F.floor((until - 1) / F.col("_width")))).alias("slice")
+    dealt = cut.select("imsi", "location", "hour", "_width", from_.alias("start"), until.alias("end"), slices)
+    dealt = dealt.select(
+        "imsi",
+        "location",
+        "hour",
+        "slice",
+        F.greatest("start", F.col("slice") * F.col("_width")).alias("start"),
+        F.least("end", (F.col("slice") + 1) * F.col("_width")).alias("end"),
+    )
+    other = dealt.select(F.col("imsi").alias("imsi_b"), "location", "hour", "slice", F.col("start").alias("_start"), F.col("end").alias("_end"))
+    shared = F.least("end", "_end") - F.greatest("start", "_start")
+    met = dealt.withColumnRenamed("imsi", "imsi_a").join(other, ["location", "hour", "slice"]).where((F.col("imsi_a") < F.col("imsi_b")) & (shared > 0))
+    return met.groupBy("imsi_a", "imsi_b", "location").agg((F.sum(shared) / F.lit(60.0)).alias("minutes"))
+
+
+# 2 to this power registers per sketch: a standard error of 0.8%.
+SKETCH_BITS = 14
+
+
+def daily_visitors(df: DataFrame) -> DataFrame:
+    """``[location, day, visitors]``: a mergeable sketch of the different subscribers seen at a cell on a day."""
+    return df.groupBy("location", F.to_date("ts").alias("day")).agg(F.hll_sketch_agg("imsi", F.lit(SKETCH_BITS)).alias("visitors"))
+
+
+def visitors_between(daily: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """``[first_day, last_day, location, visitors]``: estimated different subscribers over a range of days.
+
+    Reads the sketches of :func:`daily_visitors` only; a subscriber seen on several days counts once.
+    """
+    first, last = F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))
+    merged = daily.where(F.col("day").between(first, last)).groupBy("location").agg(F.hll_union_agg("visitors").alias("visitors"))
+    return merged.select(
+        first.alias("first_day"), last.alias("last_day"), "location", F.hll_sketch_estimate("visitors").cast("double").alias("visitors")
+    )

@@ -62,6 +62,11 @@ def account_influence(spark: SparkSession, base: str) -> DataFrame:
     return feed.influence(following(spark, base))
 
 
+def reach_at_publication(spark: SparkSession, base: str) -> DataFrame:
+    """How many followers each author had when each of their posts appeared."""
+    return feed.reach_at_publication(feed_posts(spark, base), follow_actions(spark, base))
+
+
 def own_posts(spark: SparkSession, base: str) -> DataFrame:
     """Every author's posts ranked newest first."""
     return feed.own_posts(latest_posts(spark, base))
@@ -157,3 +162,15 @@ SELECT p.author_id, p.post_id, p.ts, p.text, count(t.user_id) AS reach
 FROM ({PUBLISH_POSTS_SQL}) p LEFT JOIN ({HOME_TIMELINE_SQL}) t USING (author_id, post_id)
 GROUP BY ALL
 """
+
+
+REACH_AT_PUBLICATION_SQL = """
+WITH p AS (SELECT author_id, post_id, min(ts) AS published_at FROM feed_posts GROUP BY 1, 2),
+s AS (
+  SELECT author_id, post_id, user_id, arg_max(action, (a.ts, seq)) AS action
+  FROM p JOIN follow_actions a ON followee_id = author_id AND a.ts <= published_at
+  WHERE action IN ('follow', 'unfollow') GROUP BY 1, 2, 3
+)
+SELECT author_id, post_id, published_at, count(*) FILTER (action = 'follow') AS followers
+FROM p LEFT JOIN s USING (author_id, post_id) GROUP BY 1, 2, 3
+"""

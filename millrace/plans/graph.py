@@ -88,6 +88,11 @@ def separation_degrees_job(spark: SparkSession, base: str) -> DataFrame:
     return graphops.separation_degrees(nbrs, LANDMARKS)
 
 
+def friend_triangles(spark: SparkSession, base: str) -> DataFrame:
+    """How many of each person's friends are friends with each other."""
+    return graphops.triangles(stored(neighbour_pairs(spark, base), "neighbours"))
+
+
 # Expected results as DuckDB SQL over views named like the input tables.
 
 INGEST_EDGES_SQL = """
@@ -140,3 +145,16 @@ walk(node, landmark, degree) USING KEY (node, landmark) AS (
 )
 SELECT node, landmark, degree FROM walk
 """
+
+
+FRIEND_TRIANGLES_SQL = f"""
+WITH n AS (SELECT * FROM ({NEIGHBOURS_SQL})), f AS (SELECT * FROM n WHERE node <> neighbour),
+t AS (
+  SELECT x.node, count(*) AS triangles
+  FROM f x JOIN f y ON x.node = y.node AND x.neighbour < y.neighbour
+  JOIN f z ON z.node = x.neighbour AND z.neighbour = y.neighbour GROUP BY x.node
+), c AS (SELECT node, count(*) FILTER (node <> neighbour) AS friends FROM n GROUP BY node)
+SELECT node, friends, coalesce(triangles, 0) AS triangles,
+       CASE WHEN friends > 1 THEN coalesce(triangles, 0) / (friends * (friends - 1) / 2) END AS clustering
+FROM c LEFT JOIN t USING (node)
+"""

@@ -16,6 +16,7 @@ from millrace.sources.sinks import write_delimited
 ANALYSIS_DAY = "2016-01-29"
 MONTH_FIRST_DAY, MONTH_LAST_DAY = "2016-01-01", "2016-01-31"
 BOUNDS = mobility.DEFAULT_BOUNDS
+VISITOR_WEEK = ("2016-01-04", "2016-01-10")
 
 
 def sighting_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -132,6 +133,18 @@ def commuter_flows_job(spark: SparkSession, base: str) -> DataFrame:
     return flows
 
 
+def shared_stays(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of subscribers who were at the same cell at the same time, with the minutes they shared."""
+    return mobility.shared_stays(stored(mobility.visits(stay_intervals(spark, base)), "visits"))
+
+
+def cell_visitors(spark: SparkSession, base: str) -> DataFrame:
+    """Different subscribers per cell in a week and in its month, from stored daily sketches."""
+    daily = stored(mobility.daily_visitors(sightings(spark, base)), "daily-visitors")
+    week = mobility.visitors_between(daily, *VISITOR_WEEK)
+    return week.unionByName(mobility.visitors_between(daily, MONTH_FIRST_DAY, MONTH_LAST_DAY))
+
+
 # Expected results as DuckDB SQL over views named like the input tables.
 
 _PADDED = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -236,3 +249,12 @@ WITH totals AS (
 )
 SELECT home, work, count(*) AS subscribers FROM cells GROUP BY 1, 2
 """
+
+
+SHARED_STAYS_SQL = f"""
+WITH s AS (SELECT imsi, location, epoch(ts) AS a, epoch(ts) + gap_seconds AS b
+           FROM ({STAY_INTERVALS_SQL}) WHERE gap_seconds <= {mobility.MAX_GAP_SECONDS})
+SELECT x.imsi AS imsi_a, y.imsi AS imsi_b, location, sum(least(x.b, y.b) - greatest(x.a, y.a)) / 60.0 AS minutes
+FROM s x JOIN s y USING (location)
+WHERE x.imsi < y.imsi AND least(x.b, y.b) > greatest(x.a, y.a) GROUP BY 1, 2, 3
+"""

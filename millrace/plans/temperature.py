@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import after_fields
 from millrace.operators import ingest
 from millrace.operators.ranking import peak_per_group, rank_within_groups, top_days as top_days_per_group
+from millrace.operators.runs import hot_days, longest_runs
 from millrace.session import fresh_folder, use_utc
 from millrace.sources.lines import read_table
 from millrace.sources.sinks import write_grouped
@@ -97,6 +98,11 @@ def yearly_temperature_job(spark: SparkSession, base: str) -> DataFrame:
     return read_yearly_output(spark, output)
 
 
+def heat_waves(spark: SparkSession, base: str) -> DataFrame:
+    """Each year's longest runs of days above that year's 90th percentile of daily maxima."""
+    return longest_runs(hot_days(readings(spark, base), 90))
+
+
 # Expected results as DuckDB SQL over views named like the input tables.
 
 _INGEST_READINGS = """
@@ -151,3 +157,16 @@ SELECT year,
        temperature, value AS line
 FROM r
 """
+
+
+HEAT_WAVES_SQL = f"""
+WITH d AS (SELECT year, CAST(ts AS DATE) AS day, max(temperature) AS peak FROM {_READINGS} GROUP BY 1, 2),
+c AS (SELECT year, peak, (SELECT count(*) FROM d e WHERE e.year = d.year AND e.peak <= d.peak) AS upto,
+             (SELECT count(*) FROM d e WHERE e.year = d.year) AS days FROM d),
+t AS (SELECT year, min(peak) AS threshold FROM c WHERE 10 * upto >= 9 * days GROUP BY year),
+h AS (SELECT year, day, peak, threshold, day - CAST(row_number() OVER (PARTITION BY year ORDER BY day) AS INTEGER) AS run
+      FROM d JOIN t USING (year) WHERE peak > threshold),
+r AS (SELECT year, min(day) AS first_day, max(day) AS last_day, count(*) AS days, max(peak) AS peak, max(threshold) AS threshold
+      FROM h GROUP BY year, run)
+SELECT * FROM r QUALIFY days = max(days) OVER (PARTITION BY year)
+"""

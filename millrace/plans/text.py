@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import after_fields
-from millrace.operators import ingest
+from millrace.operators import ingest, phrases, segmentation
 from millrace.operators import text as textops
 from millrace.operators.ranking import rank_within_groups
+from millrace.operators.similarity import most_similar
 from millrace.session import fresh_folder, stored, use_utc
 from millrace.sources.lines import read_table
 from millrace.sources.sinks import delimited_line, write_delimited, write_grouped
@@ -24,6 +25,9 @@ from millrace.sources.sinks import delimited_line, write_delimited, write_groupe
 # Words of the user dictionary used to cut runs of Han characters.
 USER_DICTIONARY = ["白云", "白云山", "山水", "山水画", "红花", "红花草", "新书", "花鸟", "花鸟画", "天地"]
 
+# Phrases looked up by the phrase search.
+PHRASES = ["don't", "3.14", "日月", "白云山水"]
+
 # Keywords of each ad; they are words of the dictionary.
 ADS = {"gallery": ["山水画", "花鸟画"], "books": ["新书", "天地"], "travel": ["白云山", "红花草"]}
 
@@ -195,6 +199,24 @@ def ad_targeting_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def phrase_search(spark: SparkSession, base: str) -> DataFrame:
+    """Posts that hold given phrases, with the number of places, answered from a stored index."""
+    path = fresh_folder(spark, "positions")
+    phrases.write_index(phrases.positional_index(accepted_posts(spark, base), dictionary=USER_DICTIONARY), path)
+    return phrases.find_phrases(phrases.read_index(spark, path), PHRASES, USER_DICTIONARY)
+
+
+def similar_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Every post's ten most similar posts by the cosine of their TF-IDF weights."""
+    return most_similar(stored(checked_weights(post_lines(spark, base), Observation("posts"), USER_DICTIONARY), "weights"))
+
+
+def segment_by_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """Each accepted post's terms, Han runs cut in the most likely way instead of by longest match."""
+    cut = segmentation.segment_by_likelihood(accepted_posts(spark, base), USER_DICTIONARY)
+    return cut.select("file_name", "line_no", "doc_id", "terms")
+
+
 # ---------------------------------------------------------------------------
 # Expected results as DuckDB SQL over views named like the input tables.
 # ---------------------------------------------------------------------------
@@ -370,3 +392,25 @@ WITH ads(ad, term) AS (
 )
 SELECT ad, row_number() OVER (PARTITION BY ad ORDER BY score DESC, doc_id) AS rank, doc_id, score FROM scores
 """
+
+
+PHRASE_SEARCH_SQL = f"""
+WITH p(phrase, parts) AS (
+  VALUES ('don''t', ['don', 't']), ('3.14', ['3', '14']), ('日月', ['日', '月']), ('白云山水', ['白云山', '水'])
+), found AS (
+  SELECT phrase, doc_id,
+         len(list_filter(range(1, len(terms) + 1), lambda i: terms[i:i + len(parts) - 1] = parts)) AS places
+  FROM ({SEGMENT_WITH_DICTIONARY_SQL}), p
+)
+SELECT phrase, doc_id, sum(places) AS n FROM found WHERE places > 0 GROUP BY 1, 2
+"""
+
+SIMILAR_POSTS_SQL = f"""
+WITH w AS (SELECT doc_id, term, weight FROM ({TFIDF_JOB_DICTIONARY_SQL})),
+u AS (SELECT doc_id, term, weight / sqrt(sum(weight * weight) OVER (PARTITION BY doc_id)) AS u FROM w WHERE weight > 0),
+s AS (
+  SELECT x.doc_id, y.doc_id AS similar_id, least(1.0, round(sum(x.u * y.u), 6)) AS similarity
+  FROM u x JOIN u y ON x.term = y.term AND x.doc_id <> y.doc_id GROUP BY 1, 2
+), r AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY similarity DESC, similar_id) AS rank FROM s WHERE similarity > 0)
+SELECT doc_id, rank, similar_id, similarity FROM r WHERE rank <= 10
+"""
