@@ -19,6 +19,7 @@ from millrace.session import fresh_folder, stored, use_utc
 from millrace.sources import counters, messages
 from millrace.sources.lines import read_table
 from millrace.streaming import payments as pay_stream
+from millrace.streaming import settlement
 from millrace.streaming import words as word_stream
 
 # The sale day of the sale-day jobs.
@@ -178,6 +179,18 @@ def trending_words_stream(spark: SparkSession, base: str) -> DataFrame:
     return top_k(counts, ["hour"], [F.col("n").desc(), F.col("word").asc()], 10).select("hour", "rank", "word", "n")
 
 
+def settle_once_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Streams the payments and returns the sale day's totals per shop, every order counted once.
+
+    Messages without an order id are set aside in a folder of their own.
+    """
+    output, checkpoint = fresh_folder(spark, "settled-once"), fresh_folder(spark, "settled-once-checkpoint")
+    aside = settlement.without_order(topic(spark, base, "payment_messages"))
+    _run(messages.to_folder(aside, f"{output}/without-order", f"{checkpoint}/without-order").trigger(availableNow=True).start())
+    _run(settlement.run_settlement(topic(spark, base, "payment_messages"), SALE_DAY, output, f"{checkpoint}/totals"))
+    return settlement.read_totals(spark, output)
+
+
 # Expected results as DuckDB SQL over views named like the input tables.
 
 _US_DATE = "[A-Za-z]{3} [0-9]{1,2}, [0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AaPp][Mm]"

@@ -9,8 +9,10 @@ from millrace.functions.time import on_day
 from millrace.operators import aggregates, ingest
 from millrace.operators import mobility
 from millrace.session import fresh_folder, stored, use_utc
-from millrace.sources.lines import read_table
+from millrace.sources.counters import read_latest_rows
+from millrace.sources.lines import read_table, stream_table
 from millrace.sources.sinks import write_delimited
+from millrace.streaming import visits as visit_stream
 
 # The analysis day, the month of the monthly totals, and the slot bounds.
 ANALYSIS_DAY = "2016-01-29"
@@ -145,6 +147,15 @@ def cell_visitors(spark: SparkSession, base: str) -> DataFrame:
     return week.unionByName(mobility.visitors_between(daily, MONTH_FIRST_DAY, MONTH_LAST_DAY))
 
 
+def visit_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Streams the sightings and returns each subscriber's visits to each cell."""
+    use_utc(spark)
+    output, checkpoint = fresh_folder(spark, "visits"), fresh_folder(spark, "visits-checkpoint")
+    lines = stream_table(spark, base, "sighting_lines", "file_name string, line_no bigint, value string")
+    visit_stream.run_visits(lines, output, checkpoint).awaitTermination()
+    return visit_stream.read_visits(read_latest_rows(spark, output, visit_stream.KEY))
+
+
 # Expected results as DuckDB SQL over views named like the input tables.
 
 _PADDED = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -258,3 +269,12 @@ SELECT x.imsi AS imsi_a, y.imsi AS imsi_b, location, sum(least(x.b, y.b) - great
 FROM s x JOIN s y USING (location)
 WHERE x.imsi < y.imsi AND least(x.b, y.b) > greatest(x.a, y.a) GROUP BY 1, 2, 3
 """
+
+
+VISIT_SESSIONS_STREAM_SQL = f"""
+WITH s AS (SELECT DISTINCT imsi, location, ts FROM ({INGEST_SIGHTINGS_SQL}) WHERE reject_reason IS NULL),
+g AS (SELECT *, ts - lag(ts) OVER (PARTITION BY imsi, location ORDER BY ts) <= INTERVAL 60 MINUTE AS goes_on FROM s),
+v AS (SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY imsi, location ORDER BY ts) AS visit FROM g)
+SELECT imsi, location, min(ts) AS first_seen, max(ts) AS last_seen, count(*) AS seconds_seen
+FROM v GROUP BY imsi, location, visit
+"""

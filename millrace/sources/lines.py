@@ -51,3 +51,12 @@ def read_text_folders(spark: SparkSession, path: str) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored in ``folder`` as ``name.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table ``name`` of ``folder``, one file or a folder of files, as a stream that reads each file once."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A file source takes a folder or a pattern, so the name is given as a pattern.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
