@@ -35,7 +35,7 @@ SPLIT = regex.compile(
 LEAF = 4
 # Pieces up to this length are remembered, up to this many of them.
 SHORT_PIECE = 64
-REMEMBERED = 100_000
+REMEMBERED = 250_000
 
 
 def default_ranks() -> str:
