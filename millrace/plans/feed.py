@@ -80,10 +80,9 @@ def home_timeline(spark: SparkSession, base: str) -> DataFrame:
 def update_inbox(spark: SparkSession, base: str) -> DataFrame:
     """Builds inboxes as of the cutoff, stores them, then applies the later posts and follows.
 
-    The update reads the stored inboxes and the rows from the cutoff on only.
-
-    The updated inbox is checkpointed before it replaces the stored table, so
-    the overwrite never reads the files it is replacing.
+    The update reads the stored inboxes and the rows from the cutoff on only. The
+    updated inboxes are a new version beside the old one, complete before anyone
+    reads it; a crash leaves the old version as it was.
     """
     cutoff = F.to_timestamp(F.lit(INBOX_CUTOFF))
     posts = latest_posts(spark, base)
@@ -91,10 +90,10 @@ def update_inbox(spark: SparkSession, base: str) -> DataFrame:
     actions = follow_actions(spark, base)
     old = feed.home_timeline(posts.where(F.col("ts") < cutoff), feed.following(actions.where(F.col("ts") < cutoff)), K)
     path = fresh_folder(spark, "inbox")
-    old.write.mode("errorifexists").parquet(path)
-    updated = feed.update_inbox(spark.read.parquet(path), arrived, feed.following(actions), K).checkpoint()
-    updated.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    old.write.parquet(f"{path}/version=1")
+    updated = feed.update_inbox(spark.read.parquet(f"{path}/version=1"), arrived, feed.following(actions), K)
+    updated.write.parquet(f"{path}/version=2")
+    return spark.read.parquet(f"{path}/version=2")
 
 
 # Expected results as DuckDB SQL over views named like the input tables.
