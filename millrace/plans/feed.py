@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators import feed
+from millrace.operators import ads, feed
+from millrace.plans.text import ADS, USER_DICTIONARY, dictionary_terms_sql
 from millrace.session import fresh_folder, stored, use_utc
 from millrace.sources.lines import read_table
+from millrace.sources.sinks import delimited_line, write_grouped
 
 # Posts and follow actions from this time on are the update applied to stored posts and inboxes.
 INBOX_CUTOFF = "2017-03-01 00:00:00"
@@ -96,6 +100,33 @@ def update_inbox(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{path}/version=2")
 
 
+def run_audience_job(
+    posts: DataFrame, follows: DataFrame, keywords: Mapping[str, Sequence[str]], dictionary: Iterable[str], output: str
+) -> None:
+    """Writes each ad's readers, highest score first, as ``user_id <TAB> posts <TAB> score`` lines in a folder per ad.
+
+    An ad reaches a reader through posts on the reader's home timeline that hold its
+    keywords; the score sums these keywords' TF-IDF weights among all posts.
+    """
+    matches = ads.keyword_posts(posts, keywords, dictionary)
+    audience = stored(ads.ad_audience(matches, feed.home_timeline(posts, follows, K)), "ad-audience")
+    order = [F.col("score").desc(), F.col("user_id").asc()]
+    write_grouped(audience, output, "ad", order, delimited_line(["user_id", "posts", "score"], "\t"))
+
+
+def ad_audience_job(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the audience job into a new folder and returns the written readers and scores."""
+    output = fresh_folder(spark, "audiences")
+    run_audience_job(publish_posts(spark, base), following(spark, base), ADS, USER_DICTIONARY, output)
+    fields = F.split("value", "\t")
+    return spark.read.schema("value string, ad string").option("lineSep", "\n").text(output).select(
+        "ad",
+        F.get(fields, 0).cast("bigint").alias("user_id"),
+        F.get(fields, 1).cast("bigint").alias("posts"),
+        F.get(fields, 2).cast("double").alias("score"),
+    )
+
+
 # Expected results as DuckDB SQL over views named like the input tables.
 
 PUBLISH_POSTS_SQL = """
@@ -173,3 +204,19 @@ s AS (
 SELECT author_id, post_id, published_at, count(*) FILTER (action = 'follow') AS followers
 FROM p LEFT JOIN s USING (author_id, post_id) GROUP BY 1, 2, 3
 """
+
+AD_AUDIENCE_JOB_SQL = f"""
+WITH ads(ad, term) AS (
+  VALUES {", ".join(f"('{ad}', '{word}')" for ad, words in ADS.items() for word in words)}
+), posts AS MATERIALIZED ({PUBLISH_POSTS_SQL}),
+tf AS (
+  SELECT author_id, post_id, term, count(*) AS tf
+  FROM (SELECT author_id, post_id, unnest({dictionary_terms_sql('text')}) AS term FROM posts) GROUP BY ALL
+), df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+matches AS (
+  SELECT ad, author_id, post_id, sum(tf * ln((SELECT count(*) FROM posts) / df)) AS weight
+  FROM tf JOIN df USING (term) JOIN ads USING (term) GROUP BY ALL
+)
+SELECT ad, user_id, count(*) AS posts, sum(weight) AS score
+FROM matches JOIN ({HOME_TIMELINE_SQL}) USING (author_id, post_id) GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import after_fields
 from millrace.operators import ingest, phrases, segmentation
 from millrace.operators import text as textops
+from millrace.operators.new_words import new_words
 from millrace.operators.ranking import rank_within_groups
 from millrace.operators.similarity import most_similar
 from millrace.session import fresh_folder, stored, use_utc
@@ -217,6 +218,26 @@ def segment_by_likelihood(spark: SparkSession, base: str) -> DataFrame:
     return cut.select("file_name", "line_no", "doc_id", "terms")
 
 
+def run_new_words_job(lines: DataFrame, output: str) -> dict[str, int]:
+    """Writes candidates for the user dictionary, found in the accepted post lines, as a Parquet table.
+
+    Returns the numbers of accepted and rejected lines. See :func:`millrace.operators.new_words.new_words`.
+    """
+    seen = Observation("posts")
+    checked = ingest.ingest_posts(lines)
+    observed = checked.observe(seen, F.count(F.lit(1)).alias("lines"), F.count(F.col("reject_reason")).alias("rejected"))
+    new_words(ingest.accepted(observed)).write.parquet(output)
+    counts = seen.get
+    return {"accepted": counts["lines"] - counts["rejected"], "rejected": counts["rejected"]}
+
+
+def new_words_job(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the search for new words into a new folder and returns the written candidates."""
+    output = fresh_folder(spark, "new-words")
+    run_new_words_job(post_lines(spark, base), output)
+    return spark.read.parquet(output)
+
+
 # ---------------------------------------------------------------------------
 # Expected results as DuckDB SQL over views named like the input tables.
 # ---------------------------------------------------------------------------
@@ -414,3 +435,20 @@ s AS (
 ), r AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY similarity DESC, similar_id) AS rank FROM s WHERE similarity > 0)
 SELECT doc_id, rank, similar_id, similarity FROM r WHERE rank <= 10
 """
+
+NEW_WORDS_JOB_SQL = f"""
+WITH runs AS MATERIALIZED (
+  SELECT unnest(regexp_extract_all(term, '\\p{{Han}}+')) AS run
+  FROM (SELECT unnest(terms) AS term FROM ({SEGMENT_TERMS_SQL}))
+), places AS MATERIALIZED (
+  SELECT run[i:i + size - 1] AS word, run[i - 1:i - 1] AS before, run[i + size:i + size] AS after
+  FROM (SELECT run, unnest(range(1, length(run) + 1)) AS i FROM runs), range(1, 5) s(size)
+  WHERE i + size - 1 <= length(run)
+), c AS MATERIALIZED (SELECT word, count(*) AS n, entropy(before) * ln(2) AS b, entropy(after) * ln(2) AS a FROM places GROUP BY word),
+cuts AS (SELECT word, n, a, b, unnest(range(1, length(word))) AS k FROM c WHERE n >= 5 AND length(word) > 1)
+SELECT cuts.word, cuts.n,
+       min(ln(cuts.n::DOUBLE * (SELECT sum(length(run)) FROM runs) / (x.n::DOUBLE * y.n))) AS cohesion,
+       least(cuts.a, cuts.b) AS freedom
+FROM cuts JOIN c x ON x.word = left(cuts.word, k) JOIN c y ON y.word = substring(cuts.word, k + 1)
+GROUP BY ALL
+"""
