@@ -109,23 +109,38 @@ def own_posts(posts: DataFrame, users: DataFrame | None = None) -> DataFrame:
     return ranked.select("author_id", "rank", "post_id", "ts")
 
 
+def follow_starts(actions: DataFrame) -> DataFrame:
+    """``[user_id, followee_id, since]``: current follows with the first follow after the last unfollow."""
+    at = F.struct("ts", "seq")
+    valid = actions.where(F.col("action").isin("follow", "unfollow") & F.col("ts").isNotNull())
+    left = F.max(F.when(F.col("action") == "unfollow", at)).over(Window.partitionBy("user_id", "followee_id"))
+    follows = valid.withColumn("_left", left).where((F.col("action") == "follow") & (F.col("_left").isNull() | (at > F.col("_left"))))
+    return follows.groupBy("user_id", "followee_id").agg(F.min("ts").alias("since"))
+
+
 def newest_of_followees(posts: DataFrame, follows: DataFrame, k: int) -> DataFrame:
     """``[user_id, author_id, post_id, ts]``: at least each user's k newest posts of their followees.
 
     Levels are taken in order of their oldest post until they hold k posts;
-    a level that is wholly older than these cannot reach the newest k.
+    a level that is wholly older than these cannot reach the newest k. If ``follows``
+    has a column ``since``, older posts of that followee don't count.
     """
+    dated = ["since"] if "since" in follows.columns else []
     newest = top_k(posts.select("author_id", "post_id", "ts"), ["author_id"], newest_first(), k, "_place")
     levelled = newest.withColumn("_level", F.ceil(F.log2("_place")).cast("int")).drop("_place")
     levels = levelled.groupBy("author_id", "_level").agg(
         F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_oldest"), F.max("ts").alias("_newest")
     )
-    offered = follows.select("user_id", F.col("followee_id").alias("author_id")).join(levels, "author_id")
+    offered = follows.select("user_id", F.col("followee_id").alias("author_id"), *dated).join(levels, "author_id")
+    if dated:  # a level that only partly counts holds no sure number of posts
+        whole = F.when(F.col("_oldest") >= F.col("since"), F.col("_n")).otherwise(0)
+        offered = offered.where("_newest >= since").withColumn("_n", whole)
     reader = Window.partitionBy("user_id")
     held = offered.withColumn("_held", F.sum("_n").over(reader.orderBy(F.col("_oldest").desc())))
     since = F.max(F.when(F.col("_held") >= k, F.col("_oldest"))).over(reader)
     needed = held.withColumn("_since", since).where("_since IS NULL OR _newest >= _since")
-    return needed.select("user_id", "author_id", "_level").join(levelled, ["author_id", "_level"]).drop("_level")
+    found = needed.select("user_id", "author_id", "_level", *dated).join(levelled, ["author_id", "_level"]).drop("_level")
+    return found.where("ts >= since").drop("since") if dated else found
 
 
 def home_timeline(posts: DataFrame, follows: DataFrame, k: int = DEFAULT_K) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from millrace.operators import ads, feed
 from millrace.plans.text import ADS, USER_DICTIONARY, dictionary_terms_sql
 from millrace.session import fresh_folder, stored, use_utc
-from millrace.sources.lines import read_table
+from millrace.sources.lines import read_table, stream_table
 from millrace.sources.sinks import delimited_line, write_grouped
+from millrace.streaming import inbox
 
 # Posts and follow actions from this time on are the update applied to stored posts and inboxes.
 INBOX_CUTOFF = "2017-03-01 00:00:00"
@@ -127,6 +128,16 @@ def ad_audience_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def live_inbox_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Streams posts and follow actions, and returns the inboxes they leave."""
+    use_utc(spark)
+    output, checkpoint = fresh_folder(spark, "inboxes"), fresh_folder(spark, "inboxes-checkpoint")
+    posts = stream_table(spark, base, "feed_posts", inbox.POSTS)
+    actions = stream_table(spark, base, "follow_actions", inbox.ACTIONS)
+    inbox.run_inboxes(posts, actions, output, checkpoint, K).awaitTermination()
+    return inbox.read_inboxes(spark, output)
+
+
 # Expected results as DuckDB SQL over views named like the input tables.
 
 PUBLISH_POSTS_SQL = """
@@ -220,3 +231,17 @@ matches AS (
 SELECT ad, user_id, count(*) AS posts, sum(weight) AS score
 FROM matches JOIN ({HOME_TIMELINE_SQL}) USING (author_id, post_id) GROUP BY ALL
 """
+
+LIVE_INBOX_STREAM_SQL = f"""
+WITH received AS (
+  SELECT a.user_id, p.author_id, p.post_id, p.ts
+  FROM ({PUBLISH_POSTS_SQL}) p JOIN follow_actions a ON a.followee_id = p.author_id
+  WHERE a.action IN ('follow', 'unfollow') GROUP BY ALL
+  HAVING arg_max(a.action, (a.ts, a.seq)) FILTER (a.ts <= p.ts) = 'follow'
+     AND NOT bool_or(a.action = 'unfollow' AND a.ts > p.ts)
+)
+SELECT user_id, rank, author_id, post_id, ts FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, post_id DESC, author_id DESC) AS INTEGER) AS rank
+  FROM received
+) WHERE rank <= {K}
+"""

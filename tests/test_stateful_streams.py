@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import ingest
-from millrace.plans import payments, sightings
+from millrace.plans import feed, payments, sightings
 from millrace.sources.counters import read_latest_rows
 from millrace.sources.lines import stream_table
 from millrace.sources.messages import MESSAGE_SCHEMA
-from millrace.streaming import settlement, visits
+from millrace.streaming import inbox, settlement, visits
 
 from .compare import duck, normal, rows_of, sql_rows
 
@@ -77,3 +77,19 @@ def test_orders_count_once_in_batches_with_a_restart(spark, data_root, tmp_path)
         settlement.run_settlement(stream, payments.SALE_DAY, output, checkpoint).awaitTermination()
     assert rows_of(settlement.read_totals(spark, output)) == expected
     assert spark.read.parquet(f"{output}/replays").agg(F.sum("replays")).first()[0] == replays > 0
+
+
+@pytest.mark.parametrize("k", [1000, 7])
+def test_inboxes_in_batches_with_a_restart(spark, folder, tmp_path, k):
+    """Posts and actions come mixed, in an order unlike that of their times; short inboxes fill up again after unfollows."""
+    expected = sql_rows(duck(folder), feed.LIVE_INBOX_STREAM_SQL.replace("rank <= 1000", f"rank <= {k}"))
+    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    tables = {"feed_posts": (feed.feed_posts(spark, folder), inbox.POSTS), "follow_actions": (feed.follow_actions(spark, folder), inbox.ACTIONS)}
+    for i in range(2):  # the second half arrives after the first run has stopped
+        streams = []
+        for name, (rows, schema) in tables.items():
+            part = rows.where(F.pmod(F.xxhash64("ts"), F.lit(2)) == i)
+            part.repartition(2).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+            streams.append(stream_table(spark, str(tmp_path), name, schema, 1))
+        inbox.run_inboxes(*streams, output, checkpoint, k).awaitTermination()
+    assert rows_of(inbox.read_inboxes(spark, output)) == expected
