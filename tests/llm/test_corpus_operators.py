@@ -237,27 +237,35 @@ def test_language_model_sees_word_order(spark):
 
 @pytest.mark.parametrize("size", [1 << 23, 2_000])
 def test_language_model_losses(spark, docs, texts, monkeypatch, size):
+    """Small parts make many runs common, so that their places stay with their chunk."""
     monkeypatch.setattr(lm_scoring, "PART_BYTES", size)
     own = [texts[10], texts[20] + " w1 w2", None]
+    target = spark.createDataFrame([(t,) for t in own], "text string")
+
+    def words(text):
+        return re.findall(r"[^\x20\x09-\x0D]+", fold(text))
 
     def grams(text):
-        w = re.findall(r"[^\x20\x09-\x0D]+", fold(text))
+        w = words(text)
         return [tuple(w[i : i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1)]
 
     counts = [Counter(g for t in side for g in grams(t)) for side in (own, texts)]
+    for count in counts:
+        count[()] = sum(n for g, n in count.items() if len(g) == 1)
     sizes = [1 + sum(len((t or "").encode()) for t in side) for side in (own, texts)]
-    known = len(set(counts[0]) | set(counts[1]))
+    known = lm_scoring.vocabulary_size(docs.select("text").union(target))
+    assert known == pytest.approx(len({g for g in counts[0] | counts[1] if len(g) == 1}), rel=0.1)
 
     def loss(side, gram):
+        """Of the last word, predicted from those before it."""
         flat = sizes[side] / sum(sizes)
-        return -math.log((counts[side][gram] + flat) / (sum(counts[side].values()) + flat * known))
+        return -math.log((counts[side][gram] + flat) / (counts[side][gram[:-1]] + flat * known))
 
-    rows = lm_scoring.score(docs, spark.createDataFrame([(t,) for t in own], "text string")).collect()
+    rows = lm_scoring.score(docs, target).collect()
     assert len(rows) == len(texts)
     for r in rows:
-        found = grams(texts[r.doc_id])
-        assert r.tokens == sum(len(g) == 1 for g in found)
-        want = sum(loss(0, g) - loss(1, g) for g in found) / max(1, len(found))
+        assert r.tokens == len(words(texts[r.doc_id]))
+        want = sum(loss(0, g) - loss(1, g) for g in grams(texts[r.doc_id])) / 3 / max(1, r.tokens)
         assert r.loss_difference == pytest.approx(want, abs=1e-4)
 
 
