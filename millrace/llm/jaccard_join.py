@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.linking import components, smallest_linked
@@ -140,12 +140,11 @@ def shared_tokens(bucket: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[kept], "token": tokens[kept], "df": df[kept]})
 
 
-def compare(pair: pd.DataFrame, percent: int) -> pd.DataFrame:
+def compare(asks: pd.DataFrame, members: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Opens one group for the documents whose overlap with its tokens allows a link.
 
     Returns for every linked document the smallest one it is connected with: a, b.
     """
-    asks, members = pair[pair["asks"]], pair[~pair["asks"]]
     nothing = pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
     if asks.empty or members.empty:
         return nothing
@@ -200,8 +199,10 @@ def similar_groups(
     total = sets.agg(F.sum("n")).first()[0] or 0
     packed = postings(docs, id_col, text_col, width, max(1, -(-total // BUCKET_TOKENS)))
     shared = packed.groupBy("bucket").applyInPandas(shared_tokens, "id long, token long, df long")
-    links = _links(_candidates(shared, classes, percent), percent)
-    joined = stored(components(links), "token-components")
+    candidates = stored(_candidates(shared, classes, percent), "clustered-candidates")
+    close = stored(_close_links(candidates, percent), "close-links")
+    far = _far_links(candidates, stored(components(close), "close-components"), percent)
+    joined = stored(components(close.unionByName(far)), "token-components")
     known = classes.join(joined, "id", "left").select("k1", "k2", F.coalesce("component_id", "id").alias("component_id"))
     out = sets.join(stored(known, "class-components"), ["k1", "k2"], "left")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
@@ -214,7 +215,8 @@ def _candidates(shared: DataFrame, classes: DataFrame, percent: int) -> DataFram
     A link needs ``need`` common tokens, ``percent`` in a hundred of either set. So
     two linked documents have one in common among the rarest ``n - need + 1`` of
     each; tokens of one document only take the first of these places. Documents
-    connected by such tokens form a cluster, and links never leave it.
+    connected by such tokens form a cluster, and links never leave it. ``groups`` is
+    how many groups of ``GROUP`` documents a cluster fills.
     """
     need = F.ceil(F.col("n") * percent / 100)
     order = F.array_sort(F.collect_set(F.struct("df", "token")))
@@ -226,17 +228,53 @@ def _candidates(shared: DataFrame, classes: DataFrame, percent: int) -> DataFram
     first = stored(rare.groupBy("token").agg(F.min("id").alias("first"), F.count("*").alias("df")).filter("df > 1"), "first-holders")
     near = rare.join(first, "token").select(F.col("id").alias("a"), F.col("first").alias("b"))
     clusters = stored(components(near).withColumnRenamed("component_id", "cluster"), "token-clusters")
-    return held.join(clusters, "id")
-
-
-def _links(candidates: DataFrame, percent: int) -> DataFrame:
-    """Deals clusters out in groups and compares every document with the groups of its cluster."""
-    candidates = stored(candidates, "clustered-candidates")
-    groups = candidates.groupBy("cluster").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("groups"))
-    dealt = candidates.join(stored(groups, "cluster-groups"), "cluster")
-    own = F.pmod(F.xxhash64("id"), "groups").cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
-    asks = dealt.select("cluster", own.alias("ask"), every.alias("at"), "id", "n", "tokens", F.lit(True).alias("asks"))
-    members = dealt.select("cluster", every.alias("ask"), own.alias("at"), "id", "n", "tokens", F.lit(False).alias("asks"))
-    pairs = asks.unionByName(members).filter("ask <= at")
-    return pairs.groupBy("cluster", "ask", "at").applyInPandas(lambda pair: compare(pair, percent), "a long, b long")
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("groups"))
+    return held.join(clusters.join(sizes, "cluster"), "id")
+
+
+def _close_links(candidates: DataFrame, percent: int) -> DataFrame:
+    """Links inside groups of similar documents, found with work in proportion to the documents.
+
+    A cluster that fits into one group is that group. Larger ones are dealt out twice,
+    by the smallest and by the largest token, which most pairs of similar documents share.
+    """
+    deal = [F.pmod(F.xxhash64(end("tokens")), 2 * F.col("groups")).cast("int") for end in (F.array_min, F.array_max)]
+    parts = F.when(F.col("groups") == 1, F.array(F.lit(0))).otherwise(F.array(*deal))
+    dealt = candidates.select("cluster", "id", "n", "tokens", F.posexplode(parts).alias("turn", "part"))
+    keys = ["cluster", "turn", "part"]
+    full = dealt.groupBy(*keys).agg(F.ceil(F.count("*") / GROUP).cast("int").alias("pieces")).filter("pieces > 1")
+    piece = F.coalesce(F.pmod(F.xxhash64("id"), "pieces"), F.lit(0)).alias("piece")
+    groups = dealt.join(stored(full, "full-groups"), keys, "left").select(*keys, piece, "id", "n", "tokens")
+    return groups.groupBy(*keys, "piece").applyInPandas(lambda group: compare(group, group, percent), "a long, b long")
+
+
+def _far_links(candidates: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """Links between groups of large clusters, but for documents that are connected already.
+
+    A component of ``GROUP`` documents or more fills groups of its own, which aren't
+    compared with each other; so one large component takes a comparison with the
+    other documents of its cluster only.
+    """
+    large = candidates.filter("groups > 1")
+    whole = joined.groupBy("component_id").count().filter(F.col("count") >= GROUP).select("component_id")
+    owned = joined.join(whole, "component_id").select("id", F.col("component_id").alias("lot"))
+    ids = large.select("id", "cluster").join(owned, "id", "left")
+    ids = stored(ids.select("id", "cluster", F.isnull("lot").alias("mixed"), F.coalesce("lot", F.lit(0)).alias("lot")), "component-lots")
+    lots = ids.groupBy("cluster", "mixed", "lot").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("width"))
+    cluster = Window.partitionBy("cluster")
+    end = F.sum("width").over(cluster.orderBy("mixed", "lot").rowsBetween(Window.unboundedPreceding, 0))
+    lots = stored(lots.select("*", end.alias("end"), F.sum("width").over(cluster).alias("total")), "lot-groups")
+    own = F.col("end") - 1 - F.pmod(F.xxhash64("id"), "width")
+    others = F.expr(
+        "CASE WHEN mixed THEN sequence(0L, total - 1) ELSE concat("
+        "IF(end > width, sequence(0L, end - width - 1), array()), IF(end < total, sequence(end, total - 1), array())) END"
+    )
+    places = ids.join(lots, ["cluster", "mixed", "lot"]).select("id", own.alias("own"), others.alias("others")).filter("size(others) > 0")
+    dealt = large.join(stored(places, "group-places"), "id").select("cluster", "id", "n", "tokens", "own", F.explode("others").alias("other"))
+    asks = dealt.filter("own <= other").withColumnsRenamed({"own": "ask", "other": "at"}).withColumn("asks", F.lit(True))
+    members = dealt.filter("other <= own").withColumnsRenamed({"other": "ask", "own": "at"}).withColumn("asks", F.lit(False))
+
+    def across(pair: pd.DataFrame) -> pd.DataFrame:
+        return compare(pair[pair["asks"]], pair[~pair["asks"]], percent)
+
+    return asks.unionByName(members).groupBy("cluster", "ask", "at").applyInPandas(across, "a long, b long")
