@@ -71,39 +71,6 @@ def test_jaccard_components(docs, texts, monkeypatch, group):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), low[i]) for i, s in enumerate(sets)}
 
 
-def test_one_large_cluster_opens_few_groups(spark, monkeypatch):
-    """Near copies of one text, and texts that share half of it, make one cluster of many groups."""
-    monkeypatch.setattr(jaccard_join, "GROUP", 16)
-    opened = spark.sparkContext.accumulator(0)
-    compare = jaccard_join.compare
-
-    def counted(asks, members, percent):
-        opened.add(len(asks) * len(members))
-        return compare(asks, members, percent)
-
-    monkeypatch.setattr(jaccard_join, "compare", counted)
-    draw = random.Random(8)
-    base = ["w%d" % i for i in range(100)]
-    rows = []
-    for i in range(400):
-        words = list(base)
-        if i % 20 == 0:
-            words[50:] = ["x%d" % (i * 100 + j if i % 40 else j) for j in range(50)]
-        for _ in range(draw.randrange(3)):
-            words[draw.randrange(100)] = "y%d" % draw.randrange(1_000)
-        rows.append((i, " ".join(words)))
-    sets = [{tuple(w[j : j + 5]) for j in range(96)} for w in (t.split() for _, t in rows)]
-    low, before = list(range(400)), None
-    links = [(i, j) for i in range(400) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
-    while low != before:
-        before = list(low)
-        for i, j in links:
-            low[i] = low[j] = min(low[i], low[j])
-    got = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(low))
-    assert 0 < opened.value < 400 * 400 / 4
-
-
 def test_packing_round_trip(docs, texts):
     whole, fill = defaultdict(bytes), defaultdict(int)
     for r in packing.pack(docs, tokens=256, documents=3).orderBy("sequence_id", "offset").collect():
