@@ -93,3 +93,14 @@ def test_inboxes_in_batches_with_a_restart(spark, folder, tmp_path, k):
             streams.append(stream_table(spark, str(tmp_path), name, schema, 1))
         inbox.run_inboxes(*streams, output, checkpoint, k).awaitTermination()
     assert rows_of(inbox.read_inboxes(spark, output)) == expected
+
+
+def test_orders_are_judged_without_a_python_call_each(spark):
+    """Made-up orders; `a` was counted before, so its first message is a replay and its second is not."""
+    day = 86_400 * 10**6
+    rows = [("a", 7 * day, 0, 1, "s"), ("a", 8 * day, 0, 2, "s"), ("b", 0, 0, 3, "t"), ("b", 0, 0, 4, "t")]
+    orders = spark.createDataFrame(rows, "order_id string, at long, partition int, offset long, shop_id string")
+    judged = settlement.judged_orders(orders, spark.createDataFrame([("a", 0), ("c", 5)], settlement.KNOWN))
+    got = {r.order_id: (r.last, [m.offset for m in r.counted], r.replays) for r in judged.collect()}
+    assert got == {"a": (8 * day, [2], 1), "b": (0, [3], 1), "c": (5, [], 0)}
+    assert "Python" not in judged._jdf.queryExecution().toString() and "Pandas" not in judged._jdf.queryExecution().toString()
