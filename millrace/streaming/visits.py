@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from millrace.operators import ingest
 from millrace.sources.counters import changes_writer
@@ -18,11 +17,15 @@ GAP_SECONDS = 3600
 KEY = ["imsi", "location"]
 
 
-def visits_of(seconds: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First second, last second and number of seconds of each visit, from sorted distinct seconds."""
-    first = np.flatnonzero(np.r_[True, np.diff(seconds) > gap])
-    sizes = np.diff(np.r_[first, len(seconds)])
-    return seconds[first], seconds[first + sizes - 1], sizes
+def visits_of(found: pa.ListArray, gap: int) -> list[pa.ListArray]:
+    """First second, last second and number of seconds of each visit, from lists of different seconds."""
+    owner = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy()))
+    seconds = found.flatten().to_numpy()
+    seconds = seconds[np.lexsort((seconds, owner))]
+    first = np.flatnonzero(np.diff(owner, prepend=-1).astype(bool) | (np.diff(seconds, prepend=0) > gap))
+    sizes = np.diff(np.append(first, len(seconds)))
+    offsets = pa.array(np.searchsorted(owner[first], np.arange(len(found) + 1)), pa.int32())
+    return [pa.ListArray.from_arrays(offsets, pa.array(part)) for part in (seconds[first], seconds[first + sizes - 1], sizes)]
 
 
 def visits(lines: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
@@ -35,15 +38,13 @@ def visits(lines: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     checked = ingest.ingest_sightings(lines).observe("sightings", F.count("reject_reason").alias("rejected"))
     seen = ingest.accepted(checked).select(*KEY, F.unix_seconds("ts").alias("second"))
 
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = [np.frombuffer(state.get[0], np.int64)] if state.exists else []
-        seconds = np.unique(np.concatenate([*known, *[part["second"].to_numpy() for part in parts]]))
-        state.update((seconds.tobytes(),))
-        first, last, sizes = visits_of(seconds, gap)
-        yield pd.DataFrame({"imsi": [key[0]], "location": [key[1]], "first": [first], "last": [last], "seconds": [sizes]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [*batch.columns[:2], *visits_of(batch.column(2), gap)]
+            yield pa.RecordBatch.from_arrays(columns, [*KEY, "first", "last", "seconds"])
 
     schema = "imsi string, location string, first array<long>, last array<long>, seconds array<long>"
-    return seen.groupBy(*KEY).applyInPandasWithState(update, schema, "seconds binary", "update", GroupStateTimeout.NoTimeout)
+    return seen.groupBy(*KEY).agg(F.collect_set("second").alias("found")).mapInArrow(run, schema)
 
 
 def run_visits(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -6,6 +6,7 @@ import datetime
 import os
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +105,11 @@ def test_orders_are_judged_without_a_python_call_each(spark):
     got = {r.order_id: (r.last, [m.offset for m in r.counted], r.replays) for r in judged.collect()}
     assert got == {"a": (8 * day, [2], 1), "b": (0, [3], 1), "c": (5, [], 0)}
     assert "Python" not in judged._jdf.queryExecution().toString() and "Pandas" not in judged._jdf.queryExecution().toString()
+
+
+def test_visits_of_many_pairs_at_once():
+    found = pa.array([[7300, 0, 3600], [7201], [], [3601, 0]], pa.list_(pa.int64()))
+    first, last, sizes = (part.to_pylist() for part in visits.visits_of(found, 3600))
+    assert first == [[0, 7300], [7201], [], [0, 3601]]
+    assert last == [[3600, 7300], [7201], [], [0, 3601]]
+    assert sizes == [[2, 1], [1], [], [1, 1]]
