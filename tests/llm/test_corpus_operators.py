@@ -220,6 +220,16 @@ def test_classifiers_on_held_out_rows(spark):
     assert scored.filter((F.col("score") >= 0.5) == (F.col("quality") == 1)).count() >= 95
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
+    """Made-up texts; the only toxic ones are longer than 200,000 bytes, and copies of the network are averaged."""
+    monkeypatch.setattr(toxicity, "PART_ROWS", 50)
+    rows = [(i, "word%d " % (i % 30) * (30_000 if i % 4 == 0 else 5) + "nasty" * (i % 4 == 0), int(i % 4 == 0)) for i in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    short = spark.createDataFrame([(0, "a nasty word1"), (1, "a word1")], "doc_id long, text string")
+    scores = [r.score for r in toxicity.score(short, toxicity.train(frame, frame)).orderBy("doc_id").collect()]
+    assert scores[0] >= 0.3 > scores[1]
+
+
 def test_language_model_prefers_the_target(spark):
     target = spark.createDataFrame([("the cat sat on the mat " * 20,)], "text string")
     docs = spark.createDataFrame([(0, "the cat sat"), (1, "zyx qwv jkp"), (2, None)], "doc_id long, text string")
