@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from millrace.session import stored
 
 # Neighbours per block when pairs of neighbours are made.
-BLOCK_SIZE = 2000
+BLOCK_SIZE = 1000
+# Pairs that a task makes, on average.
+TASK_PAIRS = 4_000_000
 
 
 def neighbours(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -30,16 +32,26 @@ def node_degrees(nbrs: DataFrame) -> DataFrame:
     return nbrs.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
 
 
+def pair_tasks(nbrs: DataFrame, degrees: DataFrame) -> int:
+    """Into how many tasks all pairs of neighbours are dealt."""
+    pairs = degrees.agg(F.sum(F.col("degree").cast("double") * F.col("degree"))).first()[0] or 0
+    return max(int(nbrs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(pairs // TASK_PAIRS) + 1)
+
+
 def neighbour_pairs(nbrs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``[via, a, b]``: every pair of entries of each node's neighbour set, ``a = b`` included.
 
     A node's neighbours are dealt into blocks of about ``block_size``, and
     every pair of blocks is joined on its own key. A task thus makes about
     ``block_size`` squared pairs per key, and a hub's pairs come from many tasks.
+    The number of tasks follows from the number of pairs, not from that of the
+    rows they are made of, so that none has to hold more as the graph grows.
     """
+    degrees = stored(node_degrees(nbrs), "node-degrees")
+    tasks = pair_tasks(nbrs, degrees)
     blocks = F.ceil(F.col("degree") / block_size).cast("int")
     dealt = (
-        nbrs.join(node_degrees(nbrs), "node")
+        nbrs.join(degrees, "node")
         .select(F.col("node").alias("via"), "neighbour", blocks.alias("_blocks"))
         .withColumn("_own", F.pmod(F.xxhash64("neighbour"), F.col("_blocks")).cast("int"))
         .repartition("via", "neighbour")  # a hub's rows multiply next: spread them first
@@ -47,7 +59,8 @@ def neighbour_pairs(nbrs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     )
     left = dealt.select("via", F.col("neighbour").alias("a"), F.col("_own").alias("_i"), F.col("_other").alias("_j"))
     right = dealt.select("via", F.col("neighbour").alias("b"), F.col("_other").alias("_i"), F.col("_own").alias("_j"))
-    return left.join(right, ["via", "_i", "_j"]).select("via", "a", "b")
+    key = ["via", "_i", "_j"]
+    return left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), key).select("via", "a", "b")
 
 
 def second_degree(nbrs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -62,12 +75,15 @@ def second_degree(nbrs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
 def mutual_friend_counts(nbrs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``[a, b, mutual]``: non-adjacent pairs (a < b) with their number of shared friends.
 
-    The count per pair is combined in each task before the shuffle.
+    Pairs are dealt into as many tasks as made them, so that no task counts more
+    of them as the graph grows.
     """
-    pairs = neighbour_pairs(nbrs, block_size).where("a < b")
-    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("mutual"))
-    adjacent = nbrs.select(F.col("node").alias("a"), F.col("neighbour").alias("b"))
-    return counts.join(adjacent, ["a", "b"], "left_anti")
+    tasks = pair_tasks(nbrs, node_degrees(nbrs))
+    pairs = neighbour_pairs(nbrs, block_size).select("a", "b", F.lit(False).alias("friends"))
+    adjacent = nbrs.select(F.col("node").alias("a"), F.col("neighbour").alias("b"), F.lit(True).alias("friends"))
+    both = pairs.unionByName(adjacent).where("a < b").repartition(tasks, "a", "b")
+    counts = both.groupBy("a", "b").agg(F.count(F.lit(1)).alias("mutual"), F.max("friends").alias("friends"))
+    return counts.where("NOT friends").drop("friends")
 
 
 def separation_degrees(nbrs: DataFrame, landmarks: Sequence[str]) -> DataFrame:
