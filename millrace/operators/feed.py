@@ -17,6 +17,9 @@ from millrace.session import stored
 POST_COLUMNS = ["post_id", "author_id", "ts", "text"]
 TIMELINE_COLUMNS = ["user_id", "rank", "author_id", "post_id", "ts"]
 DEFAULT_K = 1000
+# Readers that an author's posts are handed to at once, and rows that a task hands out, on average.
+READERS = 2000
+TASK_ROWS = 2_000_000
 
 
 def newest_first() -> list:
@@ -124,6 +127,10 @@ def newest_of_followees(posts: DataFrame, follows: DataFrame, k: int) -> DataFra
     Levels are taken in order of their oldest post until they hold k posts;
     a level that is wholly older than these cannot reach the newest k. If ``follows``
     has a column ``since``, older posts of that followee don't count.
+
+    The readers of a level are dealt into parts of about ``READERS``, and the number of
+    tasks follows from the number of posts they receive: neither a popular author nor
+    a larger network makes a task longer.
     """
     dated = ["since"] if "since" in follows.columns else []
     newest = top_k(posts.select("author_id", "post_id", "ts"), ["author_id"], newest_first(), k, "_place")
@@ -139,7 +146,16 @@ def newest_of_followees(posts: DataFrame, follows: DataFrame, k: int) -> DataFra
     held = offered.withColumn("_held", F.sum("_n").over(reader.orderBy(F.col("_oldest").desc())))
     since = F.max(F.when(F.col("_held") >= k, F.col("_oldest"))).over(reader)
     needed = held.withColumn("_since", since).where("_since IS NULL OR _newest >= _since")
-    found = needed.select("user_id", "author_id", "_level", *dated).join(levelled, ["author_id", "_level"]).drop("_level")
+    size = F.greatest(F.lit(1), F.pow(2, F.col("_level") - 1)).cast("long")
+    needed = stored(needed.select("user_id", "author_id", "_level", *dated), "needed-levels")
+    handed = needed.agg(F.sum(size)).first()[0] or 0
+    tasks = max(int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions")), handed // TASK_ROWS + 1)
+    readers = needed.groupBy("author_id", "_level").agg(F.ceil(F.count(F.lit(1)) / READERS).cast("int").alias("_parts"))
+    readers = stored(readers, "level-readers")
+    key = ["author_id", "_level", "_part"]
+    dealt = needed.join(readers, key[:2]).withColumn("_part", F.pmod(F.xxhash64("user_id"), "_parts").cast("int")).drop("_parts")
+    copied = levelled.join(readers, key[:2]).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+    found = dealt.repartition(tasks, *key).join(copied.repartition(tasks, *key).hint("merge"), key).drop("_level", "_part")
     return found.where("ts >= since").drop("since") if dated else found
 
 
