@@ -230,6 +230,31 @@ def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
     assert scores[0] >= 0.3 > scores[1]
 
 
+def test_toxicity_deals_texts_out_once(spark, monkeypatch):
+    """Made-up texts; an epoch reads its parts where they lie and learns from each of them."""
+    plans, changes = [], toxicity._changes
+
+    def noted(shuffled, *rest):
+        plans.append((shuffled._jdf.queryExecution().executedPlan().toString(), shuffled.rdd.getNumPartitions()))
+        return changes(shuffled, *rest)
+
+    monkeypatch.setattr(toxicity, "_changes", noted)
+    monkeypatch.setattr(toxicity, "PART_ROWS", 50)
+    rows = [(i, "a nasty word" if i % 4 == 0 else "a word", int(i % 4 == 0)) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    toxicity.train(frame, frame)
+    assert len(plans) == 3 and all("Exchange" not in plan and parts > 1 for plan, parts in plans)
+
+
+def test_texts_without_a_label_stay_where_they_are(spark):
+    docs = spark.range(10_000).withColumnRenamed("id", "doc_id")
+    known = docs.filter("doc_id % 10 = 3")
+    left = toxicity.possibly_labelled(docs, known, "doc_id")
+    assert left.join(known, "doc_id").count() == 1_000
+    assert left.count() < 1_100
+    assert toxicity.possibly_labelled(docs, known.selectExpr("cast(doc_id as int) as doc_id"), "doc_id").count() == 10_000
+
+
 def test_language_model_prefers_the_target(spark):
     target = spark.createDataFrame([("the cat sat on the mat " * 20,)], "text string")
     docs = spark.createDataFrame([(0, "the cat sat"), (1, "zyx qwv jkp"), (2, None)], "doc_id long, text string")
