@@ -71,6 +71,26 @@ def test_jaccard_components(docs, texts, monkeypatch, group):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), low[i]) for i, s in enumerate(sets)}
 
 
+def test_jaccard_gathers_tokens_only_of_texts_that_can_have_a_link(spark, monkeypatch):
+    """Neither copies stored apart nor a longer text that quotes a whole one make a text a candidate."""
+    held, stored = [], jaccard_join.stored
+
+    def watched(frame, label):
+        out = stored(frame, label)
+        if label == "token-candidates":
+            held.extend(r.id for r in out.collect())
+        return out
+
+    monkeypatch.setattr(jaccard_join, "stored", watched)
+    bodies = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(20)]
+    bodies += [bodies[0] + " end", " ".join(bodies[1].split()[:20])]
+    rows = [(100 * copy + i, body) for copy in range(3) for i, body in enumerate(bodies)]
+    parts = [spark.createDataFrame(rows[low : low + 22], "doc_id long, text string").coalesce(1) for low in (0, 22, 44)]
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(parts[0].union(parts[1]).union(parts[2])).collect()}
+    assert got == {i: 0 if i % 100 == 20 else i % 100 for i, _ in rows}
+    assert sorted(held) == [0, 20]
+
+
 def test_packing_round_trip(docs, texts):
     whole, fill = defaultdict(bytes), defaultdict(int)
     for r in packing.pack(docs, tokens=256, documents=3).orderBy("sequence_id", "offset").collect():
