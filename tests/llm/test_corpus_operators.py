@@ -85,8 +85,8 @@ def test_jaccard_gathers_tokens_only_of_texts_that_can_have_a_link(spark, monkey
     bodies = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(20)]
     bodies += [bodies[0] + " end", " ".join(bodies[1].split()[:20])]
     rows = [(100 * copy + i, body) for copy in range(3) for i, body in enumerate(bodies)]
-    parts = [spark.createDataFrame(rows[low : low + 22], "doc_id long, text string").coalesce(1) for low in (0, 22, 44)]
-    got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(parts[0].union(parts[1]).union(parts[2])).collect()}
+    apart = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(3, "doc_id")
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(apart).collect()}
     assert got == {i: 0 if i % 100 == 20 else i % 100 for i, _ in rows}
     assert sorted(held) == [0, 20]
 
